@@ -140,3 +140,49 @@ def first_episodes(
         if ends:
             cols.append(f"episode_{i}_end")
     return summary.select(*cols)
+
+
+# Reference SQL (DuckDB dialect) of the episode rule in its positional form --
+# an onset where the reading four places ahead is four minutes later -- over
+# a ``readings`` CTE of canonical readings.  It walks the expanded rows rather
+# than per-minute counts, so it checks the count-based windows above.
+EPISODE_CTES_SQL = """slow AS (
+  SELECT segment_id, date, minute FROM readings
+  WHERE observed_at IS NOT NULL AND speed < 0.6 * reference_speed
+), slow_ordered AS (
+  SELECT segment_id, date, minute,
+         lead(minute, 4) OVER (PARTITION BY segment_id, date ORDER BY minute) AS ahead,
+         minute - lag(minute) OVER (PARTITION BY segment_id, date ORDER BY minute) AS step
+  FROM slow
+), slow_flagged AS (
+  SELECT *, sum(CASE WHEN step IS NULL OR step > 10 THEN 1 ELSE 0 END) OVER (
+           PARTITION BY segment_id, date ORDER BY minute
+           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM slow_ordered
+), sessions AS (
+  SELECT segment_id, date, session,
+         min(CASE WHEN ahead = minute + 4 THEN minute END) AS start_minute,
+         max(minute) AS end_minute
+  FROM slow_flagged GROUP BY segment_id, date, session
+), episodes AS (
+  SELECT segment_id, date,
+         CAST(row_number() OVER (PARTITION BY segment_id, date ORDER BY start_minute) AS INTEGER) AS episode_no,
+         start_minute, end_minute, CAST(end_minute - start_minute + 1 AS INTEGER) AS duration_minutes
+  FROM sessions WHERE start_minute IS NOT NULL
+), episode_summary AS (
+  SELECT s.segment_id, s.date, CAST(count(e.episode_no) AS INTEGER) AS episode_count,
+         avg(e.duration_minutes)::DOUBLE AS mean_duration,
+         coalesce(max(CASE WHEN e.episode_no = 1 THEN e.start_minute END), 0) AS episode_1_start,
+         coalesce(max(CASE WHEN e.episode_no = 1 THEN e.end_minute END), 0) AS episode_1_end,
+         coalesce(max(CASE WHEN e.episode_no = 2 THEN e.start_minute END), 0) AS episode_2_start,
+         coalesce(max(CASE WHEN e.episode_no = 2 THEN e.end_minute END), 0) AS episode_2_end
+  FROM (SELECT DISTINCT segment_id, date FROM slow) s
+  LEFT JOIN episodes e ON e.segment_id = s.segment_id AND e.date = s.date
+  GROUP BY s.segment_id, s.date
+)"""
+
+
+# The same with each slow minute of a segment-day counted once.
+DISTINCT_EPISODE_CTES_SQL = EPISODE_CTES_SQL.replace(
+    "SELECT segment_id, date, minute FROM readings", "SELECT DISTINCT segment_id, date, minute FROM readings", 1
+)

@@ -73,3 +73,35 @@ def segment_coverage(segments: DataFrame, counts: DataFrame) -> DataFrame:
     return segments.select("segment_id").join(counts, "segment_id", "left").select(
         "segment_id", "date", "total_count"
     )
+
+
+# Reference SQL (DuckDB dialect) of the delayed valid readings and the tier
+# profile, over CTEs ``readings`` (canonical) and ``segments`` (clean release).
+DELAYED_CTES_SQL = """delayed AS (
+  SELECT r.*, s.miles,
+         CASE WHEN d.ref_delay < 0 THEN 0.0 ELSE d.ref_delay END AS reference_delay,
+         CASE WHEN d.avg_delay < 0 THEN 0.0 ELSE d.avg_delay END AS average_delay
+  FROM readings r JOIN segments s ON r.segment_id = s.segment_id,
+  LATERAL (SELECT r.travel_minutes / 60.0 - s.miles / nullif(r.reference_speed, 0) AS ref_delay,
+                  r.travel_minutes / 60.0 - s.miles / nullif(r.average_speed, 0) AS avg_delay) d
+  WHERE r.observed_at IS NOT NULL AND r.speed > 0
+), profile AS (
+  SELECT segment_id, date, count(*) AS total_count,
+         nullif(count(*) FILTER (WHERE score = 10), 0) AS count_10,
+         nullif(count(*) FILTER (WHERE score = 20), 0) AS count_20,
+         avg(speed) FILTER (WHERE score = 20) AS speed_20,
+         avg(average_speed) FILTER (WHERE score = 20) AS average_speed_20,
+         avg(reference_speed) FILTER (WHERE score = 20) AS reference_speed_20,
+         avg(travel_minutes) FILTER (WHERE score = 20) AS travel_minutes_20,
+         sum(reference_delay) FILTER (WHERE score = 20) AS reference_delay_20,
+         sum(average_delay) FILTER (WHERE score = 20) AS average_delay_20,
+         nullif(count(*) FILTER (WHERE score = 30), 0) AS count_30,
+         avg(speed) FILTER (WHERE score = 30) AS speed_30,
+         avg(average_speed) FILTER (WHERE score = 30) AS average_speed_30,
+         avg(reference_speed) FILTER (WHERE score = 30) AS reference_speed_30,
+         avg(travel_minutes) FILTER (WHERE score = 30) AS travel_minutes_30,
+         sum(reference_delay) FILTER (WHERE score = 30) AS reference_delay_30,
+         sum(average_delay) FILTER (WHERE score = 30) AS average_delay_30,
+         avg(confidence) FILTER (WHERE score = 30) AS confidence_30
+  FROM delayed GROUP BY segment_id, date
+)"""

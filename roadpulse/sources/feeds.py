@@ -128,3 +128,27 @@ def read_feed(spark: SparkSession, paths: str | list[str], fmt: str = "parquet",
     """Read feed files of either dialect into canonical readings."""
     raw = read_raw_feed(spark, paths, fmt, dialect)
     return canonical_readings(raw, dialect)
+
+
+# Reference SQL (DuckDB dialect) of the canonical readings over the raw
+# tables ``speed_feed`` and ``legacy_feed``; used to test the readers.
+_CLOCK_SQL = (
+    "CASE WHEN regexp_full_match(substr({t}, 1, 19), "
+    "'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+    "THEN try_strptime(replace(substr({t}, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') END"
+)
+_READINGS_SQL = """SELECT segment_id, observed_at, CAST(observed_at AS DATE) AS date,
+       CAST(hour(observed_at) * 60 + minute(observed_at) AS INTEGER) AS minute,
+       speed, average_speed, reference_speed, travel_minutes, score, confidence, closed, source_file
+FROM (SELECT CAST(code AS BIGINT) AS segment_id, CAST({clock} AS TIMESTAMP) AS observed_at,
+             CAST(speed AS DOUBLE) AS speed, CAST(average AS DOUBLE) AS average_speed,
+             CAST(reference AS DOUBLE) AS reference_speed, CAST({travel} AS DOUBLE) AS travel_minutes,
+             CAST(score AS INTEGER) AS score, CAST(c_value AS DOUBLE) AS confidence,
+             CAST(segment_closed AS BOOLEAN) AS closed, source_file
+      FROM {table}) raw_rows"""
+READINGS_CURRENT_SQL = _READINGS_SQL.format(
+    clock=_CLOCK_SQL.format(t="time"), travel="travel_time_minutes", table="speed_feed"
+)
+READINGS_LEGACY_SQL = _READINGS_SQL.format(
+    clock=_CLOCK_SQL.format(t="central_time"), travel="travel", table="legacy_feed"
+)

@@ -131,3 +131,20 @@ def map_release_diff(segment_map: DataFrame, old: str = "18_2", new: str = "20_1
         both.select("segment_id", status.alias("status"), "miles_old", "miles_new")
         .filter(F.col("status").isNotNull())
     )
+
+
+# Reference SQL (DuckDB dialect) of one clean map release over ``segment_map``.
+SEGMENT_RELEASE_SQL_TEMPLATE = """SELECT CAST(XDSegID AS BIGINT) AS segment_id, any_value(Miles) AS miles,
+       any_value(RoadName) AS road_name, any_value(Bearing) AS bearing,
+       CAST(any_value(FRC) AS INTEGER) AS frc, any_value(County) AS county
+FROM (SELECT DISTINCT * FROM segment_map WHERE release = '{release}') d
+GROUP BY XDSegID
+HAVING count(*) = 1"""
+SEGMENTS_18_1_SQL = SEGMENT_RELEASE_SQL_TEMPLATE.format(release="18_1")
+SEGMENTS_18_2_SQL = SEGMENT_RELEASE_SQL_TEMPLATE.format(release="18_2")
+
+MAP_DUPLICATE_IDS_SQL = """SELECT release, CAST(XDSegID AS BIGINT) AS segment_id, sum(copies) AS rows,
+       count(*) AS distinct_rows, count(*) > 1 AS conflicting, min(Miles) AS min_miles, max(Miles) AS max_miles
+FROM (SELECT segment_map.*, count(*) AS copies FROM segment_map GROUP BY ALL) d
+GROUP BY release, XDSegID
+HAVING sum(copies) >= 2"""
