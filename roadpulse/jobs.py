@@ -404,3 +404,336 @@ REPORT_BOTH_DIALECTS_SQL = (
     + _REPORT_BODY
     + ") b) c"
 )
+
+
+# ---------------------------------------------------------------- feed and map audits
+
+from roadpulse.plans import approx as _approx  # noqa: E402
+from roadpulse.plans import network as _net  # noqa: E402
+from roadpulse.plans import quality as _quality  # noqa: E402
+
+
+def _known_ids(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE) -> DataFrame:
+    """Every id listed in a release at all, rejected ones included."""
+    m = load_table(spark, data_dir, "segment_map")
+    return m.filter(F.col("release") == release).select(F.col("XDSegID").cast("bigint").alias("segment_id"))
+
+
+def closure_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment-days flagged closed, with the first and last closed minute."""
+    return _quality.closure_minutes(current_readings(spark, data_dir))
+
+
+CLOSURE_MINUTES_SQL = _with(_CURRENT) + """
+SELECT segment_id, date, count(*) AS closed_readings, min(minute) AS first_minute, max(minute) AS last_minute
+FROM readings WHERE observed_at IS NOT NULL AND closed GROUP BY segment_id, date"""
+
+_FILE_DATE_SQL = "try_cast(nullif(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS DATE)"
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings delivered in a later daily file than their own date, per file and reading date."""
+    return _quality.late_arrivals(current_readings(spark, data_dir))
+
+
+LATE_ARRIVALS_SQL = _with(_CURRENT) + f"""
+SELECT source_file, date, file_date, count(*) AS late_rows, count(DISTINCT segment_id) AS segments
+FROM (SELECT *, {_FILE_DATE_SQL} AS file_date FROM readings WHERE observed_at IS NOT NULL) r
+WHERE date < file_date GROUP BY source_file, date, file_date"""
+
+
+def duplicate_minute_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment minutes with more than one reading, with distinct speeds and clock offsets."""
+    readings = canonical_readings(load_table(spark, data_dir, "speed_feed"), "current", keep_clock_text=True)
+    return _quality.duplicate_minute_audit(readings)
+
+
+DUPLICATE_MINUTE_AUDIT_SQL = _with(_CURRENT).replace(
+    "source_file\n      FROM speed_feed", "source_file, time AS clock_text\n      FROM speed_feed"
+).replace("closed, source_file\nFROM (", "closed, source_file, clock_text\nFROM (") + """
+SELECT segment_id, date, minute, count(*) AS readings, count(DISTINCT speed) AS distinct_speeds,
+       count(DISTINCT regexp_replace(substr(clock_text, 20), '^\\.[0-9]*', '')) AS offsets
+FROM readings WHERE observed_at IS NOT NULL GROUP BY segment_id, date, minute HAVING count(*) >= 2"""
+
+
+def feed_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage gaps of ten or more minutes between two readings of a segment-day."""
+    return _quality.feed_gap_runs(current_readings(spark, data_dir))
+
+
+FEED_GAP_RUNS_SQL = _with(_CURRENT) + """
+SELECT segment_id, date, a + 1 AS gap_start, b - 1 AS gap_end, b - a - 1 AS gap_minutes
+FROM (SELECT segment_id, date, lag(minute) OVER (PARTITION BY segment_id, date ORDER BY minute) AS a, minute AS b
+      FROM (SELECT DISTINCT segment_id, date, minute FROM readings WHERE observed_at IS NOT NULL) m) s
+WHERE b - a - 1 >= 10"""
+
+
+def feed_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file: unusable times, missing or zero speeds, repeats, late rows, unmapped segments."""
+    return _quality.feed_quality_by_file(load_table(spark, data_dir, "speed_feed"), "current", _known_ids(spark, data_dir))
+
+
+FEED_QUALITY_BY_FILE_SQL = _with(_CURRENT) + f"""
+SELECT r.source_file, count(*) AS rows,
+       count(*) FILTER (WHERE observed_at IS NULL) AS bad_time_rows,
+       count(*) FILTER (WHERE speed IS NULL) AS null_speed_rows,
+       count(*) FILTER (WHERE speed = 0) AS zero_speed_rows,
+       count(*) - any_value(d.distinct_rows) AS repeated_rows,
+       count(*) FILTER (WHERE date < {_FILE_DATE_SQL.replace('source_file', 'r.source_file')}) AS late_rows,
+       count(*) FILTER (WHERE segment_id NOT IN (SELECT XDSegID FROM segment_map WHERE release = '18_2')) AS unmapped_rows
+FROM readings r
+JOIN (SELECT source_file, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM speed_feed) u GROUP BY source_file) d
+  ON d.source_file = r.source_file
+GROUP BY r.source_file"""
+
+
+def unmapped_segment_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed segments the 18_2 map release does not list, with reading counts and time span."""
+    return _quality.unmapped_segment_readings(current_readings(spark, data_dir), _known_ids(spark, data_dir))
+
+
+UNMAPPED_SEGMENT_READINGS_SQL = _with(_CURRENT) + """
+SELECT segment_id, count(*) AS readings, min(observed_at) AS first_observed, max(observed_at) AS last_observed
+FROM readings WHERE segment_id NOT IN (SELECT XDSegID FROM segment_map WHERE release = '18_2')
+GROUP BY segment_id"""
+
+
+def readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of each raw feed row."""
+    return _quality.readings_dedup(load_table(spark, data_dir, "speed_feed"))
+
+
+READINGS_DEDUP_SQL = "SELECT DISTINCT * FROM speed_feed"
+
+
+def dialect_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both dialects side by side: rows, bad times, date range, scores and top speed."""
+    return _quality.dialect_consistency(
+        {"legacy": legacy_readings(spark, data_dir), "current": current_readings(spark, data_dir)}
+    )
+
+
+_DIALECT_ROW_SQL = """SELECT '{d}' AS dialect, count(*) AS rows, count(*) FILTER (WHERE observed_at IS NULL) AS bad_time_rows,
+       min(date) AS min_date, max(date) AS max_date,
+       list_sort(list_distinct(list(score) FILTER (WHERE score IS NOT NULL))) AS scores, max(speed) AS max_speed
+FROM ({body}) r"""
+DIALECT_CONSISTENCY_CHECK_SQL = (
+    _DIALECT_ROW_SQL.format(d="legacy", body=READINGS_LEGACY_SQL)
+    + "\nUNION ALL\n"
+    + _DIALECT_ROW_SQL.format(d="current", body=READINGS_CURRENT_SQL)
+)
+
+
+# ---------------------------------------------------------------- network rollups
+
+
+def hourly_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, day and hour: readings, mean and lowest speed, slow readings."""
+    return _net.hourly_speed_profile(_current_delayed(spark, data_dir))
+
+
+HOURLY_SPEED_PROFILE_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
+SELECT segment_id, date, CAST(minute // 60 AS INTEGER) AS hour, count(*) AS readings, avg(speed) AS mean_speed,
+       min(speed) AS min_speed, count(*) FILTER (WHERE speed < 0.6 * reference_speed) AS slow_readings
+FROM delayed GROUP BY ALL"""
+
+
+def slow_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of valid readings that are slow, per day and hour."""
+    return _net.slow_share_by_hour(_current_delayed(spark, data_dir))
+
+
+SLOW_SHARE_BY_HOUR_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
+SELECT date, hour, readings, slow, slow / readings AS slow_share
+FROM (SELECT date, CAST(minute // 60 AS INTEGER) AS hour, count(*) AS readings,
+             count(*) FILTER (WHERE speed < 0.6 * reference_speed) AS slow
+      FROM delayed GROUP BY ALL) h"""
+
+
+def tier_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's valid data comes from each quality tier."""
+    return _net.tier_mix_by_day(_current_delayed(spark, data_dir))
+
+
+TIER_MIX_BY_DAY_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
+SELECT date, score, readings, segments, readings / sum(readings) OVER (PARTITION BY date) AS share
+FROM (SELECT date, score, count(*) AS readings, count(DISTINCT segment_id) AS segments FROM delayed GROUP BY ALL) t"""
+
+
+def segment_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the twenty segments with the most delay against free-flow speed."""
+    return _net.segment_delay_ranking(_current_delayed(spark, data_dir))
+
+
+SEGMENT_DELAY_RANKING_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
+SELECT date, rank, segment_id, reference_delay, readings FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY date ORDER BY reference_delay DESC, segment_id) AS INTEGER) AS rank
+  FROM (SELECT segment_id, date, sum(reference_delay) AS reference_delay, count(*) AS readings
+        FROM delayed GROUP BY segment_id, date) s
+  WHERE reference_delay IS NOT NULL) r
+WHERE rank <= 20"""
+
+
+def _current_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detect_episodes(_slow_readings(current_readings(spark, data_dir)))
+
+
+def longest_episodes_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the ten longest bottleneck episodes across all segments."""
+    return _net.longest_episodes_topk(_current_episodes(spark, data_dir))
+
+
+LONGEST_EPISODES_TOPK_SQL = _with(_CURRENT, _EPISODES) + """
+SELECT date, rank, segment_id, start_minute, end_minute, duration_minutes FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY date ORDER BY duration_minutes DESC, segment_id, start_minute) AS INTEGER) AS rank
+  FROM episodes) r
+WHERE rank <= 10"""
+
+
+def episode_start_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes counted by day and hour of their start, with their mean duration."""
+    return _net.episode_start_histogram(_current_episodes(spark, data_dir))
+
+
+EPISODE_START_HISTOGRAM_SQL = _with(_CURRENT, _EPISODES) + """
+SELECT date, CAST(start_minute // 60 AS INTEGER) AS hour, count(*) AS episodes, avg(duration_minutes) AS mean_duration
+FROM episodes GROUP BY ALL"""
+
+
+def recurring_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments with an episode on every day the feed covers."""
+    readings = current_readings(spark, data_dir)
+    return _net.recurring_bottlenecks(detect_episodes(_slow_readings(readings)), readings)
+
+
+RECURRING_BOTTLENECKS_SQL = _with(_CURRENT, _EPISODES) + """
+SELECT segment_id, count(DISTINCT date) AS days, count(*) AS episodes, CAST(sum(duration_minutes) AS BIGINT) AS episode_minutes
+FROM episodes GROUP BY segment_id
+HAVING count(DISTINCT date) = (SELECT count(DISTINCT date) FROM readings WHERE date IS NOT NULL)"""
+
+
+def daily_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per day: readings, segments, covered segments, slow readings, episodes, delay."""
+    readings = current_readings(spark, data_dir)
+    delayed = readings_with_delay(readings, release_segments(spark, data_dir, CURRENT_RELEASE))
+    slow = _slow_readings(readings)
+    return _net.daily_network_summary(delayed, slow, detect_episodes(slow))
+
+
+DAILY_NETWORK_SUMMARY_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED, _EPISODES) + """
+SELECT p.date, CAST(sum(total_count) AS BIGINT) AS valid_readings, count(*) AS segments,
+       count(*) FILTER (WHERE total_count > 5) AS covered_segments,
+       coalesce(any_value(s.n), 0) AS slow_readings, coalesce(any_value(e.n), 0) AS episodes,
+       sum(p.reference_delay) AS reference_delay
+FROM (SELECT segment_id, date, count(*) AS total_count, sum(reference_delay) AS reference_delay
+      FROM delayed GROUP BY ALL) p
+LEFT JOIN (SELECT date, count(*) AS n FROM slow GROUP BY date) s ON s.date = p.date
+LEFT JOIN (SELECT date, count(*) AS n FROM episodes GROUP BY date) e ON e.date = p.date
+GROUP BY p.date"""
+
+
+def segment_totals_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per segment over all days: covered days, readings, delays, episodes and minutes."""
+    readings = current_readings(spark, data_dir)
+    delayed = readings_with_delay(readings, release_segments(spark, data_dir, CURRENT_RELEASE))
+    return _net.segment_totals_all_days(delayed, detect_episodes(_slow_readings(readings)))
+
+
+SEGMENT_TOTALS_ALL_DAYS_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED, _EPISODES) + """
+SELECT d.segment_id, d.days, d.total_count, d.reference_delay, d.average_delay,
+       coalesce(e.episodes, 0) AS episodes, CAST(coalesce(e.minutes, 0) AS BIGINT) AS episode_minutes
+FROM (SELECT segment_id, count(DISTINCT date) AS days, count(*) AS total_count,
+             sum(reference_delay) AS reference_delay, sum(average_delay) AS average_delay
+      FROM delayed GROUP BY segment_id) d
+LEFT JOIN (SELECT segment_id, count(*) AS episodes, sum(duration_minutes) AS minutes FROM episodes GROUP BY segment_id) e
+  ON e.segment_id = d.segment_id"""
+
+
+def road_delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily delay and episode totals per road and direction."""
+    readings = current_readings(spark, data_dir)
+    segments = release_segments(spark, data_dir, CURRENT_RELEASE)
+    delayed = readings_with_delay(readings, segments)
+    return _net.road_delay_rollup(delayed, detect_episodes(_slow_readings(readings)), segments)
+
+
+ROAD_DELAY_ROLLUP_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED, _EPISODES) + """
+SELECT lower(trim(regexp_replace(s.road_name, '\\s+', ' ', 'g'))) AS road, s.bearing, p.date,
+       count(*) AS segments, sum(p.reference_delay) AS reference_delay, CAST(coalesce(sum(e.n), 0) AS BIGINT) AS episodes
+FROM (SELECT segment_id, date, sum(reference_delay) AS reference_delay FROM delayed GROUP BY ALL) p
+JOIN segments s ON s.segment_id = p.segment_id
+LEFT JOIN (SELECT segment_id, date, count(*) AS n FROM episodes GROUP BY ALL) e
+  ON e.segment_id = p.segment_id AND e.date = p.date
+GROUP BY ALL"""
+
+
+def county_bottleneck_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bottleneck counts per county on mapped segments of release 18_2."""
+    segments = release_segments(spark, data_dir, CURRENT_RELEASE)
+    return _net.county_bottleneck_summary(_current_episodes(spark, data_dir), segments)
+
+
+COUNTY_BOTTLENECK_SUMMARY_SQL = _with(_CURRENT, _SEG_CURRENT, _EPISODES) + """
+SELECT s.county, e.date, count(DISTINCT e.segment_id) AS segments, count(*) AS episodes,
+       CAST(sum(e.duration_minutes) AS BIGINT) AS episode_minutes
+FROM episodes e JOIN segments s ON s.segment_id = e.segment_id
+GROUP BY s.county, e.date"""
+
+
+def episode_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay accrued during each bottleneck episode from the valid readings inside it."""
+    readings = current_readings(spark, data_dir)
+    delayed = readings_with_delay(readings, release_segments(spark, data_dir, CURRENT_RELEASE))
+    return _net.episode_delay(detect_episodes(_slow_readings(readings)), delayed)
+
+
+EPISODE_DELAY_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED, _EPISODES) + """
+SELECT e.segment_id, e.date, e.episode_no, e.start_minute, e.end_minute, count(d.segment_id) AS readings,
+       sum(d.reference_delay) AS reference_delay, sum(d.average_delay) AS average_delay, avg(d.speed) AS mean_speed
+FROM episodes e LEFT JOIN delayed d
+  ON d.segment_id = e.segment_id AND d.date = e.date AND d.minute BETWEEN e.start_minute AND e.end_minute
+GROUP BY e.segment_id, e.date, e.episode_no, e.start_minute, e.end_minute"""
+
+
+def gap_filled_minute_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute-by-minute speed per segment-day, carrying a reading forward across gaps of up to ten minutes."""
+    return _net.gap_filled_minute_speed(current_readings(spark, data_dir))
+
+
+GAP_FILLED_MINUTE_SPEED_SQL = _with(_CURRENT) + """,
+present AS (SELECT segment_id, date, minute, avg(speed) AS minute_speed FROM readings
+            WHERE observed_at IS NOT NULL AND speed IS NOT NULL GROUP BY ALL),
+grid AS (SELECT segment_id, date, CAST(unnest(range(min(minute), max(minute) + 1)) AS INTEGER) AS minute
+         FROM present GROUP BY segment_id, date)
+SELECT g.segment_id, g.date, g.minute,
+       coalesce(p.minute_speed, (SELECT q.minute_speed FROM present q
+                                 WHERE q.segment_id = g.segment_id AND q.date = g.date
+                                   AND q.minute BETWEEN g.minute - 10 AND g.minute - 1
+                                 ORDER BY q.minute DESC LIMIT 1)) AS speed,
+       p.minute_speed IS NULL AS filled
+FROM grid g LEFT JOIN present p ON p.segment_id = g.segment_id AND p.date = g.date AND p.minute = g.minute"""
+
+
+# ---------------------------------------------------------------- approximate statistics
+
+
+def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 15th, 50th and 85th percentile speeds per segment-day."""
+    return _approx.approx_speed_percentiles(_current_delayed(spark, data_dir))
+
+
+def approx_distinct_segments_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct segments reporting per day and hour."""
+    return _approx.approx_distinct_segments_hourly(current_readings(spark, data_dir))
+
+
+def approx_top_slow_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the twenty segments with the most slow readings."""
+    return _approx.top_slow_segments(_slow_readings(current_readings(spark, data_dir)))
+
+
+APPROX_TOP_SLOW_SEGMENTS_SQL = _with(_CURRENT, _EPISODES) + """
+SELECT date, segment_id, slow_count FROM (
+  SELECT date, segment_id, slow_count, row_number() OVER (PARTITION BY date ORDER BY slow_count DESC, segment_id) AS rk
+  FROM (SELECT date, segment_id, count(*) AS slow_count FROM slow GROUP BY ALL) c) r
+WHERE rk <= 20"""

@@ -65,13 +65,17 @@ def _source(raw: DataFrame, canonical: str, headers: dict[str, str]) -> Column |
     return None
 
 
-def canonical_readings(raw: DataFrame, dialect: str | None = None, keep_clock_text: bool = False) -> DataFrame:
+def canonical_readings(
+    raw: DataFrame, dialect: str | None = None, keep_clock_text: bool = False, keep: list[str] | None = None
+) -> DataFrame:
     """Canonical readings from a raw feed DataFrame of either dialect.
 
     One row per input row.  ``observed_at`` is the clock time as written
     (``clock_time``); ``date`` and ``minute`` derive from it and are NULL with
     it.  Columns missing from the input are NULL, except ``source_file``,
     which falls back to the name of the file the row was read from.
+    ``keep_clock_text`` adds the original time text as ``clock_text``;
+    ``keep`` passes further input columns through unchanged.
     """
     dialect = dialect or detect_dialect(raw.columns)
     headers = DIALECT_HEADERS[dialect]
@@ -99,6 +103,7 @@ def canonical_readings(raw: DataFrame, dialect: str | None = None, keep_clock_te
         cols.append(c.alias(name))
     if keep_clock_text:
         cols.append(clock.alias("clock_text"))
+    cols += [F.col(f"`{c}`") for c in keep or []]
     return raw.select(*cols)
 
 
