@@ -737,3 +737,66 @@ SELECT date, segment_id, slow_count FROM (
   SELECT date, segment_id, slow_count, row_number() OVER (PARTITION BY date ORDER BY slow_count DESC, segment_id) AS rk
   FROM (SELECT date, segment_id, count(*) AS slow_count FROM slow GROUP BY ALL) c) r
 WHERE rk <= 20"""
+
+
+# ---------------------------------------------------------------- ingestion and incremental reports
+
+from roadpulse.plans import ingest as _ingest  # noqa: E402
+
+
+def report_by_date_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-feed report written as one CSV folder per date; returns the rows read back."""
+    report = daily_report(
+        current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE), detail="basic"
+    )
+    path = run_dir(spark, "report_by_date_folders")
+    _ingest.write_report_by_date(report, path, "current")
+    return _ingest.read_report_by_date(spark, path, BASIC_REPORT_COLUMNS, "current")
+
+
+REPORT_BY_DATE_FOLDERS_SQL = DAILY_REPORT_CURRENT_SQL
+
+
+def report_upsert_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the current-feed report current file by file; late rows update earlier days by merge."""
+    readings = current_readings(spark, data_dir)
+    segments = release_segments(spark, data_dir, CURRENT_RELEASE)
+    table = run_dir(spark, "report_upsert_late_rows")
+    files = [r.source_file for r in readings.select("source_file").distinct().orderBy("source_file").collect()]
+    for f in files:
+        _ingest.merge_file(spark, readings, segments, f, table, detail="basic")
+    return _ingest.read_report_table(spark, table, BASIC_REPORT_COLUMNS)
+
+
+REPORT_UPSERT_LATE_ROWS_SQL = DAILY_REPORT_CURRENT_SQL
+
+
+def feed_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both dialects into one canonical table by date; rows without usable time or speed set aside."""
+    legacy = canonical_readings(load_table(spark, data_dir, "legacy_feed"), "legacy", keep_clock_text=True)
+    current = canonical_readings(load_table(spark, data_dir, "speed_feed"), "current", keep_clock_text=True)
+    accepted, quarantined = _ingest.split_quarantine({"legacy": legacy, "current": current})
+    root = run_dir(spark, "feed_ingest_quarantine")
+    _ingest.write_readings_by_date(accepted, f"{root}/readings", mode="errorifexists")
+    quarantined.write.mode("errorifexists").parquet(f"{root}/quarantine")
+    return _ingest.read_readings_by_date(spark, f"{root}/readings", ["dialect"])
+
+
+FEED_INGEST_QUARANTINE_SQL = (
+    f"SELECT *, 'legacy' AS dialect FROM ({READINGS_LEGACY_SQL}) l WHERE observed_at IS NOT NULL AND speed IS NOT NULL\n"
+    f"UNION ALL\nSELECT *, 'current' AS dialect FROM ({READINGS_CURRENT_SQL}) c "
+    "WHERE observed_at IS NOT NULL AND speed IS NOT NULL"
+)
+
+
+def feed_incremental_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the current feed one delivery file at a time, resuming from a durable record."""
+    readings = current_readings(spark, data_dir)
+    root = run_dir(spark, "feed_incremental_files")
+    table, record = f"{root}/table", f"{root}/committed"
+    while _ingest.ingest_pending_files(spark, readings, table, record, run_id=root, max_files=1):
+        pass
+    return _ingest.read_ingested(spark, table, record)
+
+
+FEED_INCREMENTAL_FILES_SQL = READINGS_CURRENT_SQL
