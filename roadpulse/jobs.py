@@ -39,10 +39,12 @@ from roadpulse.operators.slow import slow_readings as _slow_readings
 from roadpulse.plans.report import daily_report, query_report, read_report, write_report
 from roadpulse.schema import (
     BASIC_REPORT_COLUMNS,
+    CURRENT_RAW_SCHEMA,
+    READINGS_COLUMNS,
     SPANS_REPORT_COLUMNS,
     STARTS_REPORT_COLUMNS,
 )
-from roadpulse.sources.feeds import READINGS_CURRENT_SQL, READINGS_LEGACY_SQL, canonical_readings
+from roadpulse.sources.feeds import _CLOCK_SQL, READINGS_CURRENT_SQL, READINGS_LEGACY_SQL, canonical_readings
 from roadpulse.sources.segments import (
     MAP_DUPLICATE_IDS_SQL,
     SEGMENTS_18_1_SQL,
@@ -800,3 +802,79 @@ def feed_incremental_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_INCREMENTAL_FILES_SQL = READINGS_CURRENT_SQL
+
+
+# ---------------------------------------------------------------- streams over the feed folder
+
+from roadpulse.streaming import feed as _stream  # noqa: E402
+
+
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream.feed_stream(spark, data_dir, "current", file_pattern="speed_feed.parquet")
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current feed as a stream into the canonical readings folder, exactly once per row."""
+    root = run_dir(spark, "stream_feed_ingest")
+    _stream.ingest_stream(_feed_stream(spark, data_dir), "current", f"{root}/readings", f"{root}/checkpoint")
+    return _stream.read_file_sink(spark, f"{root}/readings", READINGS_COLUMNS)
+
+
+STREAM_FEED_INGEST_SQL = READINGS_CURRENT_SQL
+
+
+def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily valid-reading counts per mapped segment maintained over the stream."""
+    root = run_dir(spark, "stream_daily_counts")
+    segments = release_segments(spark, data_dir, CURRENT_RELEASE)
+    _stream.daily_counts_stream(_feed_stream(spark, data_dir), "current", segments, f"{root}/table", f"{root}/checkpoint")
+    return _stream.read_upserted(spark, f"{root}/table", ["segment_id", "date"], ["segment_id", "date", "total_count"])
+
+
+STREAM_DAILY_COUNTS_SQL = DAILY_COUNTS_SQL
+
+
+def stream_five_minute_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute mean speed per segment from the stream."""
+    root = run_dir(spark, "stream_five_minute_speed")
+    _stream.five_minute_speed_stream(_feed_stream(spark, data_dir), "current", f"{root}/table", f"{root}/checkpoint")
+    cols = ["segment_id", "window_start", "window_end", "readings", "mean_speed"]
+    return _stream.read_upserted(spark, f"{root}/table", ["segment_id", "window_start"], cols)
+
+
+STREAM_FIVE_MINUTE_SPEED_SQL = _with(_CURRENT) + """
+SELECT segment_id, time_bucket(INTERVAL 5 MINUTE, observed_at) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, observed_at) + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS readings, avg(speed) AS mean_speed
+FROM readings WHERE observed_at IS NOT NULL AND speed > 0 GROUP BY ALL"""
+
+
+def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feed rows from the stream with copies inside the two-day bound dropped."""
+    root = run_dir(spark, "stream_dedup_readings")
+    _stream.dedup_stream(_feed_stream(spark, data_dir), "current", f"{root}/rows", f"{root}/checkpoint")
+    return _stream.read_file_sink(spark, f"{root}/rows", [f.name for f in CURRENT_RAW_SCHEMA.fields])
+
+
+STREAM_DEDUP_READINGS_SQL = (
+    "SELECT DISTINCT * FROM speed_feed WHERE (" + _CLOCK_SQL.format(t="time") + ") IS NOT NULL\n"
+    "UNION ALL\nSELECT * FROM speed_feed WHERE (" + _CLOCK_SQL.format(t="time") + ") IS NULL"
+)
+
+
+def stream_bottleneck_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bottleneck episodes on the live feed, each segment-day emitted once when final."""
+    root = run_dir(spark, "stream_bottleneck_episodes")
+    _stream.episodes_stream(_feed_stream(spark, data_dir), "current", f"{root}/out", f"{root}/checkpoint")
+    _stream.finalise_at_end(spark, current_readings(spark, data_dir), f"{root}/out")
+    return _stream.read_stream_episodes(spark, f"{root}/out")
+
+
+STREAM_BOTTLENECK_EPISODES_SQL = BOTTLENECK_EPISODES_SQL
+
+
+def stream_onset_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts raised as soon as a segment-day shows five slow minutes in a row."""
+    root = run_dir(spark, "stream_onset_alerts")
+    _stream.onset_alerts_stream(_feed_stream(spark, data_dir), "current", f"{root}/alerts", f"{root}/checkpoint")
+    return _stream.read_file_sink(spark, f"{root}/alerts", [f.name for f in _stream.ALERT_SCHEMA.fields])
