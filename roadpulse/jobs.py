@@ -878,3 +878,48 @@ def stream_onset_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "stream_onset_alerts")
     _stream.onset_alerts_stream(_feed_stream(spark, data_dir), "current", f"{root}/alerts", f"{root}/checkpoint")
     return _stream.read_file_sink(spark, f"{root}/alerts", [f.name for f in _stream.ALERT_SCHEMA.fields])
+
+
+# ---------------------------------------------------------------- learned baselines and predictions
+
+from roadpulse.plans import models as _models  # noqa: E402
+
+
+def _last_day(readings: DataFrame):
+    return readings.filter(F.col("date").isNotNull()).select(F.max("date")).scalar()
+
+
+def expected_speed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected speed by segment and time of day, learnt from history and checked on the newest day.
+
+    History is every valid mapped reading of the older feed and of the current
+    feed before its last day; the last day is held out and predicted.
+    """
+    current = readings_with_delay(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE))
+    legacy = readings_with_delay(legacy_readings(spark, data_dir), release_segments(spark, data_dir, LEGACY_RELEASE))
+    last = _last_day(current)
+    history = current.filter(F.col("date") < last).unionByName(legacy)
+    model = _models.fit_expected_speed(history)
+    return _models.predict_expected_speed(model, current.filter(F.col("date") == last))
+
+
+def speed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current-feed reading scored against its segment's usual speed at that hour."""
+    return _models.speed_anomaly_scores(current_readings(spark, data_dir))
+
+
+def speed_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments grouped by the shape of their hourly speed profile relative to free flow."""
+    profiles = _models.hourly_ratio_profiles(_current_delayed(spark, data_dir))
+    return _models.cluster_profiles(profiles)
+
+
+def bottleneck_onset_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict from morning readings whether a segment-day has a later episode; trained on earlier days, scored on the last."""
+    readings = current_readings(spark, data_dir)
+    segments = release_segments(spark, data_dir, CURRENT_RELEASE)
+    mapped = readings.join(segments.select("segment_id"), "segment_id", "left_semi")
+    features = _models.onset_features(mapped, detect_episodes(_slow_readings(readings)))
+    last = _last_day(readings)
+    model = _models.train_onset_classifier(features.filter(F.col("date") < last))
+    return _models.predict_onsets(model, features.filter(F.col("date") == last))
