@@ -243,20 +243,27 @@ def gap_filled_minute_speed(readings: DataFrame, fill_limit: int = FILL_LIMIT_MI
     minute takes the latest earlier present minute's speed when that is at
     most ``fill_limit`` minutes back, else NULL.  The series runs from the
     segment-day's first to its last present minute.
+
+    Readings collapse to present minutes first (at most 1,440 per
+    segment-day); each present minute then unrolls itself over the minutes up
+    to the next present one, so the series needs one window and no join.
     """
     present = (
         readings.filter(F.col("observed_at").isNotNull() & F.col("speed").isNotNull())
         .groupBy(*KEY, "minute")
         .agg(F.avg("speed").alias("minute_speed"))
     )
-    span = present.groupBy(*KEY).agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
-    grid = span.select(*KEY, F.explode(F.sequence("lo", "hi")).alias("minute"))
-    series = grid.join(present, [*KEY, "minute"], "left")
-    w = Window.partitionBy(*KEY).orderBy("minute").rangeBetween(-fill_limit, 0)
-    carried = F.last("minute_speed", ignorenulls=True).over(w)
-    return series.select(
+    nxt = F.lead("minute").over(Window.partitionBy(*KEY).orderBy("minute"))
+    spans = present.withColumn("last", F.coalesce(nxt - 1, F.col("minute"))).select(
+        *KEY,
+        F.col("minute").alias("origin"),
+        "minute_speed",
+        F.explode(F.sequence(F.col("minute"), F.col("last"))).alias("minute"),
+    )
+    since = F.col("minute") - F.col("origin")
+    return spans.select(
         *KEY,
         "minute",
-        F.coalesce(F.col("minute_speed"), carried).alias("speed"),
-        F.col("minute_speed").isNull().alias("filled"),
+        F.when(since <= fill_limit, F.col("minute_speed")).alias("speed"),
+        (since > 0).alias("filled"),
     )

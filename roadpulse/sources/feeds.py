@@ -83,7 +83,11 @@ def canonical_readings(
     if clock_src is None:
         raise ValueError(f"{dialect} feed without a clock column: {raw.columns}")
     clock = clock_src.cast("string")
-    observed = clock_time(clock)
+    # Parse each clock text once.  A generator's output is a plan attribute,
+    # so the optimizer cannot inline the parse back into every filter and
+    # projection that uses the time, its date or its minute.
+    raw = raw.select("*", F.inline(F.array(F.struct(clock_time(clock).alias("__observed_at")))))
+    observed = F.col("__observed_at")
     cols: list[Column] = []
     for field in READINGS_SCHEMA.fields:
         name = field.name
