@@ -57,3 +57,12 @@ def assert_matches_sql(df, data_dir: str, sql: str, rel: float = 1e-9) -> int:
     mismatches = [(a, b) for a, b in zip(g, e) if not _same(a, b, rel)]
     assert not mismatches, mismatches[:5]
     return len(g)
+
+
+def assert_same_rows(got, expected, rel: float = 1e-9) -> None:
+    """Two row collections are equal as multisets, doubles to a relative tolerance."""
+    g = normalized([tuple(r) for r in got])
+    e = normalized([tuple(r) for r in expected])
+    assert len(g) == len(e), (len(g), len(e))
+    bad = [(a, b) for a, b in zip(g, e) if not _same(a, b, rel)]
+    assert not bad, bad[:3]
