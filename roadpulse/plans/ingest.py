@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.plans.report import canonical_names, daily_report, export_names, report_csv_schema
+from roadpulse.operators.dimension import sized_broadcast
+from roadpulse.plans.report import canonical_names, daily_report, export_names, report_csv_schema, report_schema
 from roadpulse.schema import KEY, READINGS_COLUMNS
 
 # ---------------------------------------------------------------- quarantine
@@ -144,30 +145,48 @@ def read_ingested(spark: SparkSession, table_path: str, record_path: str) -> Dat
 # ---------------------------------------------------------------- report upsert by delivery file
 
 _MERGE_LOG_SCHEMA = T.StructType(
-    [T.StructField("source_file", T.StringType()), T.StructField("version", T.IntegerType())]
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("date", T.DateType()),
+    ]
 )
 
 
-def merge_log(spark: SparkSession, table_path: str) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(_MERGE_LOG_SCHEMA).parquet(f"{table_path}/_merged")
-    except Exception as err:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:  # nothing written there yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], _MERGE_LOG_SCHEMA)
+            return spark.createDataFrame([], schema)
         raise
 
 
-def current_version(spark: SparkSession, table_path: str) -> int:
-    row = merge_log(spark, table_path).agg(F.max("version").alias("v")).collect()[0]
-    return row.v if row.v is not None else 0
+def merge_log(spark: SparkSession, table_path: str) -> DataFrame:
+    """The durable record of merges: one row per merged file and date it touched."""
+    return _read_or_empty(spark, f"{table_path}/_merged", _MERGE_LOG_SCHEMA)
+
+
+def current_versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current version of each date of the report table."""
+    log = merge_log(spark, table_path).filter(F.col("date").isNotNull())
+    return log.groupBy("date").agg(F.max("version").alias("version"))
 
 
 def read_report_table(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    v = current_version(spark, table_path)
-    if v == 0:
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{table_path}/v={v}").select(*columns)
+    """The report table as of the last committed merge.
+
+    Data lives in ``data/version=N/date=D`` folders; each date is read at the
+    version its latest merge wrote, a semi-join on (version, date) that
+    prunes the other folders.
+    """
+    schema = report_schema(columns)
+    current = current_versions(spark, table_path)
+    rows = _read_or_empty(
+        spark, f"{table_path}/data", T.StructType([f for f in schema.fields if f.name != "date"]
+                                                   + [T.StructField("version", T.IntegerType()), T.StructField("date", T.DateType())])
+    )
+    return rows.join(sized_broadcast(current), ["version", "date"], "left_semi").select(*columns)
 
 
 def merge_file(
@@ -182,27 +201,35 @@ def merge_file(
 
     The segment-days touched by the file's rows are recomputed from every row
     delivered up to and including that file (files in name order) and replace
-    their old rows; all other rows are kept.  The new table is written as the
-    next version, and the merge log -- the durable record -- is appended
-    last, so a stopped merge leaves the previous version current.
+    their old rows; all other rows are kept.  Only the dates the file touches
+    are rewritten, as a new version of those dates; the merge log -- the
+    durable record -- is appended last, so a stopped merge leaves the
+    previous versions current and a rerun writes the same version again.
     """
     log = merge_log(spark, table_path)
     if log.filter(F.col("source_file") == source_file).limit(1).count() > 0:
         return False
-    version = current_version(spark, table_path)
+    last = log.agg(F.max("version").alias("v")).collect()[0].v
+    version = (last or 0) + 1
     touched = (
         readings.filter((F.col("source_file") == source_file) & F.col("date").isNotNull())
         .select(*KEY)
         .distinct()
     )
-    delivered = readings.filter(F.col("source_file") <= source_file).join(touched, KEY, "left_semi")
-    fresh = daily_report(delivered, segments, detail=detail)
-    if version > 0:
-        kept = spark.read.parquet(f"{table_path}/v={version}").join(touched, KEY, "left_anti")
-        merged = kept.unionByName(fresh)
-    else:
-        merged = fresh
-    merged.write.mode("overwrite").parquet(f"{table_path}/v={version + 1}")
-    entry = spark.createDataFrame([(source_file, version + 1)], _MERGE_LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{table_path}/_merged")
+    dates = [r.date for r in touched.select("date").distinct().collect()]
+    if dates:
+        delivered = readings.filter(F.col("source_file") <= source_file).join(touched, KEY, "left_semi")
+        fresh = daily_report(delivered, segments, detail=detail)
+        touched_dates = spark.createDataFrame([(d,) for d in dates], "date date")
+        old = (
+            read_report_table(spark, table_path, fresh.columns)
+            .join(F.broadcast(touched_dates), "date", "left_semi")
+            .join(touched, KEY, "left_anti")
+        )
+        merged = old.unionByName(fresh)
+        merged.repartition("date").write.mode("overwrite").partitionBy("date").parquet(
+            f"{table_path}/data/version={version}"
+        )
+    entries = [(source_file, version, d) for d in dates] or [(source_file, version, None)]
+    spark.createDataFrame(entries, _MERGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_path}/_merged")
     return True

@@ -49,14 +49,21 @@ def late_arrivals(readings: DataFrame) -> DataFrame:
 def duplicate_minute_audit(readings_with_text: DataFrame) -> DataFrame:
     """Segment minutes holding two or more readings, with distinct speeds and clock offsets.
 
-    Needs the canonical readings with ``clock_text`` kept.
+    Needs the canonical readings with ``clock_text`` kept.  Readings first
+    collapse to one row per (segment-day, minute, speed, offset) with a copy
+    count, combined map-side, so a high-rate segment's repeated values never
+    reach the distinct counts one by one.
     """
-    return (
+    per_value = (
         readings_with_text.filter(F.col("observed_at").isNotNull())
         .withColumn("offset", clock_offset(F.col("clock_text")))
-        .groupBy(*KEY, "minute")
+        .groupBy(*KEY, "minute", "speed", "offset")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_value.groupBy(*KEY, "minute")
         .agg(
-            F.count(F.lit(1)).alias("readings"),
+            F.sum("n").cast("bigint").alias("readings"),
             F.count_distinct("speed").alias("distinct_speeds"),
             F.count_distinct("offset").alias("offsets"),
         )

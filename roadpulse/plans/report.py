@@ -98,27 +98,34 @@ def write_report(
     out.write.mode(mode).option("header", True).csv(path)
 
 
-def report_csv_schema(columns: list[str], dialect: str = "legacy"):
-    """Declared schema for reading a written report back, under published names."""
+def report_schema(columns: list[str]):
+    """Declared types of report columns under their canonical names."""
     from pyspark.sql import types as T
 
-    types = {
-        "segment_id": T.LongType(),
-        "date": T.DateType(),
-        "episode_count": T.IntegerType(),
-        "episode_1_start": T.IntegerType(),
-        "episode_1_end": T.IntegerType(),
-        "episode_2_start": T.IntegerType(),
-        "episode_2_end": T.IntegerType(),
-    }
-    names = published_names(columns, dialect)
+    ints = {"episode_count", "episode_1_start", "episode_1_end", "episode_2_start", "episode_2_end"}
+    longs = {"segment_id", "total_count", "count_10", "count_20", "count_30"}
     fields = []
     for c in columns:
-        t = types.get(c, T.LongType() if c in ("total_count", "count_10", "count_20", "count_30") else T.DoubleType())
-        fields.append(T.StructField(names[c], t))
+        if c == "date":
+            t = T.DateType()
+        elif c in ints:
+            t = T.IntegerType()
+        elif c in longs:
+            t = T.LongType()
+        else:
+            t = T.DoubleType()
+        fields.append(T.StructField(c, t))
     return T.StructType(fields)
 
 
+def report_csv_schema(columns: list[str], dialect: str = "legacy"):
+    """Declared schema for reading a written report back, under published names."""
+    from pyspark.sql import types as T
+
+    names = published_names(columns, dialect)
+    return T.StructType([T.StructField(names[f.name], f.dataType) for f in report_schema(columns).fields])
+
+
 def read_report(spark: SparkSession, path: str, columns: list[str], dialect: str = "legacy") -> DataFrame:
     """Read a written report back into canonical names and types."""
     schema = report_csv_schema(columns, dialect)

@@ -14,7 +14,12 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; an error when none is configured."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext
+            base = None
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for jobs that write files")
     return base.rstrip("/")
