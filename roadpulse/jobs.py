@@ -923,3 +923,17 @@ def bottleneck_onset_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     last = _last_day(readings)
     model = _models.train_onset_classifier(features.filter(F.col("date") < last))
     return _models.predict_onsets(model, features.filter(F.col("date") == last))
+
+
+def travel_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and day, mean travel time over free-flow travel time (current feed, release 18_2)."""
+    return _net.travel_time_index(_current_delayed(spark, data_dir))
+
+
+TRAVEL_TIME_INDEX_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
+SELECT segment_id, date, count(*) AS readings, avg(travel_minutes) AS mean_travel_minutes,
+       avg(60.0 * miles / reference_speed) AS free_flow_minutes,
+       CASE WHEN avg(60.0 * miles / reference_speed) = 0 THEN NULL
+            ELSE avg(travel_minutes) / avg(60.0 * miles / reference_speed) END AS travel_time_index
+FROM delayed WHERE travel_minutes IS NOT NULL AND reference_speed > 0 AND miles IS NOT NULL
+GROUP BY segment_id, date"""

@@ -267,3 +267,25 @@ def gap_filled_minute_speed(readings: DataFrame, fill_limit: int = FILL_LIMIT_MI
         F.when(since <= fill_limit, F.col("minute_speed")).alias("speed"),
         (since > 0).alias("filled"),
     )
+
+
+def travel_time_index(delayed: DataFrame) -> DataFrame:
+    """Per segment and day: mean travel time over the free-flow travel time.
+
+    Over valid readings with a travel time and a positive free-flow speed:
+    ``mean_travel_minutes``, ``free_flow_minutes`` (mean of ``60 * miles /
+    reference_speed``) and their ratio, the travel-time index (1 means free
+    flow, 1.5 means trips take half as long again).
+    """
+    free_flow = F.lit(60.0) * F.try_divide(F.col("miles"), F.col("reference_speed"))
+    usable = delayed.filter(
+        F.col("travel_minutes").isNotNull() & (F.col("reference_speed") > 0) & F.col("miles").isNotNull()
+    )
+    per_day = usable.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("travel_minutes").alias("mean_travel_minutes"),
+        F.avg(free_flow).alias("free_flow_minutes"),
+    )
+    return per_day.withColumn(
+        "travel_time_index", F.try_divide(F.col("mean_travel_minutes"), F.col("free_flow_minutes"))
+    )

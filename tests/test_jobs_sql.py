@@ -65,6 +65,7 @@ CHECKED = [
     ("stream_five_minute_speed", jobs.STREAM_FIVE_MINUTE_SPEED_SQL),
     ("stream_dedup_readings", jobs.STREAM_DEDUP_READINGS_SQL),
     ("stream_bottleneck_episodes", jobs.STREAM_BOTTLENECK_EPISODES_SQL),
+    ("travel_time_index", jobs.TRAVEL_TIME_INDEX_SQL),
 ]
 
 # Jobs that must find something at every scale, so a check cannot pass on nothing.
