@@ -36,6 +36,12 @@ from roadpulse.operators.profile import (
 )
 from roadpulse.operators.slow import slow_minute_lists as _slow_minute_lists
 from roadpulse.operators.slow import slow_readings as _slow_readings
+from roadpulse.plans import approx as _approx
+from roadpulse.plans import network as _net
+from roadpulse.plans import quality as _quality
+from roadpulse.plans import ingest as _ingest
+from roadpulse.streaming import feed as _stream
+from roadpulse.plans import models as _models
 from roadpulse.plans.report import daily_report, query_report, read_report, write_report
 from roadpulse.schema import (
     BASIC_REPORT_COLUMNS,
@@ -44,7 +50,7 @@ from roadpulse.schema import (
     SPANS_REPORT_COLUMNS,
     STARTS_REPORT_COLUMNS,
 )
-from roadpulse.sources.feeds import _CLOCK_SQL, READINGS_CURRENT_SQL, READINGS_LEGACY_SQL, canonical_readings
+from roadpulse.sources.feeds import CLOCK_SQL_TEMPLATE, READINGS_CURRENT_SQL, READINGS_LEGACY_SQL, canonical_readings
 from roadpulse.sources.segments import (
     MAP_DUPLICATE_IDS_SQL,
     SEGMENTS_18_1_SQL,
@@ -410,9 +416,6 @@ REPORT_BOTH_DIALECTS_SQL = (
 
 # ---------------------------------------------------------------- feed and map audits
 
-from roadpulse.plans import approx as _approx  # noqa: E402
-from roadpulse.plans import network as _net  # noqa: E402
-from roadpulse.plans import quality as _quality  # noqa: E402
 
 
 def _known_ids(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE) -> DataFrame:
@@ -743,7 +746,6 @@ WHERE rk <= 20"""
 
 # ---------------------------------------------------------------- ingestion and incremental reports
 
-from roadpulse.plans import ingest as _ingest  # noqa: E402
 
 
 def report_by_date_folders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -806,7 +808,6 @@ FEED_INCREMENTAL_FILES_SQL = READINGS_CURRENT_SQL
 
 # ---------------------------------------------------------------- streams over the feed folder
 
-from roadpulse.streaming import feed as _stream  # noqa: E402
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -857,8 +858,8 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_DEDUP_READINGS_SQL = (
-    "SELECT DISTINCT * FROM speed_feed WHERE (" + _CLOCK_SQL.format(t="time") + ") IS NOT NULL\n"
-    "UNION ALL\nSELECT * FROM speed_feed WHERE (" + _CLOCK_SQL.format(t="time") + ") IS NULL"
+    "SELECT DISTINCT * FROM speed_feed WHERE (" + CLOCK_SQL_TEMPLATE.format(t="time") + ") IS NOT NULL\n"
+    "UNION ALL\nSELECT * FROM speed_feed WHERE (" + CLOCK_SQL_TEMPLATE.format(t="time") + ") IS NULL"
 )
 
 
@@ -882,7 +883,6 @@ def stream_onset_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- learned baselines and predictions
 
-from roadpulse.plans import models as _models  # noqa: E402
 
 
 def _last_day(readings: DataFrame):

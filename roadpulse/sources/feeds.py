@@ -141,7 +141,7 @@ def read_feed(spark: SparkSession, paths: str | list[str], fmt: str = "parquet",
 
 # Reference SQL (DuckDB dialect) of the canonical readings over the raw
 # tables ``speed_feed`` and ``legacy_feed``; used to test the readers.
-_CLOCK_SQL = (
+CLOCK_SQL_TEMPLATE = (
     "CASE WHEN regexp_full_match(substr({t}, 1, 19), "
     "'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
     "THEN try_strptime(replace(substr({t}, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') END"
@@ -156,8 +156,8 @@ FROM (SELECT CAST(code AS BIGINT) AS segment_id, CAST({clock} AS TIMESTAMP) AS o
              CAST(segment_closed AS BOOLEAN) AS closed, source_file
       FROM {table}) raw_rows"""
 READINGS_CURRENT_SQL = _READINGS_SQL.format(
-    clock=_CLOCK_SQL.format(t="time"), travel="travel_time_minutes", table="speed_feed"
+    clock=CLOCK_SQL_TEMPLATE.format(t="time"), travel="travel_time_minutes", table="speed_feed"
 )
 READINGS_LEGACY_SQL = _READINGS_SQL.format(
-    clock=_CLOCK_SQL.format(t="central_time"), travel="travel", table="legacy_feed"
+    clock=CLOCK_SQL_TEMPLATE.format(t="central_time"), travel="travel", table="legacy_feed"
 )
