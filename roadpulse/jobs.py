@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators.delay import reading_delay as _reading_delay
 from roadpulse.operators.delay import readings_with_delay
+from roadpulse.operators.dimension import sized_broadcast
 from roadpulse.operators.episodes import (
     DISTINCT_EPISODE_CTES_SQL,
     EPISODE_CTES_SQL,
@@ -918,7 +919,7 @@ def bottleneck_onset_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     """Predict from morning readings whether a segment-day has a later episode; trained on earlier days, scored on the last."""
     readings = current_readings(spark, data_dir)
     segments = release_segments(spark, data_dir, CURRENT_RELEASE)
-    mapped = readings.join(segments.select("segment_id"), "segment_id", "left_semi")
+    mapped = readings.join(sized_broadcast(segments.select("segment_id")), "segment_id", "left_semi")
     features = _models.onset_features(mapped, detect_episodes(_slow_readings(readings)))
     last = _last_day(readings)
     model = _models.train_onset_classifier(features.filter(F.col("date") < last))

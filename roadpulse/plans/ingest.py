@@ -218,7 +218,7 @@ def merge_file(
     )
     dates = [r.date for r in touched.select("date").distinct().collect()]
     if dates:
-        delivered = readings.filter(F.col("source_file") <= source_file).join(touched, KEY, "left_semi")
+        delivered = readings.filter(F.col("source_file") <= source_file).join(sized_broadcast(touched), KEY, "left_semi")
         fresh = daily_report(delivered, segments, detail=detail)
         touched_dates = spark.createDataFrame([(d,) for d in dates], "date date")
         old = (
