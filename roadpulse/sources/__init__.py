@@ -7,7 +7,7 @@ from roadpulse.sources.feeds import (
     read_feed,
     read_raw_feed,
 )
-from roadpulse.sources.segments import map_duplicate_ids, map_release_diff, segment_map_release
+from roadpulse.sources.segments import map_duplicate_ids, map_release_diff, read_segment_map, segment_map_release
 from roadpulse.sources.tables import table_path, load_table
 
 __all__ = [
@@ -17,6 +17,7 @@ __all__ = [
     "read_feed",
     "read_raw_feed",
     "segment_map_release",
+    "read_segment_map",
     "map_duplicate_ids",
     "map_release_diff",
     "table_path",

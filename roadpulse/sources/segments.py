@@ -38,6 +38,21 @@ def _id_column(segment_map: DataFrame) -> str:
     raise ValueError(f"segment map without an XDSegID column: {segment_map.columns}")
 
 
+def read_segment_map(spark, paths, fmt: str = "parquet") -> DataFrame:
+    """Read segment-map files as delivered.
+
+    CSV is read with its header and every column as text (no inference);
+    ``segment_map_release`` then binds columns by name and casts them with
+    ``try_cast``.  A map file of a single release may lack a release column;
+    pass ``release=None`` to ``segment_map_release`` for it.
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
+    if fmt == "csv":
+        return spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(paths)
+    raise ValueError(f"unsupported map format {fmt!r}")
+
+
 def _release_rows(segment_map: DataFrame, release: str | None) -> DataFrame:
     if release is None:
         return segment_map

@@ -153,3 +153,14 @@ def test_canonical_schema(spark):
     assert r.columns == READINGS_COLUMNS
     types = dict(r.dtypes)
     assert types["observed_at"] == "timestamp_ntz" and types["minute"] == "int" and types["segment_id"] == "bigint"
+
+
+def test_segment_csv_with_text_columns(spark):
+    path = _write_csv([[101, "1.0", "A St"], [102, "2.5", "B St"], [102, "2.5", "B St"], [103, "x", "C St"]],
+                      ["XDSegID", "Miles", "RoadName"], name="map.csv")
+    from roadpulse.sources.segments import read_segment_map
+
+    segments, rejects = segment_map_release(read_segment_map(spark, path, fmt="csv"), release=None)
+    got = sorted((r.segment_id, r.miles, r.road_name) for r in segments.collect())
+    assert got == [(101, 1.0, "A St"), (102, 2.5, "B St"), (103, None, "C St")]
+    assert rejects.count() == 0
