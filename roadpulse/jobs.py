@@ -938,3 +938,8 @@ SELECT segment_id, date, count(*) AS readings, avg(travel_minutes) AS mean_trave
             ELSE avg(travel_minutes) / avg(60.0 * miles / reference_speed) END AS travel_time_index
 FROM delayed WHERE travel_minutes IS NOT NULL AND reference_speed > 0 AND miles IS NOT NULL
 GROUP BY segment_id, date"""
+
+
+def planning_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and hour of day, the 95th-percentile travel time over free-flow travel time."""
+    return _approx.planning_time_index(_current_delayed(spark, data_dir))

@@ -51,3 +51,25 @@ def top_slow_segments(slow: DataFrame, k: int = 20) -> DataFrame:
     counts = slow.groupBy("date", "segment_id").agg(F.count(F.lit(1)).alias("slow_count"))
     ranked = top_k(counts, ["date"], [F.col("slow_count").desc(), F.col("segment_id").asc()], k)
     return ranked.select("date", "segment_id", "slow_count")
+
+
+def planning_time_index(delayed: DataFrame, quantile: float = 0.95, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Per segment and hour of day over all days: the near-worst travel time against free flow.
+
+    ``p95_travel_minutes`` is the approximate ``quantile`` of travel time,
+    ``free_flow_minutes`` the mean of ``60 * miles / reference_speed``, and
+    ``planning_time_index`` their ratio -- how much time to plan for a trip
+    to arrive on time on all but the worst days.
+    """
+    free_flow = F.lit(60.0) * F.try_divide(F.col("miles"), F.col("reference_speed"))
+    usable = delayed.filter(
+        F.col("travel_minutes").isNotNull() & (F.col("reference_speed") > 0) & F.col("miles").isNotNull()
+    )
+    out = usable.groupBy("segment_id", F.floor(F.col("minute") / 60).cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.percentile_approx("travel_minutes", quantile, accuracy).alias("p95_travel_minutes"),
+        F.avg(free_flow).alias("free_flow_minutes"),
+    )
+    return out.withColumn(
+        "planning_time_index", F.try_divide(F.col("p95_travel_minutes"), F.col("free_flow_minutes"))
+    )

@@ -35,6 +35,26 @@ def test_percentiles_within_rank_error(spark, sf_mid):
             assert lo <= target + slack and hi >= target - slack, (q, v, lo, hi, target)
 
 
+def test_planning_time_index_quantile_within_rank_error(spark, sf_mid):
+    from roadpulse.plans.approx import planning_time_index
+
+    delayed = jobs._current_delayed(spark, sf_mid)
+    got = {(r.segment_id, r.hour): r for r in planning_time_index(delayed).collect()}
+    usable = delayed.filter(F.col("travel_minutes").isNotNull() & (F.col("reference_speed") > 0) & F.col("miles").isNotNull())
+    exact = usable.groupBy("segment_id", F.floor(F.col("minute") / 60).cast("int").alias("hour")).agg(
+        F.sort_array(F.collect_list("travel_minutes")).alias("t"),
+        F.avg(F.lit(60.0) * F.col("miles") / F.col("reference_speed")).alias("ff"),
+    ).collect()
+    assert len(exact) == len(got) > 0
+    for r in exact:
+        g = got[(r.segment_id, r.hour)]
+        n = len(r.t)
+        lo, hi = r.t.index(g.p95_travel_minutes) + 1, n - r.t[::-1].index(g.p95_travel_minutes)
+        target, slack = math.ceil(0.95 * n), math.ceil(0.01 * n)
+        assert lo <= target + slack and hi >= target - slack
+        assert g.readings == n and g.free_flow_minutes == pytest.approx(r.ff)
+
+
 def test_distinct_segments_within_five_percent(spark, sf_mid):
     readings = jobs.current_readings(spark, sf_mid)
     approx = {(r.date, r.hour): r.segments for r in approx_distinct_segments_hourly(readings).collect()}
