@@ -45,10 +45,13 @@ def split_quarantine(readings_by_dialect: dict[str, DataFrame]) -> tuple[DataFra
 
 
 def write_readings_by_date(accepted: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write canonical readings as Parquet, one folder per date; a rerun replaces only its dates."""
+    """Write canonical readings as Parquet, one folder per date; a rerun replaces only its dates.
+
+    Each task writes its own rows into the date folders -- no shuffle, so a
+    day holding most of the readings is still written by every task.
+    """
     (
-        accepted.repartition("date")
-        .write.mode(mode)
+        accepted.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(path)
@@ -124,8 +127,7 @@ def ingest_pending_files(
         return []
     batch = readings.filter(F.col("source_file").isin(pending))
     (
-        batch.repartition("source_file")
-        .write.mode("overwrite")
+        batch.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
         .parquet(table_path)
