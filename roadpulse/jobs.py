@@ -62,7 +62,7 @@ from roadpulse.sources.segments import map_duplicate_ids as _map_duplicate_ids
 from roadpulse.sources.segments import map_release_diff as _map_release_diff
 from roadpulse.sources.segments import segment_map_release as _segment_map_release
 from roadpulse.sources.tables import load_table
-from roadpulse.workspace import run_dir
+from roadpulse.workspace import materialize, run_dir
 
 LEGACY_RELEASE = "18_1"
 CURRENT_RELEASE = "18_2"
@@ -912,7 +912,7 @@ def speed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments grouped by the shape of their hourly speed profile relative to free flow."""
     profiles = _models.hourly_ratio_profiles(_current_delayed(spark, data_dir))
-    return _models.cluster_profiles(profiles)
+    return _models.cluster_profiles(materialize(spark, profiles, "speed_profiles"))
 
 
 def bottleneck_onset_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -920,8 +920,8 @@ def bottleneck_onset_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     readings = current_readings(spark, data_dir)
     segments = release_segments(spark, data_dir, CURRENT_RELEASE)
     mapped = readings.join(sized_broadcast(segments.select("segment_id")), "segment_id", "left_semi")
-    features = _models.onset_features(mapped, detect_episodes(_slow_readings(readings)))
-    last = _last_day(readings)
+    features = materialize(spark, _models.onset_features(mapped, detect_episodes(_slow_readings(readings))), "onset_features")
+    last = _last_day(features)
     model = _models.train_onset_classifier(features.filter(F.col("date") < last))
     return _models.predict_onsets(model, features.filter(F.col("date") == last))
 

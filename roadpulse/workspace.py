@@ -28,3 +28,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/roadpulse/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df, job: str):
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage before iterative work (model fitting reads its input
+    many times) and survives lost executors, unlike an in-memory copy.
+    """
+    path = run_dir(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
