@@ -119,3 +119,22 @@ def test_slow_minute_lists_keep_repeats(spark):
     df = _slow_frame(spark, {5: [3, 1, 2, 2, 9]})
     rows = slow_minute_lists(df).collect()
     assert [r.slow_minutes for r in rows] == [[1, 2, 2, 3, 9]]
+
+
+def test_row_order_and_partitioning_do_not_matter(spark):
+    rng = random.Random(11)
+    lists = {}
+    for seg in range(120):
+        cur = rng.randint(0, 1200)
+        mins = []
+        for _ in range(rng.randint(1, 50)):
+            cur += rng.choice([0, 0, 1, 1, 1, 2, 4, 10, 11, 25])
+            if cur <= 1439:
+                mins.append(cur)
+        lists[seg] = mins
+    df = _slow_frame(spark, lists)
+    base = _episodes_by_segment(detect_episodes(df))
+    shuffled = df.orderBy(F.rand(3)).repartition(13)
+    assert _episodes_by_segment(detect_episodes(shuffled)) == base
+    one = df.coalesce(1)
+    assert _episodes_by_segment(detect_episodes(one)) == base
