@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from roadpulse.plans import ingest
@@ -124,3 +126,28 @@ def test_report_by_date_rerun_replaces_only_its_dates(spark):
     assert {(r.segment_id, str(r.date)) for r in again.collect()} == {(11, "2019-11-03"), (12, "2019-11-03"), (11, "2019-11-04")}
     ingest.write_report_by_date(daily_report(both, segs, "basic"), root)
     assert _multiset(ingest.read_report_by_date(spark, root, BASIC_REPORT_COLUMNS), BASIC_REPORT_COLUMNS) == first
+
+
+@pytest.mark.parametrize("tz", ["UTC", "America/Chicago"])
+def test_five_minute_windows_follow_the_written_clock(spark, tz):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", tz)
+    try:
+        root = tempfile.mkdtemp(prefix="five-")
+        rows = [r for r in _raw_rows("2019-11-03", "f1", n=12) if r[0] == 11]
+        _write_delivery(spark, os.path.join(root, "in"), rows, "a")
+        stream.five_minute_speed_stream(
+            stream.feed_stream(spark, os.path.join(root, "in", "*"), "current"), "current", f"{root}/t", f"{root}/ck"
+        )
+        cols = ["segment_id", "window_start", "window_end", "readings", "mean_speed"]
+        got = stream.read_upserted(spark, f"{root}/t", ["segment_id", "window_start"], cols)
+        assert dict(got.dtypes)["window_start"] == "timestamp_ntz"
+        out = sorted((str(r.window_start), str(r.window_end), r.readings) for r in got.collect())
+        # Minutes 07:00-07:11 of segment 11, the first one delivered twice.
+        assert out == [
+            ("2019-11-03 07:00:00", "2019-11-03 07:05:00", 6),
+            ("2019-11-03 07:05:00", "2019-11-03 07:10:00", 5),
+            ("2019-11-03 07:10:00", "2019-11-03 07:15:00", 2),
+        ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
