@@ -23,7 +23,6 @@ from roadpulse.operators.episodes import (
     DISTINCT_EPISODE_CTES_SQL,
     EPISODE_CTES_SQL,
     detect_episodes,
-    episodes_from_sessions,
     sessions_from_slow,
     summary_from_sessions,
 )
@@ -53,11 +52,11 @@ from roadpulse.schema import (
 )
 from roadpulse.sources.feeds import CLOCK_SQL_TEMPLATE, READINGS_CURRENT_SQL, READINGS_LEGACY_SQL, canonical_readings
 from roadpulse.sources.segments import (
-    MAP_DUPLICATE_IDS_SQL,
     SEGMENTS_18_1_SQL,
     SEGMENTS_18_2_SQL,
     SEGMENT_RELEASE_SQL_TEMPLATE,
 )
+from roadpulse.sources import segments as _segments
 from roadpulse.sources.segments import map_duplicate_ids as _map_duplicate_ids
 from roadpulse.sources.segments import map_release_diff as _map_release_diff
 from roadpulse.sources.segments import segment_map_release as _segment_map_release
@@ -130,6 +129,9 @@ def map_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _map_duplicate_ids(load_table(spark, data_dir, "segment_map"))
 
 
+MAP_DUPLICATE_IDS_SQL = _segments.MAP_DUPLICATE_IDS_SQL
+
+
 def map_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments added, removed or changed in length from release 18_2 to 20_1."""
     return _map_release_diff(load_table(spark, data_dir, "segment_map"), "18_2", "20_1")

@@ -6,7 +6,6 @@ import random
 import tempfile
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

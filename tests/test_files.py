@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadpulse.operators.delay import readings_with_delay
 from roadpulse.operators.episodes import detect_episodes

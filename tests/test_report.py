@@ -2,7 +2,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadpulse.plans.report import daily_report, query_report, read_report, write_report
 from roadpulse.schema import SPANS_REPORT_COLUMNS
