@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows (a Spark job over the dimension only)."""
+    return max_rows > 0 and dim.count() <= max_rows
+
+
 def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
 
     The count is a Spark job over the dimension only; it gives the proven size
     bound the broadcast needs.
     """
-    if max_rows > 0 and dim.count() <= max_rows:
+    if fits_broadcast(dim, max_rows):
         return F.broadcast(dim)
     return dim
 

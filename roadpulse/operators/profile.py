@@ -35,6 +35,60 @@ def tier_stat_columns(tier: int, confidence: bool = False) -> list[Column]:
     return cols
 
 
+# Reading values that, with the segment's length, decide a reading's delays.
+DELAY_INPUTS = ["score", "travel_minutes", "reference_speed", "average_speed"]
+
+
+def tier_profile_by_value(valid: DataFrame, segments: DataFrame) -> DataFrame:
+    """``tier_profile`` for a segment table too large to broadcast.
+
+    Valid readings first collapse to one row per segment-day and distinct
+    combination of the values that decide their delays, with counts and
+    partial sums -- an aggregate that combines map-side, so a hot segment
+    whose readings repeat values shrinks before the shuffle join.  Delays
+    are then computed once per combination and weighted by its count.
+    Results equal ``tier_profile(readings_with_delay(...))``.
+    """
+    from roadpulse.functions.delay import delay_hours, floor_at_zero
+
+    combos = valid.groupBy(*KEY, *DELAY_INPUTS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("speed").alias("speed_sum"),
+        F.sum("confidence").alias("confidence_sum"),
+        F.count("confidence").alias("confidence_n"),
+    )
+    joined = combos.join(segments.select("segment_id", "miles"), "segment_id")
+    n = F.col("n")
+    travel, miles = F.col("travel_minutes"), F.col("miles")
+    weighted = joined.withColumns(
+        {
+            "reference_delay": floor_at_zero(delay_hours(travel, miles, F.col("reference_speed"))) * n,
+            "average_delay": floor_at_zero(delay_hours(travel, miles, F.col("average_speed"))) * n,
+        }
+    )
+
+    def mean_of(field: str, in_tier: Column) -> Column:
+        present = in_tier & F.col(field).isNotNull()
+        return F.try_divide(F.sum(F.when(present, F.col(field) * n)), F.sum(F.when(present, n)))
+
+    aggs = [F.sum(n).cast("bigint").alias("total_count"), F.sum(F.when(F.col("score") == 10, n)).cast("bigint").alias("count_10")]
+    for tier in TIERS_WITH_STATS:
+        in_tier = F.col("score") == tier
+        aggs.append(F.sum(F.when(in_tier, n)).cast("bigint").alias(f"count_{tier}"))
+        aggs.append(F.try_divide(F.sum(F.when(in_tier, F.col("speed_sum"))), F.sum(F.when(in_tier, n))).alias(f"speed_{tier}"))
+        for f in TIER_STAT_FIELDS[1:]:
+            aggs.append(mean_of(f, in_tier).alias(f"{f}_{tier}"))
+        aggs.append(F.sum(F.when(in_tier, F.col("reference_delay"))).alias(f"reference_delay_{tier}"))
+        aggs.append(F.sum(F.when(in_tier, F.col("average_delay"))).alias(f"average_delay_{tier}"))
+    aggs.append(
+        F.try_divide(
+            F.sum(F.when(F.col("score") == 30, F.col("confidence_sum"))),
+            F.sum(F.when(F.col("score") == 30, F.col("confidence_n"))),
+        ).alias("confidence_30")
+    )
+    return weighted.groupBy(*KEY).agg(*aggs)
+
+
 def daily_counts(delayed: DataFrame) -> DataFrame:
     """Valid readings per segment and day, whatever their tier."""
     return delayed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("total_count"))

@@ -109,3 +109,14 @@ def test_plan_has_no_python_and_no_range_shuffle(golden, capsys):
     assert "Python" not in plan
     assert "rangepartitioning" not in plan.lower()
     assert "BroadcastHashJoin" in plan
+
+
+def test_large_map_path_equals_broadcast_path(spark, golden, data_root):
+    from roadpulse import jobs
+    from tests.oracle import assert_same_rows
+
+    readings, segments = golden
+    _check(daily_report(readings, segments, max_broadcast_rows=0).collect())
+    odd = os.path.join(data_root, "odd")
+    r, s = jobs.legacy_readings(spark, odd), jobs.release_segments(spark, odd, "18_1")
+    assert_same_rows(daily_report(r, s).collect(), daily_report(r, s, max_broadcast_rows=0).collect())
