@@ -28,12 +28,10 @@ from roadpulse.operators.episodes import (
 )
 from roadpulse.operators.profile import (
     DELAYED_CTES_SQL,
-    segment_coverage as _segment_coverage,
-    daily_counts as _daily_counts,
-    tier_counts,
-    tier_profile as _tier_profile,
-    tier_stats,
+    segment_day_profile,
+    tier_from_profile,
 )
+from roadpulse.operators.profile import segment_coverage as _segment_coverage
 from roadpulse.operators.slow import slow_minute_lists as _slow_minute_lists
 from roadpulse.operators.slow import slow_readings as _slow_readings
 from roadpulse.plans import approx as _approx
@@ -237,9 +235,13 @@ SELECT segment_id, observed_at, date, minute, score, speed, travel_minutes, mile
 FROM delayed"""
 
 
+def _current_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_day_profile(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE))
+
+
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings per mapped segment and day, any tier."""
-    return _daily_counts(_current_delayed(spark, data_dir))
+    return _current_profile(spark, data_dir).select("segment_id", "date", "total_count")
 
 
 DAILY_COUNTS_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -248,7 +250,7 @@ SELECT segment_id, date, count(*) AS total_count FROM delayed GROUP BY segment_i
 
 def tier_10_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """History-only (score 10) valid readings per segment-day."""
-    return tier_counts(_current_delayed(spark, data_dir), 10)
+    return tier_from_profile(_current_profile(spark, data_dir), 10)
 
 
 TIER_10_COUNTS_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -257,7 +259,7 @@ SELECT segment_id, date, count_10 FROM profile WHERE count_10 IS NOT NULL"""
 
 def tier_20_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mixed-quality (score 20) statistics per segment-day."""
-    return tier_stats(_current_delayed(spark, data_dir), 20)
+    return tier_from_profile(_current_profile(spark, data_dir), 20)
 
 
 TIER_20_STATS_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -268,7 +270,7 @@ FROM profile WHERE count_20 IS NOT NULL"""
 
 def tier_30_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real-time (score 30) statistics per segment-day, with mean confidence."""
-    return tier_stats(_current_delayed(spark, data_dir), 30)
+    return tier_from_profile(_current_profile(spark, data_dir), 30)
 
 
 TIER_30_STATS_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -279,7 +281,7 @@ FROM profile WHERE count_30 IS NOT NULL"""
 
 def tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tier statistics of a segment-day side by side, no coverage filter."""
-    return _tier_profile(_current_delayed(spark, data_dir))
+    return _current_profile(spark, data_dir)
 
 
 TIER_PROFILE_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + "\nSELECT * FROM profile"
@@ -288,7 +290,7 @@ TIER_PROFILE_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + "\nSELECT * FROM pr
 def segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mapped segment with its daily counts, silent segments with a NULL date."""
     segments = release_segments(spark, data_dir, CURRENT_RELEASE)
-    counts = _daily_counts(readings_with_delay(current_readings(spark, data_dir), segments))
+    counts = segment_day_profile(current_readings(spark, data_dir), segments).select("segment_id", "date", "total_count")
     return _segment_coverage(segments, counts)
 
 

@@ -159,3 +159,28 @@ DELAYED_CTES_SQL = """delayed AS (
          avg(confidence) FILTER (WHERE score = 30) AS confidence_30
   FROM delayed GROUP BY segment_id, date
 )"""
+
+
+def segment_day_profile(readings: DataFrame, segments: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+    """Tier profile of every segment-day with valid readings on mapped segments.
+
+    Broadcasts the segment lengths when their row count fits the bound and
+    aggregates delayed readings directly; otherwise collapses readings by
+    their delay inputs before a shuffle join (``tier_profile_by_value``).
+    Unused aggregates are pruned by the optimizer, so counts alone cost only
+    a count.
+    """
+    from roadpulse.operators.delay import readings_with_delay, valid_readings
+    from roadpulse.operators.dimension import MAX_BROADCAST_ROWS, fits_broadcast
+
+    bound = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    lengths = segments.select("segment_id", "miles")
+    if fits_broadcast(lengths, bound):
+        return tier_profile(readings_with_delay(readings, F.broadcast(lengths), 0))
+    return tier_profile_by_value(valid_readings(readings), segments)
+
+
+def tier_from_profile(profile: DataFrame, tier: int) -> DataFrame:
+    """The columns of one tier for segment-days that have readings of it."""
+    cols = [c for c in profile.columns if c.endswith(f"_{tier}")]
+    return profile.filter(F.col(f"count_{tier}").isNotNull()).select(*KEY, *cols)

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.delay import SLOW_RATIO
-from roadpulse.operators.delay import readings_with_delay, valid_readings
-from roadpulse.operators.dimension import MAX_BROADCAST_ROWS, fits_broadcast
+from roadpulse.operators.dimension import MAX_BROADCAST_ROWS
 from roadpulse.operators.episodes import MAX_GAP, MIN_RUN, sessions_from_slow, summary_from_sessions
-from roadpulse.operators.profile import tier_profile, tier_profile_by_value
+from roadpulse.operators.profile import segment_day_profile
 from roadpulse.operators.slow import slow_readings
 from roadpulse.schema import (
     BASIC_REPORT_COLUMNS,
@@ -65,12 +64,7 @@ def daily_report(
     """
     if detail not in DETAIL_COLUMNS:
         raise ValueError(f"detail must be one of {sorted(DETAIL_COLUMNS)}")
-    if fits_broadcast(segments.select("segment_id", "miles"), max_broadcast_rows):
-        delayed = readings_with_delay(readings, F.broadcast(segments.select("segment_id", "miles")), 0)
-        profile = tier_profile(delayed)
-    else:
-        profile = tier_profile_by_value(valid_readings(readings), segments)
-    profile = well_covered(profile, min_readings)
+    profile = well_covered(segment_day_profile(readings, segments, max_broadcast_rows), min_readings)
     sessions = sessions_from_slow(slow_readings(readings, ratio), min_run, max_gap, distinct_minutes)
     first = 0 if detail == "basic" else 2
     summary = summary_from_sessions(sessions, first=first, ends=detail == "spans")
