@@ -48,7 +48,13 @@ from roadpulse.schema import (
     SPANS_REPORT_COLUMNS,
     STARTS_REPORT_COLUMNS,
 )
-from roadpulse.sources.feeds import CLOCK_SQL_TEMPLATE, READINGS_CURRENT_SQL, READINGS_LEGACY_SQL, canonical_readings
+from roadpulse.sources.feeds import (
+    CLOCK_SQL_TEMPLATE,
+    READINGS_CURRENT_SQL,
+    READINGS_CURRENT_WITH_TEXT_SQL,
+    READINGS_LEGACY_SQL,
+    canonical_readings,
+)
 from roadpulse.sources.segments import (
     SEGMENTS_18_1_SQL,
     SEGMENTS_18_2_SQL,
@@ -458,9 +464,7 @@ def duplicate_minute_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quality.duplicate_minute_audit(readings)
 
 
-DUPLICATE_MINUTE_AUDIT_SQL = _with(_CURRENT).replace(
-    "source_file\n      FROM speed_feed", "source_file, time AS clock_text\n      FROM speed_feed"
-).replace("closed, source_file\nFROM (", "closed, source_file, clock_text\nFROM (") + """
+DUPLICATE_MINUTE_AUDIT_SQL = _with(("readings", READINGS_CURRENT_WITH_TEXT_SQL)) + """
 SELECT segment_id, date, minute, count(*) AS readings, count(DISTINCT speed) AS distinct_speeds,
        count(DISTINCT regexp_replace(substr(clock_text, 20), '^\\.[0-9]*', '')) AS offsets
 FROM readings WHERE observed_at IS NOT NULL GROUP BY segment_id, date, minute HAVING count(*) >= 2"""

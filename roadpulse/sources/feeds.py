@@ -148,16 +148,24 @@ CLOCK_SQL_TEMPLATE = (
 )
 _READINGS_SQL = """SELECT segment_id, observed_at, CAST(observed_at AS DATE) AS date,
        CAST(hour(observed_at) * 60 + minute(observed_at) AS INTEGER) AS minute,
-       speed, average_speed, reference_speed, travel_minutes, score, confidence, closed, source_file
+       speed, average_speed, reference_speed, travel_minutes, score, confidence, closed, source_file{extra_out}
 FROM (SELECT CAST(code AS BIGINT) AS segment_id, CAST({clock} AS TIMESTAMP) AS observed_at,
              CAST(speed AS DOUBLE) AS speed, CAST(average AS DOUBLE) AS average_speed,
              CAST(reference AS DOUBLE) AS reference_speed, CAST({travel} AS DOUBLE) AS travel_minutes,
              CAST(score AS INTEGER) AS score, CAST(c_value AS DOUBLE) AS confidence,
-             CAST(segment_closed AS BOOLEAN) AS closed, source_file
+             CAST(segment_closed AS BOOLEAN) AS closed, source_file{extra_in}
       FROM {table}) raw_rows"""
 READINGS_CURRENT_SQL = _READINGS_SQL.format(
-    clock=CLOCK_SQL_TEMPLATE.format(t="time"), travel="travel_time_minutes", table="speed_feed"
+    clock=CLOCK_SQL_TEMPLATE.format(t="time"), travel="travel_time_minutes", table="speed_feed", extra_in="", extra_out=""
+)
+# The same, keeping the original time text as clock_text.
+READINGS_CURRENT_WITH_TEXT_SQL = _READINGS_SQL.format(
+    clock=CLOCK_SQL_TEMPLATE.format(t="time"),
+    travel="travel_time_minutes",
+    table="speed_feed",
+    extra_in=", time AS clock_text",
+    extra_out=", clock_text",
 )
 READINGS_LEGACY_SQL = _READINGS_SQL.format(
-    clock=CLOCK_SQL_TEMPLATE.format(t="central_time"), travel="travel", table="legacy_feed"
+    clock=CLOCK_SQL_TEMPLATE.format(t="central_time"), travel="travel", table="legacy_feed", extra_in="", extra_out=""
 )
