@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.delay import reading_delay as _reading_delay
-from roadpulse.operators.delay import readings_with_delay
+from roadpulse.operators.delay import readings_with_delay, weighted_delays
 from roadpulse.operators.dimension import sized_broadcast
 from roadpulse.operators.episodes import (
     DISTINCT_EPISODE_CTES_SQL,
@@ -231,6 +231,10 @@ def _current_delayed(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings_with_delay(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE))
 
 
+def _current_weighted(spark: SparkSession, data_dir: str, by: dict | None = None) -> DataFrame:
+    return weighted_delays(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE), by=by)
+
+
 def reading_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid reading on a mapped segment, its delays in hours against both baselines."""
     return _reading_delay(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE))
@@ -543,7 +547,7 @@ DIALECT_CONSISTENCY_CHECK_SQL = (
 
 def hourly_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment, day and hour: readings, mean and lowest speed, slow readings."""
-    return _net.hourly_speed_profile(_current_delayed(spark, data_dir))
+    return _net.hourly_speed_profile(_current_weighted(spark, data_dir, _net.by_hour()))
 
 
 HOURLY_SPEED_PROFILE_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -554,7 +558,7 @@ FROM delayed GROUP BY ALL"""
 
 def slow_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of valid readings that are slow, per day and hour."""
-    return _net.slow_share_by_hour(_current_delayed(spark, data_dir))
+    return _net.slow_share_by_hour(_current_weighted(spark, data_dir, _net.by_hour()))
 
 
 SLOW_SHARE_BY_HOUR_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -566,7 +570,7 @@ FROM (SELECT date, CAST(minute // 60 AS INTEGER) AS hour, count(*) AS readings,
 
 def tier_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's valid data comes from each quality tier."""
-    return _net.tier_mix_by_day(_current_delayed(spark, data_dir))
+    return _net.tier_mix_by_day(_current_weighted(spark, data_dir, _net.by_score()))
 
 
 TIER_MIX_BY_DAY_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -576,7 +580,7 @@ FROM (SELECT date, score, count(*) AS readings, count(DISTINCT segment_id) AS se
 
 def segment_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the twenty segments with the most delay against free-flow speed."""
-    return _net.segment_delay_ranking(_current_delayed(spark, data_dir))
+    return _net.segment_delay_ranking(_current_weighted(spark, data_dir))
 
 
 SEGMENT_DELAY_RANKING_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -629,9 +633,9 @@ HAVING count(DISTINCT date) = (SELECT count(DISTINCT date) FROM readings WHERE d
 def daily_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per day: readings, segments, covered segments, slow readings, episodes, delay."""
     readings = current_readings(spark, data_dir)
-    delayed = readings_with_delay(readings, release_segments(spark, data_dir, CURRENT_RELEASE))
+    weighted = weighted_delays(readings, release_segments(spark, data_dir, CURRENT_RELEASE))
     slow = _slow_readings(readings)
-    return _net.daily_network_summary(delayed, slow, detect_episodes(slow))
+    return _net.daily_network_summary(weighted, slow, detect_episodes(slow))
 
 
 DAILY_NETWORK_SUMMARY_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED, _EPISODES) + """
@@ -649,8 +653,8 @@ GROUP BY p.date"""
 def segment_totals_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per segment over all days: covered days, readings, delays, episodes and minutes."""
     readings = current_readings(spark, data_dir)
-    delayed = readings_with_delay(readings, release_segments(spark, data_dir, CURRENT_RELEASE))
-    return _net.segment_totals_all_days(delayed, detect_episodes(_slow_readings(readings)))
+    weighted = weighted_delays(readings, release_segments(spark, data_dir, CURRENT_RELEASE))
+    return _net.segment_totals_all_days(weighted, detect_episodes(_slow_readings(readings)))
 
 
 SEGMENT_TOTALS_ALL_DAYS_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED, _EPISODES) + """
@@ -667,8 +671,8 @@ def road_delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily delay and episode totals per road and direction."""
     readings = current_readings(spark, data_dir)
     segments = release_segments(spark, data_dir, CURRENT_RELEASE)
-    delayed = readings_with_delay(readings, segments)
-    return _net.road_delay_rollup(delayed, detect_episodes(_slow_readings(readings)), segments)
+    weighted = weighted_delays(readings, segments)
+    return _net.road_delay_rollup(weighted, detect_episodes(_slow_readings(readings)), segments)
 
 
 ROAD_DELAY_ROLLUP_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED, _EPISODES) + """
@@ -697,8 +701,8 @@ GROUP BY s.county, e.date"""
 def episode_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay accrued during each bottleneck episode from the valid readings inside it."""
     readings = current_readings(spark, data_dir)
-    delayed = readings_with_delay(readings, release_segments(spark, data_dir, CURRENT_RELEASE))
-    return _net.episode_delay(detect_episodes(_slow_readings(readings)), delayed)
+    weighted = weighted_delays(readings, release_segments(spark, data_dir, CURRENT_RELEASE), by=_net.by_minute())
+    return _net.episode_delay(detect_episodes(_slow_readings(readings)), weighted)
 
 
 EPISODE_DELAY_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED, _EPISODES) + """

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.delay import delay_hours, floor_at_zero
-from roadpulse.operators.dimension import MAX_BROADCAST_ROWS, join_segments
+from roadpulse.functions.delay import SLOW_RATIO, delay_hours, floor_at_zero, is_slow
+from roadpulse.operators.dimension import MAX_BROADCAST_ROWS, fits_broadcast, join_segments
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
@@ -48,3 +48,58 @@ def reading_delay(readings: DataFrame, segments: DataFrame, max_broadcast_rows:
         "reference_delay",
         "average_delay",
     )
+
+
+def weighted_delays(
+    readings: DataFrame,
+    segments: DataFrame,
+    by: dict | None = None,
+    ratio: float = SLOW_RATIO,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Valid readings on mapped segments as weighted rows for delay rollups.
+
+    Columns: ``segment_id, date``, the extra grouping columns ``by`` (name ->
+    expression over canonical readings), and ``n`` (readings), ``speed_sum``,
+    ``speed_min``, ``slow_n`` (readings below ``ratio`` of free flow),
+    ``reference_delay`` and ``average_delay`` (summed, floored per reading,
+    NULL when every delay is NULL).  Rollups sum these columns.
+
+    With a segment table small enough to broadcast, each row is one reading.
+    Otherwise readings first collapse per group and distinct combination of
+    the values that decide delay -- an aggregate that combines map-side, so a
+    hot segment shrinks before the shuffle join -- and each combination's
+    delay is weighted by its count.
+    """
+    by = by or {}
+    valid = valid_readings(readings).withColumns(by) if by else valid_readings(readings)
+    keys = ["segment_id", "date", *by]
+    lengths = segments.select("segment_id", "miles")
+    slow = F.coalesce(is_slow(F.col("speed"), F.col("reference_speed"), ratio), F.lit(False))
+    travel, miles = F.col("travel_minutes"), F.col("miles")
+    ref_delay = floor_at_zero(delay_hours(travel, miles, F.col("reference_speed")))
+    avg_delay = floor_at_zero(delay_hours(travel, miles, F.col("average_speed")))
+    if fits_broadcast(lengths, max_broadcast_rows):
+        rows = valid.join(F.broadcast(lengths), "segment_id")
+        return rows.select(
+            *keys,
+            F.lit(1).cast("bigint").alias("n"),
+            F.col("speed").alias("speed_sum"),
+            F.col("speed").alias("speed_min"),
+            slow.cast("bigint").alias("slow_n"),
+            ref_delay.alias("reference_delay"),
+            avg_delay.alias("average_delay"),
+        )
+    combos = valid.groupBy(*keys, "travel_minutes", "reference_speed", "average_speed").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("speed").alias("speed_sum"),
+        F.min("speed").alias("speed_min"),
+        F.count_if(slow).alias("slow_n"),
+    )
+    joined = combos.join(lengths, "segment_id")
+    n = F.col("n")
+    return joined.select(
+        *keys, "n", "speed_sum", "speed_min", "slow_n",
+        (ref_delay * n).alias("reference_delay"),
+        (avg_delay * n).alias("average_delay"),
+    )

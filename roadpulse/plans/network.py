@@ -11,19 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.delay import SLOW_RATIO, is_slow
 from roadpulse.operators.dimension import sized_broadcast
 from roadpulse.schema import KEY
 
 
-def _hour() -> Column:
-    return F.floor(F.col("minute") / 60).cast("int")
-
-
-def _slow(ratio: float) -> Column:
-    return F.coalesce(is_slow(F.col("speed"), F.col("reference_speed"), ratio), F.lit(False))
-
-
 def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered 1..k.
 
@@ -34,39 +25,52 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, rank_nam
     return df.withColumn(rank_name, F.row_number().over(w)).filter(F.col(rank_name) <= k)
 
 
-def hourly_speed_profile(delayed: DataFrame, ratio: float = SLOW_RATIO) -> DataFrame:
-    """Per segment, day and hour: readings, mean and lowest speed, slow readings."""
-    return delayed.groupBy(*KEY, _hour().alias("hour")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("speed").alias("mean_speed"),
-        F.min("speed").alias("min_speed"),
-        F.count_if(_slow(ratio)).alias("slow_readings"),
+def by_hour() -> dict:
+    """Grouping column for hourly rollups: hour of day, 0 to 23."""
+    return {"hour": F.floor(F.col("minute") / 60).cast("int")}
+
+
+def hourly_speed_profile(weighted: DataFrame) -> DataFrame:
+    """Per segment, day and hour: readings, mean and lowest speed, slow readings.
+
+    ``weighted`` is ``weighted_delays(..., by=by_hour())``.
+    """
+    return weighted.groupBy(*KEY, "hour").agg(
+        F.sum("n").alias("readings"),
+        (F.sum("speed_sum") / F.sum("n")).alias("mean_speed"),
+        F.min("speed_min").alias("min_speed"),
+        F.sum("slow_n").alias("slow_readings"),
     )
 
 
-def slow_share_by_hour(delayed: DataFrame, ratio: float = SLOW_RATIO) -> DataFrame:
-    """Share of valid readings that are slow, per day and hour across the network."""
+def slow_share_by_hour(weighted: DataFrame) -> DataFrame:
+    """Share of valid readings that are slow, per day and hour across the network (``by=by_hour()``)."""
     return (
-        delayed.groupBy("date", _hour().alias("hour"))
-        .agg(F.count(F.lit(1)).alias("readings"), F.count_if(_slow(ratio)).alias("slow"))
+        weighted.groupBy("date", "hour")
+        .agg(F.sum("n").alias("readings"), F.sum("slow_n").alias("slow"))
         .withColumn("slow_share", F.col("slow") / F.col("readings"))
     )
 
 
-def tier_mix_by_day(delayed: DataFrame) -> DataFrame:
-    """Per day and score (NULL its own group): readings, segments and share of the day's readings."""
-    per_score = delayed.groupBy("date", "score").agg(
-        F.count(F.lit(1)).alias("readings"), F.count_distinct("segment_id").alias("segments")
+def by_score() -> dict:
+    """Grouping column for per-tier rollups."""
+    return {"score": F.col("score")}
+
+
+def tier_mix_by_day(weighted: DataFrame) -> DataFrame:
+    """Per day and score (NULL its own group): readings, segments and share of the day's readings (``by=by_score()``)."""
+    per_score = weighted.groupBy("date", "score").agg(
+        F.sum("n").alias("readings"), F.count_distinct("segment_id").alias("segments")
     )
     day_total = F.sum("readings").over(Window.partitionBy("date"))
     return per_score.withColumn("share", F.col("readings") / day_total)
 
 
-def segment_delay_ranking(delayed: DataFrame, k: int = 20) -> DataFrame:
+def segment_delay_ranking(weighted: DataFrame, k: int = 20) -> DataFrame:
     """Per day, the ``k`` segments with the most delay against free-flow speed."""
     per_seg = (
-        delayed.groupBy(*KEY)
-        .agg(F.sum("reference_delay").alias("reference_delay"), F.count(F.lit(1)).alias("readings"))
+        weighted.groupBy(*KEY)
+        .agg(F.sum("reference_delay").alias("reference_delay"), F.sum("n").alias("readings"))
         .filter(F.col("reference_delay").isNotNull())
     )
     ranked = top_k(per_seg, ["date"], [F.col("reference_delay").desc(), F.col("segment_id").asc()], k)
@@ -105,11 +109,11 @@ def recurring_bottlenecks(episodes: DataFrame, readings: DataFrame) -> DataFrame
 
 
 def daily_network_summary(
-    delayed: DataFrame, slow: DataFrame, episodes: DataFrame, min_readings: int = 5
+    weighted: DataFrame, slow: DataFrame, episodes: DataFrame, min_readings: int = 5
 ) -> DataFrame:
     """One line per day: readings, segments, well-covered segments, slow readings, episodes, delay."""
-    per_seg = delayed.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("reference_delay").alias("reference_delay")
+    per_seg = weighted.groupBy(*KEY).agg(
+        F.sum("n").alias("n"), F.sum("reference_delay").alias("reference_delay")
     )
     per_day = per_seg.groupBy("date").agg(
         F.sum("n").cast("bigint").alias("valid_readings"),
@@ -134,11 +138,11 @@ def daily_network_summary(
     )
 
 
-def segment_totals_all_days(delayed: DataFrame, episodes: DataFrame) -> DataFrame:
+def segment_totals_all_days(weighted: DataFrame, episodes: DataFrame) -> DataFrame:
     """Totals per segment over every day of the input."""
-    per_seg = delayed.groupBy("segment_id").agg(
+    per_seg = weighted.groupBy("segment_id").agg(
         F.count_distinct("date").alias("days"),
-        F.count(F.lit(1)).alias("total_count"),
+        F.sum("n").alias("total_count"),
         F.sum("reference_delay").alias("reference_delay"),
         F.sum("average_delay").alias("average_delay"),
     )
@@ -161,9 +165,9 @@ def road_key(name: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(name, r"\s+", " ")))
 
 
-def road_delay_rollup(delayed: DataFrame, episodes: DataFrame, segments: DataFrame) -> DataFrame:
+def road_delay_rollup(weighted: DataFrame, episodes: DataFrame, segments: DataFrame) -> DataFrame:
     """Per road, direction and day: segments with delay rows, summed delay and episodes on them."""
-    per_seg = delayed.groupBy(*KEY).agg(F.sum("reference_delay").alias("reference_delay"))
+    per_seg = weighted.groupBy(*KEY).agg(F.sum("reference_delay").alias("reference_delay"))
     eps = episodes.groupBy(*KEY).agg(F.count(F.lit(1)).alias("episodes"))
     roads = sized_broadcast(
         segments.select("segment_id", road_key(F.col("road_name")).alias("road"), "bearing")
@@ -197,21 +201,27 @@ def county_bottleneck_summary(episodes: DataFrame, segments: DataFrame) -> DataF
     )
 
 
-def episode_delay(episodes: DataFrame, delayed: DataFrame) -> DataFrame:
+def by_minute() -> dict:
+    """Grouping column for per-minute rollups."""
+    return {"minute": F.col("minute")}
+
+
+def episode_delay(episodes: DataFrame, weighted: DataFrame) -> DataFrame:
     """Delay accrued inside each episode's time span, from the valid readings within it.
 
     Episodes of one segment-day never overlap, so each minute belongs to at
     most one episode: episodes are unrolled into their minutes (at most 1,440
     rows per segment-day) and meet per-minute reading aggregates in an
     equi-join on (segment, day, minute) -- no range join and no pairing of
-    readings with every episode of their day.
+    readings with every episode of their day.  ``weighted`` is
+    ``weighted_delays(..., by=by_minute())``.
     """
-    per_minute = delayed.groupBy(*KEY, "minute").agg(
-        F.count(F.lit(1)).alias("n"),
+    per_minute = weighted.groupBy(*KEY, "minute").agg(
+        F.sum("n").alias("n"),
         F.sum("reference_delay").alias("rd"),
         F.sum("average_delay").alias("ad"),
-        F.sum("speed").alias("sp"),
-        F.count("speed").alias("sn"),
+        F.sum("speed_sum").alias("sp"),
+        F.sum("n").alias("sn"),
     )
     minutes = episodes.select(
         *KEY,
