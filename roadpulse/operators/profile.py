@@ -16,9 +16,14 @@ from roadpulse.schema import KEY, TIER_STAT_FIELDS
 TIERS_WITH_STATS = (20, 30)
 
 
+def in_tier(tier: int) -> Column:
+    """Whether a reading has quality score ``tier`` (10, 20 or 30)."""
+    return F.col("score") == tier
+
+
 def _tier_count(tier: int) -> Column:
     """Readings of a tier; NULL rather than 0 when there are none."""
-    return F.nullif(F.count_if(F.col("score") == tier), F.lit(0))
+    return F.nullif(F.count_if(in_tier(tier)), F.lit(0))
 
 
 def tier_stat_columns(tier: int, confidence: bool = False) -> list[Column]:
@@ -26,12 +31,12 @@ def tier_stat_columns(tier: int, confidence: bool = False) -> list[Column]:
 
     Means skip NULLs; delay sums are NULL when every delay is NULL.
     """
-    in_tier = F.col("score") == tier
+    member = in_tier(tier)
     cols = [_tier_count(tier).alias(f"count_{tier}")]
-    cols += [F.avg(F.when(in_tier, F.col(f))).alias(f"{f}_{tier}") for f in TIER_STAT_FIELDS]
-    cols += [F.sum(F.when(in_tier, F.col(f))).alias(f"{f}_{tier}") for f in ("reference_delay", "average_delay")]
+    cols += [F.avg(F.when(member, F.col(f))).alias(f"{f}_{tier}") for f in TIER_STAT_FIELDS]
+    cols += [F.sum(F.when(member, F.col(f))).alias(f"{f}_{tier}") for f in ("reference_delay", "average_delay")]
     if confidence:
-        cols.append(F.avg(F.when(in_tier, F.col("confidence"))).alias(f"confidence_{tier}"))
+        cols.append(F.avg(F.when(member, F.col("confidence"))).alias(f"confidence_{tier}"))
     return cols
 
 
@@ -67,23 +72,23 @@ def tier_profile_by_value(valid: DataFrame, segments: DataFrame) -> DataFrame:
         }
     )
 
-    def mean_of(field: str, in_tier: Column) -> Column:
-        present = in_tier & F.col(field).isNotNull()
+    def mean_of(field: str, member: Column) -> Column:
+        present = member & F.col(field).isNotNull()
         return F.try_divide(F.sum(F.when(present, F.col(field) * n)), F.sum(F.when(present, n)))
 
-    aggs = [F.sum(n).cast("bigint").alias("total_count"), F.sum(F.when(F.col("score") == 10, n)).cast("bigint").alias("count_10")]
+    aggs = [F.sum(n).cast("bigint").alias("total_count"), F.sum(F.when(in_tier(10), n)).cast("bigint").alias("count_10")]
     for tier in TIERS_WITH_STATS:
-        in_tier = F.col("score") == tier
-        aggs.append(F.sum(F.when(in_tier, n)).cast("bigint").alias(f"count_{tier}"))
-        aggs.append(F.try_divide(F.sum(F.when(in_tier, F.col("speed_sum"))), F.sum(F.when(in_tier, n))).alias(f"speed_{tier}"))
+        member = in_tier(tier)
+        aggs.append(F.sum(F.when(member, n)).cast("bigint").alias(f"count_{tier}"))
+        aggs.append(F.try_divide(F.sum(F.when(member, F.col("speed_sum"))), F.sum(F.when(member, n))).alias(f"speed_{tier}"))
         for f in TIER_STAT_FIELDS[1:]:
-            aggs.append(mean_of(f, in_tier).alias(f"{f}_{tier}"))
-        aggs.append(F.sum(F.when(in_tier, F.col("reference_delay"))).alias(f"reference_delay_{tier}"))
-        aggs.append(F.sum(F.when(in_tier, F.col("average_delay"))).alias(f"average_delay_{tier}"))
+            aggs.append(mean_of(f, member).alias(f"{f}_{tier}"))
+        aggs.append(F.sum(F.when(member, F.col("reference_delay"))).alias(f"reference_delay_{tier}"))
+        aggs.append(F.sum(F.when(member, F.col("average_delay"))).alias(f"average_delay_{tier}"))
     aggs.append(
         F.try_divide(
-            F.sum(F.when(F.col("score") == 30, F.col("confidence_sum"))),
-            F.sum(F.when(F.col("score") == 30, F.col("confidence_n"))),
+            F.sum(F.when(in_tier(30), F.col("confidence_sum"))),
+            F.sum(F.when(in_tier(30), F.col("confidence_n"))),
         ).alias("confidence_30")
     )
     return weighted.groupBy(*KEY).agg(*aggs)
@@ -110,7 +115,7 @@ def tier_profile(delayed: DataFrame) -> DataFrame:
 def tier_counts(delayed: DataFrame, tier: int = 10) -> DataFrame:
     """Readings of one tier per segment-day that has any."""
     return (
-        delayed.filter(F.col("score") == tier)
+        delayed.filter(in_tier(tier))
         .groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias(f"count_{tier}"))
     )
@@ -118,7 +123,7 @@ def tier_counts(delayed: DataFrame, tier: int = 10) -> DataFrame:
 
 def tier_stats(delayed: DataFrame, tier: int) -> DataFrame:
     """Count, mean speeds and travel time, and summed delays of one tier per segment-day."""
-    stats = delayed.filter(F.col("score") == tier).groupBy(*KEY).agg(*tier_stat_columns(tier, confidence=tier == 30))
+    stats = delayed.filter(in_tier(tier)).groupBy(*KEY).agg(*tier_stat_columns(tier, confidence=tier == 30))
     return stats
 
 

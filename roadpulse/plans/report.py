@@ -44,6 +44,15 @@ def well_covered(profile: DataFrame, min_readings: int = MIN_READINGS) -> DataFr
     return profile.filter(F.col("total_count") > min_readings)
 
 
+def attach_episodes(profile: DataFrame, summary: DataFrame) -> DataFrame:
+    """Left-join the episode summary to the profile on segment and date.
+
+    Segment-days without slow readings keep NULL episode columns.  Both sides
+    are already partitioned by segment-day, so the join reuses that layout.
+    """
+    return profile.join(summary, KEY, "left")
+
+
 def daily_report(
     readings: DataFrame,
     segments: DataFrame,
@@ -68,7 +77,7 @@ def daily_report(
     sessions = sessions_from_slow(slow_readings(readings, ratio), min_run, max_gap, distinct_minutes)
     first = 0 if detail == "basic" else 2
     summary = summary_from_sessions(sessions, first=first, ends=detail == "spans")
-    return profile.join(summary, KEY, "left").select(*DETAIL_COLUMNS[detail])
+    return attach_episodes(profile, summary).select(*DETAIL_COLUMNS[detail])
 
 
 def export_names(report: DataFrame, dialect: str = "legacy") -> DataFrame:
