@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import clock_offset
-from roadpulse.operators.dimension import sized_broadcast
+from roadpulse.operators.dimension import MAX_BROADCAST_ROWS, fits_broadcast, sized_broadcast
 from roadpulse.schema import KEY
 
 # Gaps of at least this many minutes without a reading count as coverage gaps.
@@ -89,35 +89,78 @@ def feed_gap_runs(readings: DataFrame, min_gap: int = MIN_GAP_MINUTES) -> DataFr
     )
 
 
+def distinct_rows_per_file(raw: DataFrame, max_candidate_groups: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``(source_file, distinct_rows)``: exact number of distinct whole rows per delivery file.
+
+    Rows are first grouped by file and two hashes of the whole row, so the
+    shuffle carries a few bytes per row instead of the row.  A hash group
+    holding one row is one distinct row.  Groups holding more -- copies, or
+    different rows whose hashes collide (Spark's hashes skip NULLs, so
+    ``(NULL, 1)`` and ``(1, NULL)`` collide) -- are settled by comparing
+    their rows in full; they are joined back by a broadcast when their
+    number fits ``max_candidate_groups``, else by a shuffle join.
+    """
+    file_col = next(c for c in raw.columns if c.lower().replace("_", "") == "sourcefile")
+    cols = [F.col(f"`{c}`") for c in raw.columns]
+    hashed = raw.withColumns({"__file": F.col(f"`{file_col}`"), "__h1": F.xxhash64(*cols), "__h2": F.hash(*cols)})
+    per_hash = hashed.groupBy("__file", "__h1", "__h2").agg(F.count(F.lit(1)).alias("__n"))
+    singles = (
+        per_hash.filter(F.col("__n") == 1)
+        .groupBy(F.col("__file").alias("__sf"))
+        .agg(F.count(F.lit(1)).alias("__single"))
+    )
+    groups = per_hash.filter(F.col("__n") > 1).select(
+        F.col("__file").alias("__gf"), F.col("__h1").alias("__g1"), F.col("__h2").alias("__g2")
+    )
+    side = F.broadcast(groups) if fits_broadcast(groups, max_candidate_groups) else groups
+    match = (
+        F.col("__file").eqNullSafe(F.col("__gf")) & (F.col("__h1") == F.col("__g1")) & (F.col("__h2") == F.col("__g2"))
+    )
+    candidates = hashed.join(side, match, "left_semi").drop("__h1", "__h2")
+    multi = (
+        candidates.distinct()
+        .groupBy(F.col("__file").alias("__mf"))
+        .agg(F.count(F.lit(1)).alias("__multi"))
+    )
+    both = singles.join(multi, F.col("__sf").eqNullSafe(F.col("__mf")), "full_outer")
+    return both.select(
+        F.coalesce(F.col("__sf"), F.col("__mf")).alias("source_file"),
+        (F.coalesce(F.col("__single"), F.lit(0)) + F.coalesce(F.col("__multi"), F.lit(0))).alias("distinct_rows"),
+    )
+
+
 def feed_quality_by_file(raw: DataFrame, dialect: str, known_ids: DataFrame) -> DataFrame:
     """A data-quality summary per delivery file.
 
     ``raw`` is the feed as delivered and ``known_ids`` the segment ids of the
-    matching map release (any row at all, rejected ids included).  Raw rows
-    are first collapsed to distinct rows with their copy counts -- one
-    aggregate, combined map-side, that also yields the repeats -- and every
-    other measure is a function of the row weighted by its copies, so the id
-    join runs on distinct rows only.
+    matching map release (any row at all, rejected ids included).  Per-row
+    measures aggregate per file with map-side combining; repeated rows are
+    rows minus distinct whole rows (``distinct_rows_per_file``).
     """
     from roadpulse.sources.feeds import canonical_readings
 
-    copies = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("__copies"))
-    canon = canonical_readings(copies, dialect, keep=["__copies"])
+    canon = canonical_readings(raw, dialect)
     ids = sized_broadcast(known_ids.select("segment_id").distinct().withColumn("__mapped", F.lit(True)))
     flagged = canon.join(ids, "segment_id", "left")
-    w = F.col("__copies")
-
-    def weighted(cond: Column) -> Column:
-        return F.sum(F.when(cond, w).otherwise(F.lit(0))).cast("bigint")
-
-    return flagged.groupBy("source_file").agg(
-        F.sum(w).cast("bigint").alias("rows"),
-        weighted(F.col("observed_at").isNull()).alias("bad_time_rows"),
-        weighted(F.col("speed").isNull()).alias("null_speed_rows"),
-        weighted(F.col("speed") == 0).alias("zero_speed_rows"),
-        (F.sum(w) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-        weighted(F.col("date") < file_date(F.col("source_file"))).alias("late_rows"),
-        weighted(F.col("__mapped").isNull()).alias("unmapped_rows"),
+    measures = flagged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("observed_at").isNull()).alias("bad_time_rows"),
+        F.count_if(F.col("speed").isNull()).alias("null_speed_rows"),
+        F.count_if(F.col("speed") == 0).alias("zero_speed_rows"),
+        F.count_if(F.col("date") < file_date(F.col("source_file"))).alias("late_rows"),
+        F.count_if(F.col("__mapped").isNull()).alias("unmapped_rows"),
+    )
+    distinct = distinct_rows_per_file(raw).withColumnRenamed("source_file", "__df")
+    joined = measures.join(distinct, F.col("source_file").eqNullSafe(F.col("__df")), "left")
+    return joined.select(
+        "source_file",
+        "rows",
+        "bad_time_rows",
+        "null_speed_rows",
+        "zero_speed_rows",
+        (F.col("rows") - F.coalesce(F.col("distinct_rows"), F.lit(0))).cast("bigint").alias("repeated_rows"),
+        "late_rows",
+        "unmapped_rows",
     )
 
 

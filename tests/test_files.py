@@ -163,3 +163,18 @@ def test_segment_csv_with_text_columns(spark):
     got = sorted((r.segment_id, r.miles, r.road_name) for r in segments.collect())
     assert got == [(101, 1.0, "A St"), (102, 2.5, "B St"), (103, None, "C St")]
     assert rejects.count() == 0
+
+
+@pytest.mark.parametrize("bound", [1000, 0])
+def test_distinct_rows_exact_despite_hash_collisions(spark, bound):
+    from roadpulse.plans.quality import distinct_rows_per_file
+
+    rows = [
+        ("f1", None, 1), ("f1", 1, None),  # different rows with equal hashes: NULLs are skipped by the hashes
+        ("f1", 5, 5), ("f1", 5, 5), ("f1", 5, 5),  # three copies of one row
+        ("f1", 7, 8),
+        ("f2", 5, 5), ("f2", None, None), ("f2", None, None),
+    ]
+    df = spark.createDataFrame(rows, "source_file string, a int, b int")
+    got = {r.source_file: r.distinct_rows for r in distinct_rows_per_file(df, max_candidate_groups=bound).collect()}
+    assert got == {"f1": 4, "f2": 2}
