@@ -955,3 +955,24 @@ GROUP BY segment_id, date"""
 def planning_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment and hour of day, the 95th-percentile travel time over free-flow travel time."""
     return _approx.planning_time_index(_current_delayed(spark, data_dir))
+
+
+def overnight_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bottlenecks of the current feed that run through midnight, as one event over two days."""
+    from roadpulse.operators.episodes import overnight_episodes
+
+    return overnight_episodes(sessions_from_slow(_slow_readings(current_readings(spark, data_dir))))
+
+
+OVERNIGHT_BOTTLENECKS_SQL = _with(_CURRENT, _EPISODES) + """,
+per_day AS (
+  SELECT segment_id, date, last_s.s AS last_start, last_s.e AS last_end, first_s.f AS first_first, first_s.e AS first_end
+  FROM (SELECT segment_id, date,
+               arg_max({'s': start_minute, 'e': end_minute}, session) AS last_s,
+               arg_min({'f': first_minute, 'e': end_minute}, session) AS first_s
+        FROM sessions GROUP BY segment_id, date) g
+)
+SELECT a.segment_id, a.date AS start_date, a.last_start AS start_minute, b.date AS end_date,
+       b.first_end AS end_minute, 1440 - a.last_start + b.first_end + 1 AS duration_minutes
+FROM per_day a JOIN per_day b ON b.segment_id = a.segment_id AND b.date = a.date + 1
+WHERE a.last_start IS NOT NULL AND 1440 - a.last_end + b.first_first <= 10"""

@@ -42,9 +42,10 @@ def episode_sessions(
     """Sessions of slow minutes with their episode, from per-minute counts.
 
     Returns ``(segment_id, date, session, start_minute, end_minute,
-    episode_no)``; ``start_minute`` and ``episode_no`` are NULL for a session
-    without an onset.  ``distinct_minutes`` counts each slow minute once, so
-    repeated readings can neither hide nor fake a run.
+    first_minute, episode_no)``; ``start_minute`` and ``episode_no`` are NULL
+    for a session without an onset, ``first_minute`` is its first slow minute.
+    ``distinct_minutes`` counts each slow minute once, so repeated readings
+    can neither hide nor fake a run.
     """
     if min_run < 2 or max_gap < 1:
         raise ValueError("episodes need min_run >= 2 and max_gap >= 1")
@@ -65,6 +66,7 @@ def episode_sessions(
         .agg(
             F.min(F.when(F.col("onset"), F.col("minute"))).alias("start_minute"),
             F.max("minute").alias("end_minute"),
+            F.min("minute").alias("first_minute"),
         )
     )
     by_session = Window.partitionBy(*KEY).orderBy("session").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -162,7 +164,7 @@ EPISODE_CTES_SQL = """slow AS (
 ), sessions AS (
   SELECT segment_id, date, session,
          min(CASE WHEN ahead = minute + 4 THEN minute END) AS start_minute,
-         max(minute) AS end_minute
+         max(minute) AS end_minute, min(minute) AS first_minute
   FROM slow_flagged GROUP BY segment_id, date, session
 ), episodes AS (
   SELECT segment_id, date,
@@ -186,3 +188,42 @@ EPISODE_CTES_SQL = """slow AS (
 DISTINCT_EPISODE_CTES_SQL = EPISODE_CTES_SQL.replace(
     "SELECT segment_id, date, minute FROM readings", "SELECT DISTINCT segment_id, date, minute FROM readings", 1
 )
+
+
+def overnight_episodes(sessions: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
+    """Bottlenecks that run through midnight, as one event spanning two days.
+
+    Episodes stop at midnight.  When a day's last session holds an episode and
+    the next day's first slow minute follows that session's last slow minute
+    by at most ``max_gap`` minutes across midnight, the rule would have kept
+    the episode open: the event runs from the episode's start to the end of
+    the next day's first session.  Per-day first and last sessions are
+    aggregated first, then consecutive days meet in an equi-join.
+    """
+    last_session = F.max_by(F.struct("start_minute", "end_minute"), F.col("session"))
+    first_session = F.min_by(F.struct("first_minute", "end_minute"), F.col("session"))
+    per_day = sessions.groupBy(*KEY).agg(last_session.alias("last"), first_session.alias("first"))
+    today = per_day.select(
+        "segment_id",
+        F.col("date").alias("start_date"),
+        F.col("last.start_minute").alias("start_minute"),
+        F.col("last.end_minute").alias("last_minute"),
+    ).filter(F.col("start_minute").isNotNull())
+    tomorrow = per_day.select(
+        "segment_id",
+        F.date_sub(F.col("date"), 1).alias("start_date"),
+        F.col("date").alias("end_date"),
+        F.col("first.first_minute").alias("resume_minute"),
+        F.col("first.end_minute").alias("end_minute"),
+    )
+    linked = today.join(tomorrow, ["segment_id", "start_date"]).filter(
+        F.lit(1440) - F.col("last_minute") + F.col("resume_minute") <= max_gap
+    )
+    return linked.select(
+        "segment_id",
+        "start_date",
+        "start_minute",
+        "end_date",
+        "end_minute",
+        (F.lit(1440) - F.col("start_minute") + F.col("end_minute") + 1).alias("duration_minutes"),
+    )

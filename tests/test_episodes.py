@@ -138,3 +138,24 @@ def test_row_order_and_partitioning_do_not_matter(spark):
     assert _episodes_by_segment(detect_episodes(shuffled)) == base
     one = df.coalesce(1)
     assert _episodes_by_segment(detect_episodes(one)) == base
+
+
+def test_overnight_episodes_link_across_midnight(spark):
+    from roadpulse.operators.episodes import overnight_episodes, sessions_from_slow
+
+    rows = []
+
+    def add(seg, day, minutes):
+        rows.extend((seg, day, m) for m in minutes)
+
+    add(1, "2024-01-01", range(1430, 1440))  # runs into midnight ...
+    add(1, "2024-01-02", range(0, 4))  # ... and resumes right after it: one event
+    add(2, "2024-01-01", range(1420, 1426))
+    add(2, "2024-01-02", range(6, 12))  # 21 minutes apart: two separate episodes
+    add(3, "2024-01-01", [1400, 1405, 1410, 1415, 1420, 1435])  # last session has no onset
+    add(3, "2024-01-02", range(0, 6))
+    df = spark.createDataFrame(rows, "segment_id bigint, date string, minute int").withColumn("date", F.to_date("date"))
+    got = [tuple(r) for r in overnight_episodes(sessions_from_slow(df)).collect()]
+    import datetime as dt
+
+    assert got == [(1, dt.date(2024, 1, 1), 1430, dt.date(2024, 1, 2), 3, 14)]

@@ -66,6 +66,7 @@ CHECKED = [
     ("stream_dedup_readings", jobs.STREAM_DEDUP_READINGS_SQL),
     ("stream_bottleneck_episodes", jobs.STREAM_BOTTLENECK_EPISODES_SQL),
     ("travel_time_index", jobs.TRAVEL_TIME_INDEX_SQL),
+    ("overnight_bottlenecks", jobs.OVERNIGHT_BOTTLENECKS_SQL),
 ]
 
 # Jobs that must find something at every scale, so a check cannot pass on nothing.
