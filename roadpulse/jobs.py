@@ -976,3 +976,24 @@ SELECT a.segment_id, a.date AS start_date, a.last_start AS start_minute, b.date
        b.first_end AS end_minute, 1440 - a.last_start + b.first_end + 1 AS duration_minutes
 FROM per_day a JOIN per_day b ON b.segment_id = a.segment_id AND b.date = a.date + 1
 WHERE a.last_start IS NOT NULL AND 1440 - a.last_end + b.first_first <= 10"""
+
+
+def map_release_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed dialect, day and map release: the share of the day's reporting segments the release lists."""
+    return _quality.map_release_coverage(
+        {"legacy": legacy_readings(spark, data_dir), "current": current_readings(spark, data_dir)},
+        load_table(spark, data_dir, "segment_map"),
+    )
+
+
+MAP_RELEASE_COVERAGE_SQL = _with(("legacy_r", READINGS_LEGACY_SQL), ("current_r", READINGS_CURRENT_SQL)) + """,
+days AS (
+  SELECT DISTINCT 'legacy' AS dialect, date, segment_id FROM legacy_r WHERE date IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'current' AS dialect, date, segment_id FROM current_r WHERE date IS NOT NULL
+), listed AS (SELECT DISTINCT release, CAST(XDSegID AS BIGINT) AS segment_id FROM segment_map),
+per_day AS (SELECT dialect, date, count(*) AS feed_segments FROM days GROUP BY ALL),
+covered AS (SELECT d.dialect, d.date, l.release, count(*) AS covered FROM days d JOIN listed l USING (segment_id) GROUP BY ALL)
+SELECT c.dialect, c.date, c.release, p.feed_segments, c.covered, c.covered / p.feed_segments AS share,
+       row_number() OVER (PARTITION BY c.dialect, c.date ORDER BY c.covered DESC, c.release) = 1 AS best
+FROM covered c JOIN per_day p USING (dialect, date)"""

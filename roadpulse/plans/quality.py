@@ -210,3 +210,40 @@ def dialect_consistency(readings_by_dialect: dict[str, DataFrame]) -> DataFrame:
         )
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def map_release_coverage(readings_by_dialect: dict[str, DataFrame], segment_map: DataFrame) -> DataFrame:
+    """Per feed dialect, day and map release: how many of the day's reporting segments the release lists.
+
+    One row per release listing at least one of the day's segments:
+    ``feed_segments`` counts distinct segments with a usable reading that day,
+    ``covered`` those the release lists at all, ``share`` their ratio, and
+    ``best`` marks the release covering most (ties to the lower release
+    name).  Both sides are reduced to distinct (day, segment) and (release,
+    segment) pairs before they meet, so the join carries no readings.
+    """
+    days = None
+    for dialect, readings in readings_by_dialect.items():
+        d = (
+            readings.filter(F.col("date").isNotNull())
+            .select(F.lit(dialect).alias("dialect"), "date", "segment_id")
+            .distinct()
+        )
+        days = d if days is None else days.unionByName(d)
+    id_col = next(c for c in segment_map.columns if c.lower() == "xdsegid")
+    listed = segment_map.select("release", F.col(f"`{id_col}`").cast("bigint").alias("segment_id")).distinct()
+    per_day = days.groupBy("dialect", "date").agg(F.count(F.lit(1)).alias("feed_segments"))
+    covered = days.join(listed, "segment_id").groupBy("dialect", "date", "release").agg(
+        F.count(F.lit(1)).alias("covered")
+    )
+    full = covered.join(per_day, ["dialect", "date"]).withColumn("share", F.col("covered") / F.col("feed_segments"))
+    order = Window.partitionBy("dialect", "date").orderBy(F.col("covered").desc(), F.col("release").asc())
+    return full.select(
+        "dialect",
+        "date",
+        "release",
+        "feed_segments",
+        "covered",
+        "share",
+        (F.row_number().over(order) == 1).alias("best"),
+    )

@@ -67,6 +67,7 @@ CHECKED = [
     ("stream_bottleneck_episodes", jobs.STREAM_BOTTLENECK_EPISODES_SQL),
     ("travel_time_index", jobs.TRAVEL_TIME_INDEX_SQL),
     ("overnight_bottlenecks", jobs.OVERNIGHT_BOTTLENECKS_SQL),
+    ("map_release_coverage", jobs.MAP_RELEASE_COVERAGE_SQL),
 ]
 
 # Jobs that must find something at every scale, so a check cannot pass on nothing.
