@@ -151,3 +151,27 @@ def test_five_minute_windows_follow_the_written_clock(spark, tz):
         ]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_stream_episodes_survive_a_restart(spark):
+    from roadpulse.operators.episodes import detect_episodes
+    from roadpulse.operators.slow import slow_readings
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    inbox = os.path.join(root, "inbox")
+    d1, d2, d5 = (_raw_rows(day, f"f{day}") for day in ("2019-11-01", "2019-11-02", "2019-11-05"))
+    src = lambda: stream.feed_stream(spark, os.path.join(inbox, "*"), "current", max_files_per_trigger=1)
+    _write_delivery(spark, inbox, d1, "a")
+    _write_delivery(spark, inbox, d2, "b")
+    stream.episodes_stream(src(), "current", f"{root}/out", f"{root}/ck")
+    # Event time has not passed the end of 2019-11-01 by two days yet: nothing is final.
+    assert not os.path.exists(f"{root}/out/episodes") or stream.read_stream_episodes(spark, f"{root}/out").count() == 0
+    _write_delivery(spark, inbox, d5, "c")
+    stream.episodes_stream(src(), "current", f"{root}/out", f"{root}/ck")
+    final_days = sorted({str(r.date) for r in stream.read_stream_episodes(spark, f"{root}/out").collect()})
+    assert final_days == ["2019-11-01", "2019-11-02"]
+    readings = canonical_readings(spark.createDataFrame(d1 + d2 + d5, CURRENT_RAW_SCHEMA), "current")
+    stream.finalise_at_end(spark, readings, f"{root}/out")
+    got = stream.read_stream_episodes(spark, f"{root}/out")
+    cols = ["segment_id", "date", "episode_no", "start_minute", "end_minute", "duration_minutes"]
+    assert _multiset(got, cols) == _multiset(detect_episodes(slow_readings(readings)), cols)
