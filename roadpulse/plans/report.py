@@ -8,8 +8,10 @@ days gives each day its own episodes.
 
 Plan shape: two scans of the feed.  The valid branch joins the size-checked
 segment broadcast and aggregates once per segment-day (partial aggregation
-first); the slow branch collapses to per-minute counts, then runs windows over
-at most 1,440 rows per segment-day.  The two meet in one join of aggregates.
+first) -- or, for a segment table too large to broadcast, collapses readings
+by their delay inputs before a shuffle join; the slow branch collapses to
+per-minute counts, then runs windows over at most 1,440 rows per
+segment-day.  The two meet in one join of aggregates.
 """
 
 from __future__ import annotations
