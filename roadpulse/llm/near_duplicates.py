@@ -7,7 +7,8 @@ that prefix is posted and the others are skipped; they are merged in when a pair
 the threshold are confirmed on their full shingle sets.
 
 Groups of copies may be very large, so a posting list is never expanded into all its pairs: its members are compared
-with the list's first and last member, and afterwards only members that are still in different groups are.
+with the list's first and last member, and afterwards only members that are still in different groups are.  Those
+meet under a bound that no link can break: two sets differ in at least as many shingles as their parity bits do.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 from roadpulse.llm.components import connected_components
 from roadpulse.workspace import materialize
 
-COORDINATES = 32
+COORDINATES = 24
 #: Hash functions combined in one coordinate.
 WIDTH = 3
+#: Each bit tells whether an odd number of a set's shingles falls on it.
+PARITY_BITS = 2048
 #: Chance to overlook a pair that is exactly as similar as asked.
 MISSED = 1e-5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -63,6 +66,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """The parity bits of a shingle set."""
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def collisions_needed(similarity: float) -> int:
     """The most collisions that a pair of this similarity reaches but for a chance of :data:`MISSED`."""
     p, below, t = similarity**WIDTH, 0.0, 0
@@ -84,8 +93,9 @@ def _signed(n: int):
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                     pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                    pa.array([parity(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                 ],
-                names=["id", "n_shingles", "digest", "signature"],
+                names=["id", "n_shingles", "digest", "signature", "parity"],
             )
 
     return run
@@ -128,14 +138,14 @@ def group_near_duplicates(
     """
     percent = round(similarity * 100)
     read = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("body"))
-    schema = "id bigint, n_shingles bigint, digest binary, signature array<bigint>"
+    schema = "id bigint, n_shingles bigint, digest binary, signature array<bigint>, parity array<bigint>"
     signed = materialize(spark, read.mapInArrow(_signed(shingle_words), schema), "near_duplicates")
 
     # equal sets are one class, which its smallest id stands for
     usable = signed.filter("id is not null and n_shingles > 0")
     classes = usable.groupBy("digest").agg(F.min("id").alias("class"))
     members = materialize(spark, usable.join(classes, "digest").select("id", "class"), "near_duplicates")
-    firsts = usable.join(classes, "digest").filter("id = class").select("id", "n_shingles", "signature")
+    firsts = usable.join(classes, "digest").filter("id = class").select("id", "n_shingles", "signature", "parity")
 
     t = collisions_needed(similarity)
     posted = firsts.select("id", F.explode(F.slice("signature", F.lit(1), F.lit(COORDINATES - t + 1))).alias("value"))
@@ -159,7 +169,7 @@ def group_near_duplicates(
 
     to_ends = F.explode(F.array("first", "last"))
     linked = materialize(spark, links(postings.select(F.col("id").alias("a"), to_ends.alias("b"))), "near_duplicates")
-    rest = _still_apart(spark, postings, connected_components(spark, linked))
+    rest = _still_apart(spark, postings, firsts, connected_components(spark, linked), percent)
     if not rest.isEmpty():
         linked = linked.unionByName(links(rest))
     found = connected_components(spark, linked.unionByName(members.select(F.col("id").alias("a"), F.col("class").alias("b"))))
@@ -174,18 +184,33 @@ def group_near_duplicates(
     )
 
 
-def _still_apart(spark: SparkSession, postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a posting list and are neither in one group nor yet compared.
+def _still_apart(
+    spark: SparkSession, postings: DataFrame, firsts: DataFrame, groups: DataFrame, percent: int
+) -> DataFrame:
+    """Pairs that share a posting list, are neither in one group nor yet compared, and may be linked by their bounds.
 
-    Most members of a list are in the group of its first one; the others are paired with all members, which costs the
-    length of the list for each of them and not its square.
+    Most members of a long list are in one group, its main one; only the others meet all members, which costs the length
+    of the list for each of them and not its square.
     """
-    group = lambda id_, as_: groups.select(F.col("node").alias(id_), F.col("component").alias(as_))
-    placed = postings.join(group("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
-    placed = placed.join(group("first", "main"), "first", "left").withColumn("main", F.coalesce("main", "first"))
-    placed = materialize(spark, placed, "near_duplicates")
-    inner = placed.filter("id <> first and id <> last")
-    apart = inner.filter("group <> main").select("value", F.col("id").alias("a"), F.col("group").alias("a_group"))
-    other = inner.select("value", F.col("id").alias("b"), F.col("group").alias("b_group"))
-    pairs = apart.join(other, "value").filter("a_group <> b_group")
-    return materialize(spark, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near_duplicates")
+    inner = postings.filter("id <> first and id <> last").select("value", "id")
+    groups = groups.select(F.col("node").alias("id"), F.col("component").alias("group"))
+    inner = inner.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    inner = materialize(spark, inner, "near_duplicates")
+    counted = inner.groupBy("value", "group").agg(F.count("*").alias("n"))
+    mixed = counted.groupBy("value").agg(F.count("*").alias("groups"), F.max_by("group", F.struct("n", "group")).alias("main"))
+    mixed = mixed.filter("groups > 1").select("value", "main")
+    members = inner.join(mixed, "value").join(firsts.select("id", "n_shingles", "parity"), "id")
+    bits = range(PARITY_BITS // 64)
+
+    def side(df: DataFrame, s: str) -> DataFrame:
+        # a column for each number, because an array would be looked up anew for each bit word of each pair
+        named = [F.col(c).alias(f"{s}_{c}") for c in ("id", "group", "n_shingles")]
+        return df.select("value", *named, *[F.col("parity")[i].alias(f"{s}_{i}") for i in bits])
+
+    differing = reduce(add, [F.bit_count(F.col(f"a_{i}").bitwiseXOR(F.col(f"b_{i}"))) for i in bits])
+    # sets of this similarity differ in at most (1 - s) / (1 + s) of their summed sizes
+    allowed = (F.col("a_n_shingles") + F.col("b_n_shingles")) * (100 - percent)
+    a, b = side(members.filter("group <> main"), "a"), side(members, "b").withColumnRenamed("value", "b_value")
+    close = [F.col("value") == F.col("b_value"), F.col("a_group") != F.col("b_group"), differing * (100 + percent) <= allowed]
+    pairs = a.join(b, close).select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b"))
+    return materialize(spark, pairs.distinct(), "near_duplicates")
