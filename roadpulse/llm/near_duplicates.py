@@ -153,6 +153,10 @@ def group_near_duplicates(
     shared = ends.filter("first < last")
     postings = materialize(spark, posted.join(shared, "value"), "near_duplicates")
 
+    # full sets of the documents that share any list, read in one pass over the texts
+    texts = read.join(postings.select("id").distinct(), "id", "left_semi")
+    sets = materialize(spark, texts.mapInArrow(_listed(shingle_words), "id bigint, shingles array<bigint>"), "near_duplicates")
+
     collisions = reduce(add, [(F.col("a_signature")[i] == F.col("b_signature")[i]).cast("int") for i in range(COORDINATES)])
     small, large = F.least("a_n_shingles", "b_n_shingles"), F.greatest("a_n_shingles", "b_n_shingles")
 
@@ -160,9 +164,6 @@ def group_near_duplicates(
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct()
         likely = _both(pairs, firsts, "n_shingles", "signature").filter((small * 100 >= large * percent) & (collisions >= t))
         likely = materialize(spark, likely.select("a", "b"), "near_duplicates")
-        wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = read.join(wanted, "id", "left_semi")
-        sets = materialize(spark, texts.mapInArrow(_listed(shingle_words), "id bigint, shingles array<bigint>"), "near_duplicates")
         common = F.size(F.array_intersect("a_shingles", "b_shingles"))
         union = F.size("a_shingles") + F.size("b_shingles") - common
         return _both(likely, sets, "shingles").filter(common * 100 >= union * percent).select("a", "b")
