@@ -48,5 +48,5 @@ def clock_offset(text: Column | str) -> Column:
     ``2019-11-03T01:30:00.000-05:00`` gives ``-05:00``; it tells the two
     readings of a repeated clock hour apart.
     """
-    rest = F.substring(_col(text), 20, 1 << 20)
+    rest = F.substr(_col(text), F.lit(20))
     return F.regexp_replace(rest, r"^\.[0-9]*", "")

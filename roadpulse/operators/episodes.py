@@ -49,6 +49,8 @@ def episode_sessions(
     """
     if min_run < 2 or max_gap < 1:
         raise ValueError("episodes need min_run >= 2 and max_gap >= 1")
+    if max_gap < min_run - 1 and not distinct_minutes:
+        raise ValueError("with repeated minutes, an onset of min_run readings may only span minutes within max_gap")
     n = F.lit(1).cast("long") if distinct_minutes else F.col("n")
     by_minute = Window.partitionBy(*KEY).orderBy("minute")
     if min_run > 2:

@@ -74,7 +74,7 @@ def write_report_by_date(report: DataFrame, path: str, dialect: str = "current")
     """
     (
         export_names(report, dialect)
-        .repartition("Date")
+        .hint("rebalance", F.col("Date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
@@ -229,7 +229,7 @@ def merge_file(
             .join(touched, KEY, "left_anti")
         )
         merged = old.unionByName(fresh)
-        merged.repartition("date").write.mode("overwrite").partitionBy("date").parquet(
+        merged.hint("rebalance", F.col("date")).write.mode("overwrite").partitionBy("date").parquet(
             f"{table_path}/data/version={version}"
         )
     entries = [(source_file, version, d) for d in dates] or [(source_file, version, None)]

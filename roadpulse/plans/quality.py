@@ -64,8 +64,8 @@ def duplicate_minute_audit(readings_with_text: DataFrame) -> DataFrame:
         per_value.groupBy(*KEY, "minute")
         .agg(
             F.sum("n").cast("bigint").alias("readings"),
-            F.count_distinct("speed").alias("distinct_speeds"),
-            F.count_distinct("offset").alias("offsets"),
+            F.size(F.collect_set("speed")).cast("bigint").alias("distinct_speeds"),
+            F.size(F.collect_set("offset")).cast("bigint").alias("offsets"),
         )
         .filter(F.col("readings") >= 2)
     )
