@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.delay import SLOW_RATIO, delay_hours, floor_at_zero, is_slow
-from roadpulse.operators.dimension import MAX_BROADCAST_ROWS, fits_broadcast, join_segments
+from roadpulse.operators.dimension import join_segments
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
@@ -14,9 +14,7 @@ def valid_readings(readings: DataFrame) -> DataFrame:
     return readings.filter(F.col("observed_at").isNotNull() & (F.col("speed") > 0))
 
 
-def readings_with_delay(
-    readings: DataFrame, segments: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def readings_with_delay(readings: DataFrame, segments: DataFrame) -> DataFrame:
     """Valid readings on mapped segments, with ``miles`` and both delays in hours.
 
     ``reference_delay`` is measured against free-flow speed and
@@ -24,7 +22,7 @@ def readings_with_delay(
     and is NULL when an input is NULL or the baseline speed is 0.  Unmapped
     segments drop out; repeated rows are kept.
     """
-    joined = join_segments(valid_readings(readings), segments, ["miles"], "inner", max_broadcast_rows)
+    joined = join_segments(valid_readings(readings), segments, ["miles"])
     travel, miles = F.col("travel_minutes"), F.col("miles")
     return joined.withColumns(
         {
@@ -34,9 +32,9 @@ def readings_with_delay(
     )
 
 
-def reading_delay(readings: DataFrame, segments: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def reading_delay(readings: DataFrame, segments: DataFrame) -> DataFrame:
     """Per valid reading on a mapped segment: its delays against both baselines."""
-    return readings_with_delay(readings, segments, max_broadcast_rows).select(
+    return readings_with_delay(readings, segments).select(
         "segment_id",
         "observed_at",
         "date",
@@ -55,7 +53,6 @@ def weighted_delays(
     segments: DataFrame,
     by: dict | None = None,
     ratio: float = SLOW_RATIO,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Valid readings on mapped segments as weighted rows for delay rollups.
 
@@ -65,11 +62,10 @@ def weighted_delays(
     ``reference_delay`` and ``average_delay`` (summed, floored per reading,
     NULL when every delay is NULL).  Rollups sum these columns.
 
-    With a segment table small enough to broadcast, each row is one reading.
-    Otherwise readings first collapse per group and distinct combination of
-    the values that decide delay -- an aggregate that combines map-side, so a
-    hot segment shrinks before the shuffle join -- and each combination's
-    delay is weighted by its count.
+    Readings first collapse per group and distinct combination of the values
+    that decide delay -- an aggregate that combines map-side, so a hot segment
+    shrinks before the join -- and each combination's delay is weighted by its
+    count.
     """
     by = by or {}
     valid = valid_readings(readings).withColumns(by) if by else valid_readings(readings)
@@ -79,17 +75,6 @@ def weighted_delays(
     travel, miles = F.col("travel_minutes"), F.col("miles")
     ref_delay = floor_at_zero(delay_hours(travel, miles, F.col("reference_speed")))
     avg_delay = floor_at_zero(delay_hours(travel, miles, F.col("average_speed")))
-    if fits_broadcast(lengths, max_broadcast_rows):
-        rows = valid.join(F.broadcast(lengths), "segment_id")
-        return rows.select(
-            *keys,
-            F.lit(1).cast("bigint").alias("n"),
-            F.col("speed").alias("speed_sum"),
-            F.col("speed").alias("speed_min"),
-            slow.cast("bigint").alias("slow_n"),
-            ref_delay.alias("reference_delay"),
-            avg_delay.alias("average_delay"),
-        )
     combos = valid.groupBy(*keys, "travel_minutes", "reference_speed", "average_speed").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("speed").alias("speed_sum"),

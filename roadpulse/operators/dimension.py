@@ -1,45 +1,17 @@
 """Joining the feed to a segment table.
 
-The feed is the big side.  The segment table is broadcast only after its row
-count has been measured against a bound; a map too large for that is joined
-by a shuffle on ``segment_id``, where adaptive execution splits a hot segment's
-partition (``spark.sql.adaptive.skewJoin.enabled``) instead of sending all of
-its readings to one task.
+Whether the segment table is broadcast is Spark's decision, taken from its size at run time.  Where it is not, the join
+shuffles on ``segment_id`` and adaptive execution splits a hot segment's partition
+(``spark.sql.adaptive.skewJoin.enabled``), unless an aggregate on the same key follows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Row bound for broadcasting a segment projection.  The joined projection has
-# a key and at most a few narrow columns (a few tens of bytes per row), so this
-# keeps the broadcast table to some tens of MB on every executor.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``dim`` has at most ``max_rows`` rows (a Spark job over the dimension only)."""
-    return max_rows > 0 and dim.count() <= max_rows
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
-
-    The count is a Spark job over the dimension only; it gives the proven size
-    bound the broadcast needs.
-    """
-    if fits_broadcast(dim, max_rows):
-        return F.broadcast(dim)
-    return dim
 
 
 def join_segments(
-    readings: DataFrame,
-    segments: DataFrame,
-    columns: list[str] | None = None,
-    how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    readings: DataFrame, segments: DataFrame, columns: list[str] | None = None, how: str = "inner"
 ) -> DataFrame:
     """Join readings to segment columns on ``segment_id``.
 
@@ -47,5 +19,4 @@ def join_segments(
     so the join never multiplies readings.
     """
     columns = columns if columns is not None else ["miles"]
-    dim = segments.select("segment_id", *columns)
-    return readings.join(sized_broadcast(dim, max_broadcast_rows), "segment_id", how)
+    return readings.join(segments.select("segment_id", *columns), "segment_id", how)

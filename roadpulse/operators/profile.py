@@ -45,7 +45,7 @@ DELAY_INPUTS = ["score", "travel_minutes", "reference_speed", "average_speed"]
 
 
 def tier_profile_by_value(valid: DataFrame, segments: DataFrame) -> DataFrame:
-    """``tier_profile`` for a segment table too large to broadcast.
+    """``tier_profile`` from readings collapsed before they meet the segment table.
 
     Valid readings first collapse to one row per segment-day and distinct
     combination of the values that decide their delays, with counts and
@@ -166,22 +166,14 @@ DELAYED_CTES_SQL = """delayed AS (
 )"""
 
 
-def segment_day_profile(readings: DataFrame, segments: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def segment_day_profile(readings: DataFrame, segments: DataFrame) -> DataFrame:
     """Tier profile of every segment-day with valid readings on mapped segments.
 
-    Broadcasts the segment lengths when their row count fits the bound and
-    aggregates delayed readings directly; otherwise collapses readings by
-    their delay inputs before a shuffle join (``tier_profile_by_value``).
-    Unused aggregates are pruned by the optimizer, so counts alone cost only
-    a count.
+    Readings collapse by their delay inputs before the join with the map
+    (``tier_profile_by_value``), so a hot segment is small when it is shuffled.
     """
-    from roadpulse.operators.delay import readings_with_delay, valid_readings
-    from roadpulse.operators.dimension import MAX_BROADCAST_ROWS, fits_broadcast
+    from roadpulse.operators.delay import valid_readings
 
-    bound = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    lengths = segments.select("segment_id", "miles")
-    if fits_broadcast(lengths, bound):
-        return tier_profile(readings_with_delay(readings, F.broadcast(lengths), 0))
     return tier_profile_by_value(valid_readings(readings), segments)
 
 

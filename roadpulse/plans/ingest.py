@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.operators.dimension import sized_broadcast
 from roadpulse.plans.report import canonical_names, daily_report, export_names, report_csv_schema, report_schema
 from roadpulse.schema import KEY, READINGS_COLUMNS
 
@@ -188,7 +187,7 @@ def read_report_table(spark: SparkSession, table_path: str, columns: list[str])
         spark, f"{table_path}/data", T.StructType([f for f in schema.fields if f.name != "date"]
                                                    + [T.StructField("version", T.IntegerType()), T.StructField("date", T.DateType())])
     )
-    return rows.join(sized_broadcast(current), ["version", "date"], "left_semi").select(*columns)
+    return rows.join(current, ["version", "date"], "left_semi").select(*columns)
 
 
 def merge_file(
@@ -220,7 +219,7 @@ def merge_file(
     )
     dates = [r.date for r in touched.select("date").distinct().collect()]
     if dates:
-        delivered = readings.filter(F.col("source_file") <= source_file).join(sized_broadcast(touched), KEY, "left_semi")
+        delivered = readings.filter(F.col("source_file") <= source_file).join(touched, KEY, "left_semi")
         fresh = daily_report(delivered, segments, detail=detail)
         touched_dates = spark.createDataFrame([(d,) for d in dates], "date date")
         old = (

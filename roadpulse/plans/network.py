@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.operators.dimension import sized_broadcast
 from roadpulse.schema import KEY
 
 
@@ -169,7 +168,7 @@ def road_delay_rollup(weighted: DataFrame, episodes: DataFrame, segments: DataFr
     """Per road, direction and day: segments with delay rows, summed delay and episodes on them."""
     per_seg = weighted.groupBy(*KEY).agg(F.sum("reference_delay").alias("reference_delay"))
     eps = episodes.groupBy(*KEY).agg(F.count(F.lit(1)).alias("episodes"))
-    roads = sized_broadcast(
+    roads = (
         segments.select("segment_id", road_key(F.col("road_name")).alias("road"), "bearing")
     )
     return (
@@ -189,7 +188,7 @@ def county_bottleneck_summary(episodes: DataFrame, segments: DataFrame) -> DataF
     per_seg = episodes.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("episodes"), F.sum("duration_minutes").alias("minutes")
     )
-    counties = sized_broadcast(segments.select("segment_id", "county"))
+    counties = segments.select("segment_id", "county")
     return (
         per_seg.join(counties, "segment_id")
         .groupBy("county", "date")

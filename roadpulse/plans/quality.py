@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import clock_offset
-from roadpulse.operators.dimension import MAX_BROADCAST_ROWS, fits_broadcast, sized_broadcast
 from roadpulse.schema import KEY
 
 # Gaps of at least this many minutes without a reading count as coverage gaps.
@@ -89,106 +88,30 @@ def feed_gap_runs(readings: DataFrame, min_gap: int = MIN_GAP_MINUTES) -> DataFr
     )
 
 
-def _row_hashes(raw: DataFrame) -> DataFrame:
-    cols = [F.col(f"`{c}`") for c in raw.columns]
-    return raw.withColumns({"__h1": F.xxhash64(*cols), "__h2": F.hash(*cols)})
-
-
-def _multi_row_groups(hashed: DataFrame, file_col: str) -> DataFrame:
-    """``(__gf, __g1, __g2)``: hash groups holding two or more rows, from the hashes alone."""
-    per_hash = hashed.groupBy(F.col(file_col).alias("__gf"), F.col("__h1").alias("__g1"), F.col("__h2").alias("__g2")).agg(
-        F.count(F.lit(1)).alias("__n")
-    )
-    return per_hash.filter(F.col("__n") > 1).select("__gf", "__g1", "__g2")
-
-
-def _settle_multi_row_groups(hashed: DataFrame, groups: DataFrame, file_col: str, broadcastable: bool) -> DataFrame:
-    """``(__mf, __multi)``: distinct whole rows per file among rows of hash groups holding several rows."""
-    side = F.broadcast(groups) if broadcastable else groups
-    match = (
-        F.col(file_col).eqNullSafe(F.col("__gf")) & (F.col("__h1") == F.col("__g1")) & (F.col("__h2") == F.col("__g2"))
-    )
-    candidates = hashed.join(side, match, "left_semi").drop("__h1", "__h2")
-    return (
-        candidates.distinct()
-        .groupBy(F.col(file_col).alias("__mf"))
-        .agg(F.count(F.lit(1)).alias("__multi"))
-    )
-
-
-def distinct_rows_per_file(raw: DataFrame, max_candidate_groups: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``(source_file, distinct_rows)``: exact number of distinct whole rows per delivery file.
-
-    Rows are first grouped by file and two hashes of the whole row, so the
-    shuffle carries a few bytes per row instead of the row.  A hash group
-    holding one row is one distinct row.  Groups holding more -- copies, or
-    different rows whose hashes collide (Spark's hashes skip NULLs, so
-    ``(NULL, 1)`` and ``(1, NULL)`` collide) -- are settled by comparing
-    their rows in full; they are joined back by a broadcast when their
-    number fits ``max_candidate_groups``, else by a shuffle join.
-    """
-    file_col = next(c for c in raw.columns if c.lower().replace("_", "") == "sourcefile")
-    hashed = _row_hashes(raw)
-    per_hash = hashed.groupBy(F.col(f"`{file_col}`").alias("__gf"), F.col("__h1").alias("__g1"), F.col("__h2").alias("__g2")).agg(
-        F.count(F.lit(1)).alias("__n")
-    )
-    singles = per_hash.filter(F.col("__n") == 1).groupBy(F.col("__gf").alias("__sf")).agg(F.count(F.lit(1)).alias("__single"))
-    groups = per_hash.filter(F.col("__n") > 1).select("__gf", "__g1", "__g2")
-    multi = _settle_multi_row_groups(hashed, groups, f"`{file_col}`", fits_broadcast(groups, max_candidate_groups))
-    both = singles.join(multi, F.col("__sf").eqNullSafe(F.col("__mf")), "full_outer")
-    return both.select(
-        F.coalesce(F.col("__sf"), F.col("__mf")).alias("source_file"),
-        (F.coalesce(F.col("__single"), F.lit(0)) + F.coalesce(F.col("__multi"), F.lit(0))).alias("distinct_rows"),
-    )
-
-
-def feed_quality_by_file(
-    raw: DataFrame, dialect: str, known_ids: DataFrame, max_candidate_groups: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def feed_quality_by_file(raw: DataFrame, dialect: str, known_ids: DataFrame) -> DataFrame:
     """A data-quality summary per delivery file.
 
     ``raw`` is the feed as delivered and ``known_ids`` the segment ids of the
-    matching map release (any row at all, rejected ids included).  One
-    aggregate per (file, two whole-row hashes) yields every per-row measure
-    and the hash groups; repeated rows are rows minus distinct whole rows,
-    with multi-row hash groups settled in full as in ``distinct_rows_per_file``.
+    matching map release (any row at all, rejected ids included).  Whole rows
+    are counted first, which combines map-side, so copies are told apart
+    exactly and each distinct row is parsed once.
     """
     from roadpulse.sources.feeds import canonical_readings
 
-    hashed = _row_hashes(raw)
-    canon = canonical_readings(hashed, dialect, keep=["__h1", "__h2"])
-    ids = sized_broadcast(known_ids.select("segment_id").distinct().withColumn("__mapped", F.lit(True)))
+    counted = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    canon = canonical_readings(counted, dialect, keep=["__n"])
+    ids = known_ids.select("segment_id").distinct().withColumn("__mapped", F.lit(True))
     flagged = canon.join(ids, "segment_id", "left")
-    per_hash = flagged.groupBy(F.col("source_file").alias("__gf"), F.col("__h1").alias("__g1"), F.col("__h2").alias("__g2")).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.count_if(F.col("observed_at").isNull()).alias("bad_time_rows"),
-        F.count_if(F.col("speed").isNull()).alias("null_speed_rows"),
-        F.count_if(F.col("speed") == 0).alias("zero_speed_rows"),
-        F.count_if(F.col("date") < file_date(F.col("source_file"))).alias("late_rows"),
-        F.count_if(F.col("__mapped").isNull()).alias("unmapped_rows"),
-    )
-    measures = per_hash.groupBy(F.col("__gf").alias("source_file")).agg(
-        F.sum("__n").cast("bigint").alias("rows"),
-        F.count_if(F.col("__n") == 1).alias("__single"),
-        *[F.sum(c).cast("bigint").alias(c) for c in
-          ("bad_time_rows", "null_speed_rows", "zero_speed_rows", "late_rows", "unmapped_rows")],
-    )
-    groups = per_hash.filter(F.col("__n") > 1).select("__gf", "__g1", "__g2")
-    file_col = next(c for c in raw.columns if c.lower().replace("_", "") == "sourcefile")
-    # Size the broadcast from the same groups built from the hashes alone, without parsing rows.
-    broadcastable = fits_broadcast(_multi_row_groups(hashed, f"`{file_col}`"), max_candidate_groups)
-    multi = _settle_multi_row_groups(hashed, groups, f"`{file_col}`", broadcastable)
-    joined = measures.join(multi, F.col("source_file").eqNullSafe(F.col("__mf")), "left")
-    distinct_rows = F.col("__single") + F.coalesce(F.col("__multi"), F.lit(0))
-    return joined.select(
-        "source_file",
-        "rows",
-        "bad_time_rows",
-        "null_speed_rows",
-        "zero_speed_rows",
-        (F.col("rows") - distinct_rows).cast("bigint").alias("repeated_rows"),
-        "late_rows",
-        "unmapped_rows",
+    n = F.col("__n")
+    rows_if = lambda condition: F.sum(F.when(condition, n).otherwise(0)).cast("bigint")
+    return flagged.groupBy("source_file").agg(
+        F.sum(n).cast("bigint").alias("rows"),
+        rows_if(F.col("observed_at").isNull()).alias("bad_time_rows"),
+        rows_if(F.col("speed").isNull()).alias("null_speed_rows"),
+        rows_if(F.col("speed") == 0).alias("zero_speed_rows"),
+        F.sum(n - 1).cast("bigint").alias("repeated_rows"),
+        rows_if(F.col("date") < file_date(F.col("source_file"))).alias("late_rows"),
+        rows_if(F.col("__mapped").isNull()).alias("unmapped_rows"),
     )
 
 
@@ -203,7 +126,7 @@ def unmapped_segment_readings(readings: DataFrame, known_ids: DataFrame) -> Data
         F.min("observed_at").alias("first_observed"),
         F.max("observed_at").alias("last_observed"),
     )
-    ids = sized_broadcast(known_ids.select("segment_id").distinct())
+    ids = known_ids.select("segment_id").distinct()
     return per_segment.join(ids, "segment_id", "left_anti")
 
 

@@ -1,4 +1,4 @@
-"""Sketch accuracy, learned baselines, alerts and the broadcast size check."""
+"""Sketch accuracy, learned baselines and alerts."""
 
 import math
 import os
@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse import jobs
-from roadpulse.operators.dimension import sized_broadcast
 from roadpulse.plans import models
 from roadpulse.plans.approx import approx_distinct_segments_hourly, approx_speed_percentiles
 from roadpulse.schema import CURRENT_RAW_SCHEMA
@@ -179,21 +178,3 @@ def test_onsets_helper_follows_the_rule():
     assert stream.onsets([1, 5], [4, 1]) == [1]
     assert stream.onsets([1, 2, 3, 4, 5], [1, 1, 2, 1, 1]) == []
     assert stream.onsets([0, 1, 2, 3, 4, 20, 21, 22, 23, 24], [1] * 10) == [0, 20]
-
-
-def test_sized_broadcast_checks_the_row_count(spark, capsys):
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        dim = spark.range(10).withColumnRenamed("id", "segment_id")
-        fact = spark.range(100).select((F.col("id") % 10).alias("segment_id"))
-        small = fact.join(sized_broadcast(dim, max_rows=10), "segment_id")
-        large = fact.join(sized_broadcast(dim, max_rows=5), "segment_id")
-        assert small.count() == large.count() == 100
-        capsys.readouterr()
-        small.explain()
-        assert "BroadcastHashJoin" in capsys.readouterr().out
-        large.explain()
-        assert "BroadcastHashJoin" not in capsys.readouterr().out
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

@@ -165,16 +165,19 @@ def test_segment_csv_with_text_columns(spark):
     assert rejects.count() == 0
 
 
-@pytest.mark.parametrize("bound", [1000, 0])
-def test_distinct_rows_exact_despite_hash_collisions(spark, bound):
-    from roadpulse.plans.quality import distinct_rows_per_file
+def test_repeated_rows_are_counted_exactly(spark):
+    from roadpulse.plans.quality import feed_quality_by_file
 
+    def row(file, average, reference):
+        return (1, "2019-11-03T07:00:00-06:00", 30.0, average, reference, 1.0, 30, 50.0, False, file)
+
+    names = "code long, time string, speed double, average double, reference double, travel_time_minutes double, "
+    names += "score int, c_value double, segment_closed boolean, source_file string"
     rows = [
-        ("f1", None, 1), ("f1", 1, None),  # different rows with equal hashes: NULLs are skipped by the hashes
-        ("f1", 5, 5), ("f1", 5, 5), ("f1", 5, 5),  # three copies of one row
-        ("f1", 7, 8),
-        ("f2", 5, 5), ("f2", None, None), ("f2", None, None),
+        row("f1", None, 1.0), row("f1", 1.0, None),  # differ only in which value is missing
+        row("f1", 5.0, 5.0), row("f1", 5.0, 5.0), row("f1", 5.0, 5.0),
+        row("f2", 5.0, 5.0), row("f2", None, None), row("f2", None, None),
     ]
-    df = spark.createDataFrame(rows, "source_file string, a int, b int")
-    got = {r.source_file: r.distinct_rows for r in distinct_rows_per_file(df, max_candidate_groups=bound).collect()}
-    assert got == {"f1": 4, "f2": 2}
+    known = spark.createDataFrame([(1,)], "segment_id long")
+    got = {r.source_file: (r.rows, r.repeated_rows) for r in feed_quality_by_file(spark.createDataFrame(rows, names), "current", known).collect()}
+    assert got == {"f1": (5, 2), "f2": (3, 1)}

@@ -1,4 +1,4 @@
-"""Delay rollups give the same rows whether the segment table is broadcast or joined after collapsing."""
+"""Delay rollups give the same rows whether Spark broadcasts the segment table or shuffles it."""
 
 import os
 
@@ -23,10 +23,16 @@ def inputs(spark, data_root):
 def _both(inputs, by, rollup):
     readings, segments, episodes = inputs
     small = rollup(weighted_delays(readings, segments, by=by), episodes, segments)
-    large = rollup(weighted_delays(readings, segments, by=by, max_broadcast_rows=0), episodes, segments)
     rows = small.collect()
     assert rows
-    assert_same_rows(rows, large.collect())
+    spark = readings.sparkSession
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        large = rollup(weighted_delays(readings, segments, by=by), episodes, segments)
+        assert_same_rows(rows, large.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_hourly_profile(inputs):

@@ -103,20 +103,28 @@ def test_two_days_equal_two_runs(spark, golden):
 
 def test_plan_has_no_python_and_no_range_shuffle(golden, capsys):
     readings, segments = golden
+    report = daily_report(readings, segments)
+    report.collect()  # which join suits a small map is decided while the report runs
     capsys.readouterr()
-    daily_report(readings, segments).explain()
+    report.explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan
     assert "rangepartitioning" not in plan.lower()
     assert "BroadcastHashJoin" in plan
 
 
-def test_large_map_path_equals_broadcast_path(spark, golden, data_root):
+def test_report_without_broadcasts(spark, golden, data_root):
     from roadpulse import jobs
     from tests.oracle import assert_same_rows
 
     readings, segments = golden
-    _check(daily_report(readings, segments, max_broadcast_rows=0).collect())
     odd = os.path.join(data_root, "odd")
     r, s = jobs.legacy_readings(spark, odd), jobs.release_segments(spark, odd, "18_1")
-    assert_same_rows(daily_report(r, s).collect(), daily_report(r, s, max_broadcast_rows=0).collect())
+    rows = daily_report(r, s).collect()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        _check(daily_report(readings, segments).collect())
+        assert_same_rows(rows, daily_report(r, s).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
