@@ -27,7 +27,6 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
             labels = moves.select("node", F.col("to").alias("component"))
         else:
             labels = labels.join(at, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
-        labels = materialize(spark, labels, "components")
         contracted = (
             links.join(moves.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
             .join(moves.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
