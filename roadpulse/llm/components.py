@@ -9,12 +9,12 @@ from roadpulse.workspace import materialize
 
 
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
-    """(node, component) for all nodes of ``links`` (a, b: bigint); the component is one of its nodes.
+    """(node, component) for all linked nodes of ``links`` (a, b: bigint), a written table; the component is one of its nodes.
 
     Each round moves every node to a neighbour and contracts the links, until none is left.  Neighbours are chosen in
     another order each round, so long chains shrink by a share and not by a link.
     """
-    links = materialize(spark, links.filter("a <> b").select("a", "b").distinct(), "components")
+    links = links.filter("a <> b").select("a", "b")
     labels, mask = None, 0
     while not links.isEmpty():
         ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

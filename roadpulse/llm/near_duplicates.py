@@ -191,13 +191,20 @@ def group_near_duplicates(
         return _both(likely, sets, "shingles").filter(common * 100 >= union * percent).select("a", "b")
 
     to_ends = F.explode(F.array("first", "last"))
-    linked = materialize(spark, links(postings.select(F.col("id").alias("a"), to_ends.alias("b"))), "near_duplicates")
-    rest = _still_apart(spark, postings, firsts, connected_components(spark, linked), percent)
+    near = links(postings.select(F.col("id").alias("a"), to_ends.alias("b")))
+    # an id that stands on several texts links their classes
+    by_id = members.groupBy("id").agg(F.min("class").alias("class"), F.collect_set("class").alias("classes"))
+    same = by_id.filter(F.size("classes") > 1).select(F.col("class").alias("a"), F.explode("classes").alias("b"))
+    linked = materialize(spark, near.unionByName(same), "near_duplicates")
+    groups = connected_components(spark, linked)
+    rest = _still_apart(spark, postings, firsts, groups, percent)
     if not rest.isEmpty():
-        linked = linked.unionByName(links(rest))
-    found = connected_components(spark, linked.unionByName(members.select(F.col("id").alias("a"), F.col("class").alias("b"))))
-    least = found.groupBy("component").agg(F.min("node").alias("component_id"))
-    grouped = found.join(least, "component").select(F.col("node").alias("id"), "component_id")
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(spark, materialize(spark, known.unionByName(links(rest)), "near_duplicates"))
+    found = by_id.join(groups.withColumnRenamed("node", "class"), "class", "left")
+    found = found.select("id", F.coalesce("component", "class").alias("component"))
+    least = found.groupBy("component").agg(F.min("id").alias("component_id"))
+    grouped = found.join(least, "component").select("id", "component_id")
     component = F.coalesce("component_id", "id")
     return signed.join(grouped, "id", "left").select(
         F.col("id").alias(id_col),
