@@ -164,13 +164,13 @@ def test_onset_classifier_ranks_held_out_days(spark):
 def test_onset_alerts_match_episode_starts(spark):
     root = tempfile.mkdtemp(prefix="alerts-")
     rows = []
-    for i, m in enumerate([10, 11, 12, 13, 14, 30, 31, 32, 33, 34, 35, 100, 101, 102]):
+    for i, m in enumerate([10, 11, 12, 13, 14, 30, 31, 32, 33, 34, 35, 35, 100, 101, 102]):
         rows.append((1, f"2019-11-03T{m // 60:02d}:{m % 60:02d}:00", 10.0, 50.0, 60.0, 1.0, 30, 90.0, False, "f"))
     spark.createDataFrame(rows, CURRENT_RAW_SCHEMA).coalesce(1).write.parquet(os.path.join(root, "in", "a"))
     src = stream.feed_stream(spark, os.path.join(root, "in", "*"), "current")
     stream.onset_alerts_stream(src, "current", f"{root}/out", f"{root}/ck")
-    alerts = sorted(r.onset_minute for r in spark.read.parquet(f"{root}/out").collect())
-    assert alerts == [10, 30]
+    alerts = sorted((r.onset_minute, r.slow_minutes_seen) for r in spark.read.parquet(f"{root}/out").collect())
+    assert alerts == [(10, 14), (30, 14)]  # minute 35 was read twice
 
 
 def test_onsets_helper_follows_the_rule():
