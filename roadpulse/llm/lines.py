@@ -40,14 +40,13 @@ def drop_spread_lines(
     text_col: str = "text",
     site_col: str = "source",
     min_sites: int = 10,
-    most_removed: float = 0.5,
 ) -> DataFrame:
     """The documents without lines that stand on ``min_sites`` or more sites, and ``lines_removed``.
 
-    A document of which such lines make up more than ``most_removed`` is itself a widely copied page, not a page with
-    boilerplate; it stays whole, for near-duplicate removal to keep one of its copies.  Lines compare without the
-    spaces around them; blank lines always stay.  All rows and columns stay; a column already named ``lines_removed`` is
-    replaced.  Null and empty texts stay as they are; a null site counts as no site; repeated rows are treated alike.
+    They go whatever their share of the text.  Only a document without any other line stays whole: it is itself a widely
+    copied page, of which near-duplicate removal can keep one.  Lines compare without the spaces around them; blank lines
+    always stay.  All rows and columns stay; a column already named ``lines_removed`` is replaced.  Null and empty texts
+    stay as they are; a null site counts as no site; repeated rows are treated alike.
     """
     columns = [c for c in docs.columns if c.lower() != "lines_removed"]
     key = F.xxhash64(id_col, text_col)
@@ -67,7 +66,7 @@ def drop_spread_lines(
         .withColumn("kept", F.when(F.col("drops").isNotNull(), kept))
     )
     cleaned = F.array_join("kept", "\n")
-    removes = F.coalesce(F.length(cleaned) >= F.length(text) * (1 - most_removed), F.lit(False))
+    removes = F.coalesce(F.exists("kept", lambda x: F.trim(x) != ""), F.lit(False))
     removed = F.when(removes, F.size(_split(text)) - F.size("kept")).otherwise(0)
     return joined.select(
         *[(F.when(removes, cleaned).otherwise(text) if c == text_col else F.col(f"doc.`{c}`")).alias(c) for c in columns],
