@@ -1,12 +1,14 @@
 """Licence notices in documents, found by diagonal voting.
 
 Every run of ``K`` words of a document is joined with the same runs of known notices.  Hits of one notice that lie on
-one diagonal (document position less notice position) vote for a copy of it there; neighbouring diagonals are merged, so
-that a word added or left out does not break a copy; and a copy counts when enough of the notice's words are covered.
+one diagonal (document position less notice position) vote for a copy of it there.  The words around are then aligned
+with the notice one by one, so that a word added or left out does not break a copy; it counts when enough of the notice's
+words are there, and all that tell licences apart.  Copies on neighbouring diagonals are one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.expressions import computed_once, words
 
 #: Words in a run.
-K = 3
+K = 2
 
 #: Published notices as authors place them in their texts: (label, wording).
 NOTICES = [
@@ -30,15 +32,32 @@ NOTICES = [
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("apache-2.0", "Apache License, Version 2.0"),
+    ("apache-2.0", "Apache License 2.0"),
+    ("apache-2.0", "Apache 2.0 License"),
+    ("apache-2.0", "License: Apache-2.0"),
+    ("bsd", "BSD License"),
+    ("bsd", "BSD 2-Clause"),
+    ("bsd", "BSD 3-Clause"),
+    ("cc-by-nc", "CC BY-NC"),
+    ("cc-by-sa", "CC BY-SA"),
+    ("gpl", "GNU GPL"),
+    ("gpl", "under the GPL"),
+    ("mit", "MIT License"),
+    ("mit", "License: MIT"),
+    ("mit", "Licensed under MIT"),
+    ("mit", "SPDX-License-Identifier: MIT"),
+    ("mpl-2.0", "Mozilla Public License 2.0"),
 ]
+#: Words that tell licences apart: a copy must have those of its notice.
+NAMES = frozenset("2 apache attribution bsd general gpl mit mozilla nc sa".split())
 
 
 def notice_positions(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """All runs of ``K`` words of the notices: notice, label, length in words, position and hash."""
+    """All runs of ``K`` words of the notices: notice, label, its words, position and hash."""
     table = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, label string, body string")
-    worded = computed_once(table, w=words(F.col("body")))
-    runs = worded.select("notice", "label", F.size("w").alias("length"), "w", F.posexplode(_runs(F.col("w"))).alias("at", "hash"))
-    return runs.select("notice", "label", "length", "at", "hash", F.slice("w", F.col("at") + 1, F.lit(K)).alias("run"))
+    worded = computed_once(table, wording=words(F.col("body")))
+    return worded.select("notice", "label", "wording", F.posexplode(_runs(F.col("wording"))).alias("at", "hash"))
 
 
 def _runs(w: Column) -> Column:
@@ -54,6 +73,27 @@ def _places(w: Column, phrase: str) -> Column:
     return F.when(F.array_contains(w, first), places).otherwise(F.array().cast("array<int>"))
 
 
+def align(text: list[str], wording: list[str], slack: int) -> tuple[float, int, int] | None:
+    """The best copy of a wording in a few words of text: covered share, first and last position.
+
+    The words must come in the wording's order, with at most ``slack`` words added or left out between two of them, or
+    half the wording's length if that is less.  None where a word of :data:`NAMES` is missing.
+    """
+    slack = min(slack, len(wording) // 2)
+    ends = []  # best alignment up to each pair of equal words: names, words, start, position in text, position in wording
+    for pos, word in enumerate(text):
+        for at in [i for i, other in enumerate(wording) if other == word]:
+            before = [e for e in ends if e[3] < pos and e[4] < at and abs(pos - at - e[3] + e[4]) <= slack]
+            names, count, start, *_ = max(before, default=(0, 0, pos))
+            ends.append((names + (word in NAMES), count + 1, start, pos, at))
+    names, count, first, last, _ = max(ends, default=(0, 0, 0, 0, 0))
+    return (count / len(wording), first, last) if names == sum(w in NAMES for w in wording) else None
+
+
+def _aligner(slack: int) -> Callable[..., Column]:
+    return F.udf(lambda text, wording: align(text, wording, slack), "covered double, first int, last int")
+
+
 def find_notices(
     spark: SparkSession, texts: DataFrame, notices: list[tuple[str, str]], *, slack: int = 3, coverage: float = 0.8
 ) -> DataFrame:
@@ -61,28 +101,34 @@ def find_notices(
 
     Diagonals at most ``slack`` words apart are one copy; ``coverage`` is the least share of the notice's words.
     """
+    length = F.size("wording")
+    start = F.greatest(F.col("diagonal") - length, F.lit(0))
+    around = F.slice("w", start + 1, F.col("diagonal") + 2 * length - start)
+    # a copy lacks at most this many words, so all other distinct words of the notice stand around it
+    lacking = F.floor(F.round(length * (1 - coverage), 9))
     hits = (
         texts.select("key", "w", F.posexplode(_runs(F.col("w"))).alias("pos", "hash"))
         .join(F.broadcast(notice_positions(spark, notices)), "hash")
-        .filter(F.slice("w", F.col("pos") + 1, F.lit(K)) == F.col("run"))
-        .select("key", "notice", "label", "length", "at", (F.col("pos") - F.col("at")).alias("diagonal"))
+        .withColumn("diagonal", F.col("pos") - F.col("at"))
+        .filter(F.size(F.array_except("wording", around)) <= lacking)
+        .select("key", "notice", "label", "wording", "diagonal", start.alias("start"), around.alias("around"))
     )
-    votes = hits.groupBy("key", "notice", "label", "length", "diagonal").agg(F.collect_set("at").alias("ats"))
+    voted = hits.groupBy("key", "notice", "diagonal").agg(*[F.first(c).alias(c) for c in ("label", "wording", "start", "around")])
+    aligned = voted.withColumn("found", _aligner(slack)("around", "wording")).filter(F.col("found.covered") >= coverage)
     along = Window.partitionBy("key", "notice").orderBy("diagonal")
     apart = (F.col("diagonal") - F.lag("diagonal").over(along) > slack).cast("int")
-    copies = (
-        votes.withColumn("apart", F.coalesce(apart, F.lit(0)))
-        .withColumn("copy", F.sum("apart").over(along))
-        .groupBy("key", "notice", "label", "length", "copy")
-        .agg(
-            F.flatten(F.collect_list("ats")).alias("ats"),
-            F.min(F.col("diagonal") + F.array_min("ats")).alias("first_word"),
-            F.max(F.col("diagonal") + F.array_max("ats") + K - 1).alias("last_word"),
-        )
+    copy = F.struct(
+        "label",
+        (F.col("start") + F.col("found.first")).alias("first_word"),
+        (F.col("start") + F.col("found.last")).alias("last_word"),
+        "found.covered",
     )
-    words_hit = F.array_distinct(F.flatten(F.transform("ats", lambda a: F.sequence(a, a + (K - 1)))))
-    return copies.withColumn("covered", F.size(words_hit) / F.col("length")).filter(F.col("covered") >= coverage).select(
-        "key", "label", "first_word", "last_word", "covered"
+    return (
+        aligned.withColumn("apart", F.coalesce(apart, F.lit(0)))
+        .withColumn("copy", F.sum("apart").over(along))
+        .groupBy("key", "notice", "copy")
+        .agg(F.max_by(copy, "found.covered").alias("best"))
+        .select("key", "best.*")
     )
 
 
