@@ -42,9 +42,14 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
+    """One document of each group of near copies, the one with the smallest id.
+
+    Of rows that repeat both id and text one stays; rows without an id or a text all stay.
+    """
     copies = group_near_duplicates(spark, docs).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    apart = F.when(F.col("doc_id").isNull() | (F.coalesce("text", F.lit("")) == ""), F.monotonically_increasing_id())
+    once = docs.withColumn("_apart", apart).dropDuplicates(["doc_id", "text", "_apart"])
+    return once.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
