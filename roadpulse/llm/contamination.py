@@ -3,7 +3,8 @@
 Items are short and documents long, so the search asks for containment, not resemblance: which share of an item's
 shingles a document holds.  Each item keeps a MinHash sketch, its smallest shingle hashes.  Items are partitioned by
 size, and a partition's sketches are long enough that a document holding the wanted share of an item must hold at
-least one hash of its sketch.  Documents that do are compared with the whole item.
+least one hash of its sketch.  Documents that do are compared with the whole item.  Items shorter than a shingle are
+looked up among the documents' runs of as many words.
 """
 
 from __future__ import annotations
@@ -26,7 +27,22 @@ def item_sketches(items: DataFrame, *, item_col: str, text_col: str, shingle_wor
     # partitions double in size; the largest item of one may lack this many shingles, so one more cannot all be missing
     largest = F.pow(F.lit(2), F.ceil(F.log2(F.size("held"))))
     needed = (F.floor(F.round(largest * (1 - containment), 9)) + 1).cast("int")
-    return sized.filter(F.size("held") > 0).select("item", "held", F.slice("held", F.lit(1), needed).alias("sketch"))
+    return sized.filter(F.size("w") >= shingle_words).select("item", "held", F.slice("held", F.lit(1), needed).alias("sketch"))
+
+
+def _find_short_items(worded: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Pairs of document in ``worded`` (id, w) and item in ``items`` (item, w) whose words stand in it one after the other."""
+    own_length = F.coalesce(*[F.when(F.size("w") == n, shingles(F.col("w"), n)) for n in lengths])
+    posts = items.select("item", F.array_join("w", " ").alias("wording"), F.explode(own_length).alias("hash"))
+    runs = F.flatten(F.array(*[shingles(F.col("w"), n) for n in lengths]))
+    spaced = lambda text: F.concat(F.lit(" "), text, F.lit(" "))
+    return (
+        worded.select("id", "w", F.explode(runs).alias("hash"))
+        .join(F.broadcast(posts), "hash")
+        .filter(F.contains(spaced(F.array_join("w", " ")), spaced(F.col("wording"))))
+        .select("id", "item", F.lit(1).cast("bigint").alias("n_shingles"), F.lit(1.0).alias("share"))
+        .distinct()
+    )
 
 
 def find_items(
@@ -45,20 +61,24 @@ def find_items(
     Returns the ids, ``n_shingles`` of the item and the ``containment`` found.  ``items`` is the query set: it is
     worked through in blocks of :data:`ITEMS_AT_A_TIME`, each compared with all documents.
 
-    A text of fewer than ``shingle_words`` words is one shingle, so a very short item is found only in documents that
-    consist of it; null, empty and wordless texts match nothing; repeated rows with one id give one pair; other columns
-    are ignored.
+    An item of fewer than ``shingle_words`` words counts as one shingle and is found where all its words stand one after
+    the other; null, empty and wordless texts match nothing; repeated rows with one id give one pair; other columns are
+    ignored.
     """
     sketches = item_sketches(
         items, item_col=item_col, text_col=item_text_col, shingle_words=shingle_words, containment=containment
     )
-    blocks = max(1, -(-items.count() // ITEMS_AT_A_TIME))
+    item_words = computed_once(items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("body")), w=words(F.col("body")))
+    sizes = item_words.select(F.least(F.size("w"), F.lit(shingle_words)).alias("size")).groupBy("size").count().collect()
+    lengths = sorted(r["size"] for r in sizes if 0 < r["size"] < shingle_words)
+    blocks = max(1, -(-sum(r["count"] for r in sizes) // ITEMS_AT_A_TIME))
     worded = computed_once(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")), w=words(F.col("body")))
     held = computed_once(worded.select("id", "w"), in_doc=shingles(F.col("w"), shingle_words)).select("id", "in_doc")
     posted = held.select("id", "in_doc", F.explode("in_doc").alias("hash"))
     found = []
     for block in range(blocks):
-        part = sketches.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
+        in_block = F.pmod(F.xxhash64("item"), F.lit(blocks)) == block
+        part = sketches.filter(in_block)
         posts = part.select("item", "held", F.explode("sketch").alias("hash"))
         share = F.size(F.array_intersect("held", "in_doc")) / F.size("held")
         found.append(
@@ -67,6 +87,9 @@ def find_items(
             .filter(F.col("share") >= containment)
             .distinct()
         )
+        if lengths:
+            short = item_words.filter(in_block & F.size("w").isin(lengths)).select("item", "w")
+            found.append(_find_short_items(worded.select("id", "w"), short, lengths))
     return reduce(DataFrame.unionByName, found).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), "n_shingles", F.col("share").alias("containment")
     )
