@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.delay import reading_delay as _reading_delay
-from roadpulse.operators.delay import readings_with_delay, weighted_delays
+from roadpulse.operators.delay import delay_totals, readings_with_delay
 from roadpulse.operators.episodes import (
     DISTINCT_EPISODE_CTES_SQL,
     EPISODE_CTES_SQL,
@@ -25,12 +25,10 @@ from roadpulse.operators.episodes import (
     sessions_from_slow,
     summary_from_sessions,
 )
-from roadpulse.operators.profile import (
-    DELAYED_CTES_SQL,
-    segment_day_profile,
-    tier_from_profile,
-)
+from roadpulse.operators.profile import DELAYED_CTES_SQL, tier_from_profile
+from roadpulse.operators.profile import daily_counts as _daily_counts
 from roadpulse.operators.profile import segment_coverage as _segment_coverage
+from roadpulse.operators.profile import tier_profile as _tier_profile
 from roadpulse.operators.slow import slow_minute_lists as _slow_minute_lists
 from roadpulse.operators.slow import slow_readings as _slow_readings
 from roadpulse.plans import approx as _approx
@@ -230,8 +228,8 @@ def _current_delayed(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings_with_delay(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE))
 
 
-def _current_weighted(spark: SparkSession, data_dir: str, by: dict | None = None) -> DataFrame:
-    return weighted_delays(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE), by=by)
+def _current_totals(spark: SparkSession, data_dir: str, by: dict | None = None) -> DataFrame:
+    return delay_totals(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE), by=by)
 
 
 def reading_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,12 +243,12 @@ FROM delayed"""
 
 
 def _current_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_day_profile(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE))
+    return _tier_profile(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE))
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings per mapped segment and day, any tier."""
-    return _current_profile(spark, data_dir).select("segment_id", "date", "total_count")
+    return _daily_counts(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE))
 
 
 DAILY_COUNTS_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -259,7 +257,7 @@ SELECT segment_id, date, count(*) AS total_count FROM delayed GROUP BY segment_i
 
 def tier_10_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """History-only (score 10) valid readings per segment-day."""
-    return tier_from_profile(_current_profile(spark, data_dir), 10)
+    return _daily_counts(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE), tier=10)
 
 
 TIER_10_COUNTS_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -299,8 +297,7 @@ TIER_PROFILE_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + "\nSELECT * FROM pr
 def segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mapped segment with its daily counts, silent segments with a NULL date."""
     segments = release_segments(spark, data_dir, CURRENT_RELEASE)
-    counts = segment_day_profile(current_readings(spark, data_dir), segments).select("segment_id", "date", "total_count")
-    return _segment_coverage(segments, counts)
+    return _segment_coverage(segments, _daily_counts(current_readings(spark, data_dir), segments))
 
 
 SEGMENT_COVERAGE_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -546,7 +543,7 @@ DIALECT_CONSISTENCY_CHECK_SQL = (
 
 def hourly_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment, day and hour: readings, mean and lowest speed, slow readings."""
-    return _net.hourly_speed_profile(_current_weighted(spark, data_dir, _net.by_hour()))
+    return _net.hourly_speed_profile(_current_totals(spark, data_dir, _net.by_hour()))
 
 
 HOURLY_SPEED_PROFILE_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -557,7 +554,7 @@ FROM delayed GROUP BY ALL"""
 
 def slow_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of valid readings that are slow, per day and hour."""
-    return _net.slow_share_by_hour(_current_weighted(spark, data_dir, _net.by_hour()))
+    return _net.slow_share_by_hour(_current_totals(spark, data_dir, _net.by_hour()))
 
 
 SLOW_SHARE_BY_HOUR_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -569,7 +566,7 @@ FROM (SELECT date, CAST(minute // 60 AS INTEGER) AS hour, count(*) AS readings,
 
 def tier_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's valid data comes from each quality tier."""
-    return _net.tier_mix_by_day(_current_weighted(spark, data_dir, _net.by_score()))
+    return _net.tier_mix_by_day(_current_totals(spark, data_dir, _net.by_score()))
 
 
 TIER_MIX_BY_DAY_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -579,7 +576,7 @@ FROM (SELECT date, score, count(*) AS readings, count(DISTINCT segment_id) AS se
 
 def segment_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the twenty segments with the most delay against free-flow speed."""
-    return _net.segment_delay_ranking(_current_weighted(spark, data_dir))
+    return _net.segment_delay_ranking(_current_totals(spark, data_dir))
 
 
 SEGMENT_DELAY_RANKING_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """
@@ -632,9 +629,9 @@ HAVING count(DISTINCT date) = (SELECT count(DISTINCT date) FROM readings WHERE d
 def daily_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per day: readings, segments, covered segments, slow readings, episodes, delay."""
     readings = current_readings(spark, data_dir)
-    weighted = weighted_delays(readings, release_segments(spark, data_dir, CURRENT_RELEASE))
+    totals = delay_totals(readings, release_segments(spark, data_dir, CURRENT_RELEASE))
     slow = _slow_readings(readings)
-    return _net.daily_network_summary(weighted, slow, detect_episodes(slow))
+    return _net.daily_network_summary(totals, slow, detect_episodes(slow))
 
 
 DAILY_NETWORK_SUMMARY_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED, _EPISODES) + """
@@ -652,8 +649,8 @@ GROUP BY p.date"""
 def segment_totals_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per segment over all days: covered days, readings, delays, episodes and minutes."""
     readings = current_readings(spark, data_dir)
-    weighted = weighted_delays(readings, release_segments(spark, data_dir, CURRENT_RELEASE))
-    return _net.segment_totals_all_days(weighted, detect_episodes(_slow_readings(readings)))
+    totals = delay_totals(readings, release_segments(spark, data_dir, CURRENT_RELEASE))
+    return _net.segment_totals_all_days(totals, detect_episodes(_slow_readings(readings)))
 
 
 SEGMENT_TOTALS_ALL_DAYS_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED, _EPISODES) + """
@@ -670,8 +667,8 @@ def road_delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily delay and episode totals per road and direction."""
     readings = current_readings(spark, data_dir)
     segments = release_segments(spark, data_dir, CURRENT_RELEASE)
-    weighted = weighted_delays(readings, segments)
-    return _net.road_delay_rollup(weighted, detect_episodes(_slow_readings(readings)), segments)
+    totals = delay_totals(readings, segments)
+    return _net.road_delay_rollup(totals, detect_episodes(_slow_readings(readings)), segments)
 
 
 ROAD_DELAY_ROLLUP_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED, _EPISODES) + """
@@ -700,8 +697,8 @@ GROUP BY s.county, e.date"""
 def episode_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay accrued during each bottleneck episode from the valid readings inside it."""
     readings = current_readings(spark, data_dir)
-    weighted = weighted_delays(readings, release_segments(spark, data_dir, CURRENT_RELEASE), by=_net.by_minute())
-    return _net.episode_delay(detect_episodes(_slow_readings(readings)), weighted)
+    totals = delay_totals(readings, release_segments(spark, data_dir, CURRENT_RELEASE), by=_net.by_minute())
+    return _net.episode_delay(detect_episodes(_slow_readings(readings)), totals)
 
 
 EPISODE_DELAY_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED, _EPISODES) + """

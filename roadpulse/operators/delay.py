@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.delay import SLOW_RATIO, delay_hours, floor_at_zero, is_slow
 from roadpulse.operators.dimension import join_segments
+from roadpulse.schema import KEY
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
@@ -48,43 +49,26 @@ def reading_delay(readings: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def weighted_delays(
+def delay_totals(
     readings: DataFrame,
     segments: DataFrame,
     by: dict | None = None,
     ratio: float = SLOW_RATIO,
 ) -> DataFrame:
-    """Valid readings on mapped segments as weighted rows for delay rollups.
+    """Totals of valid readings on mapped segments, one row per segment, day and group.
 
-    Columns: ``segment_id, date``, the extra grouping columns ``by`` (name ->
-    expression over canonical readings), and ``n`` (readings), ``speed_sum``,
-    ``speed_min``, ``slow_n`` (readings below ``ratio`` of free flow),
-    ``reference_delay`` and ``average_delay`` (summed, floored per reading,
-    NULL when every delay is NULL).  Rollups sum these columns.
-
-    Readings first collapse per group and distinct combination of the values
-    that decide delay -- an aggregate that combines map-side, so a hot segment
-    shrinks before the join -- and each combination's delay is weighted by its
-    count.
+    ``by`` names further grouping columns (name -> expression over canonical readings).  Per group: ``n`` (readings),
+    ``speed_sum``, ``speed_min``, ``slow_n`` (readings below ``ratio`` of free flow), ``reference_delay`` and
+    ``average_delay`` (summed, floored per reading, NULL when every delay is NULL).  Coarser rollups sum these columns.
     """
     by = by or {}
-    valid = valid_readings(readings).withColumns(by) if by else valid_readings(readings)
-    keys = ["segment_id", "date", *by]
-    lengths = segments.select("segment_id", "miles")
     slow = F.coalesce(is_slow(F.col("speed"), F.col("reference_speed"), ratio), F.lit(False))
-    travel, miles = F.col("travel_minutes"), F.col("miles")
-    ref_delay = floor_at_zero(delay_hours(travel, miles, F.col("reference_speed")))
-    avg_delay = floor_at_zero(delay_hours(travel, miles, F.col("average_speed")))
-    combos = valid.groupBy(*keys, "travel_minutes", "reference_speed", "average_speed").agg(
+    delayed = readings_with_delay(readings, segments)
+    return delayed.groupBy(*KEY, *[expression.alias(name) for name, expression in by.items()]).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("speed").alias("speed_sum"),
         F.min("speed").alias("speed_min"),
         F.count_if(slow).alias("slow_n"),
-    )
-    joined = combos.join(lengths, "segment_id")
-    n = F.col("n")
-    return joined.select(
-        *keys, "n", "speed_sum", "speed_min", "slow_n",
-        (ref_delay * n).alias("reference_delay"),
-        (avg_delay * n).alias("average_delay"),
+        F.sum("reference_delay").alias("reference_delay"),
+        F.sum("average_delay").alias("average_delay"),
     )

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.operators.delay import readings_with_delay, valid_readings
 from roadpulse.schema import KEY, TIER_STAT_FIELDS
 
-TIERS_WITH_STATS = (20, 30)
-
 
 def in_tier(tier: int) -> Column:
     """Whether a reading has quality score ``tier`` (10, 20 or 30)."""
@@ -40,71 +39,22 @@ def tier_stat_columns(tier: int, confidence: bool = False) -> list[Column]:
     return cols
 
 
-# Reading values that, with the segment's length, decide a reading's delays.
-DELAY_INPUTS = ["score", "travel_minutes", "reference_speed", "average_speed"]
-
-
-def tier_profile_by_value(valid: DataFrame, segments: DataFrame) -> DataFrame:
-    """``tier_profile`` from readings collapsed before they meet the segment table.
-
-    Valid readings first collapse to one row per segment-day and distinct
-    combination of the values that decide their delays, with counts and
-    partial sums -- an aggregate that combines map-side, so a hot segment
-    whose readings repeat values shrinks before the shuffle join.  Delays
-    are then computed once per combination and weighted by its count.
-    Results equal ``tier_profile(readings_with_delay(...))``.
-    """
-    from roadpulse.functions.delay import delay_hours, floor_at_zero
-
-    combos = valid.groupBy(*KEY, *DELAY_INPUTS).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("speed").alias("speed_sum"),
-        F.sum("confidence").alias("confidence_sum"),
-        F.count("confidence").alias("confidence_n"),
-    )
-    joined = combos.join(segments.select("segment_id", "miles"), "segment_id")
-    n = F.col("n")
-    travel, miles = F.col("travel_minutes"), F.col("miles")
-    weighted = joined.withColumns(
-        {
-            "reference_delay": floor_at_zero(delay_hours(travel, miles, F.col("reference_speed"))) * n,
-            "average_delay": floor_at_zero(delay_hours(travel, miles, F.col("average_speed"))) * n,
-        }
-    )
-
-    def mean_of(field: str, member: Column) -> Column:
-        present = member & F.col(field).isNotNull()
-        return F.try_divide(F.sum(F.when(present, F.col(field) * n)), F.sum(F.when(present, n)))
-
-    aggs = [F.sum(n).cast("bigint").alias("total_count"), F.sum(F.when(in_tier(10), n)).cast("bigint").alias("count_10")]
-    for tier in TIERS_WITH_STATS:
-        member = in_tier(tier)
-        aggs.append(F.sum(F.when(member, n)).cast("bigint").alias(f"count_{tier}"))
-        aggs.append(F.try_divide(F.sum(F.when(member, F.col("speed_sum"))), F.sum(F.when(member, n))).alias(f"speed_{tier}"))
-        for f in TIER_STAT_FIELDS[1:]:
-            aggs.append(mean_of(f, member).alias(f"{f}_{tier}"))
-        aggs.append(F.sum(F.when(member, F.col("reference_delay"))).alias(f"reference_delay_{tier}"))
-        aggs.append(F.sum(F.when(member, F.col("average_delay"))).alias(f"average_delay_{tier}"))
-    aggs.append(
-        F.try_divide(
-            F.sum(F.when(in_tier(30), F.col("confidence_sum"))),
-            F.sum(F.when(in_tier(30), F.col("confidence_n"))),
-        ).alias("confidence_30")
-    )
-    return weighted.groupBy(*KEY).agg(*aggs)
-
-
-def daily_counts(delayed: DataFrame) -> DataFrame:
-    """Valid readings per segment and day, whatever their tier."""
-    return delayed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("total_count"))
+def daily_counts(readings: DataFrame, segments: DataFrame, tier: int | None = None) -> DataFrame:
+    """Valid readings per mapped segment and day, of one tier or of all; counted before the map is looked at."""
+    valid = valid_readings(readings)
+    name = "total_count"
+    if tier is not None:
+        valid, name = valid.filter(in_tier(tier)), f"count_{tier}"
+    counts = valid.groupBy(*KEY).agg(F.count(F.lit(1)).alias(name))
+    return counts.join(segments.select("segment_id"), "segment_id", "left_semi")
 
 
-def tier_profile(delayed: DataFrame) -> DataFrame:
-    """Every tier statistic of a segment-day side by side, before any coverage filter.
+def tier_profile(readings: DataFrame, segments: DataFrame) -> DataFrame:
+    """Every tier statistic of a segment-day side by side, for segment-days with valid readings on mapped segments.
 
     A tier without readings leaves its columns NULL, its count included.
     """
-    return delayed.groupBy(*KEY).agg(
+    return readings_with_delay(readings, segments).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("total_count"),
         _tier_count(10).alias("count_10"),
         *tier_stat_columns(20),
@@ -112,21 +62,6 @@ def tier_profile(delayed: DataFrame) -> DataFrame:
     )
 
 
-def tier_counts(delayed: DataFrame, tier: int = 10) -> DataFrame:
-    """Readings of one tier per segment-day that has any."""
-    return (
-        delayed.filter(in_tier(tier))
-        .groupBy(*KEY)
-        .agg(F.count(F.lit(1)).alias(f"count_{tier}"))
-    )
-
-
-def tier_stats(delayed: DataFrame, tier: int) -> DataFrame:
-    """Count, mean speeds and travel time, and summed delays of one tier per segment-day."""
-    stats = delayed.filter(in_tier(tier)).groupBy(*KEY).agg(*tier_stat_columns(tier, confidence=tier == 30))
-    return stats
-
-
 def segment_coverage(segments: DataFrame, counts: DataFrame) -> DataFrame:
     """Every mapped segment with its daily counts; a silent segment gets one row with NULL date."""
     return segments.select("segment_id").join(counts, "segment_id", "left").select(
@@ -166,17 +101,6 @@ DELAYED_CTES_SQL = """delayed AS (
 )"""
 
 
-def segment_day_profile(readings: DataFrame, segments: DataFrame) -> DataFrame:
-    """Tier profile of every segment-day with valid readings on mapped segments.
-
-    Readings collapse by their delay inputs before the join with the map
-    (``tier_profile_by_value``), so a hot segment is small when it is shuffled.
-    """
-    from roadpulse.operators.delay import valid_readings
-
-    return tier_profile_by_value(valid_readings(readings), segments)
-
-
 def tier_from_profile(profile: DataFrame, tier: int) -> DataFrame:
     """The columns of one tier for segment-days that have readings of it."""
     cols = [c for c in profile.columns if c.endswith(f"_{tier}")]

@@ -29,23 +29,25 @@ def by_hour() -> dict:
     return {"hour": F.floor(F.col("minute") / 60).cast("int")}
 
 
-def hourly_speed_profile(weighted: DataFrame) -> DataFrame:
+def hourly_speed_profile(totals: DataFrame) -> DataFrame:
     """Per segment, day and hour: readings, mean and lowest speed, slow readings.
 
-    ``weighted`` is ``weighted_delays(..., by=by_hour())``.
+    ``totals`` is ``delay_totals(..., by=by_hour())``.
     """
-    return weighted.groupBy(*KEY, "hour").agg(
-        F.sum("n").alias("readings"),
-        (F.sum("speed_sum") / F.sum("n")).alias("mean_speed"),
-        F.min("speed_min").alias("min_speed"),
-        F.sum("slow_n").alias("slow_readings"),
+    return totals.select(
+        *KEY,
+        "hour",
+        F.col("n").alias("readings"),
+        (F.col("speed_sum") / F.col("n")).alias("mean_speed"),
+        F.col("speed_min").alias("min_speed"),
+        F.col("slow_n").alias("slow_readings"),
     )
 
 
-def slow_share_by_hour(weighted: DataFrame) -> DataFrame:
+def slow_share_by_hour(totals: DataFrame) -> DataFrame:
     """Share of valid readings that are slow, per day and hour across the network (``by=by_hour()``)."""
     return (
-        weighted.groupBy("date", "hour")
+        totals.groupBy("date", "hour")
         .agg(F.sum("n").alias("readings"), F.sum("slow_n").alias("slow"))
         .withColumn("slow_share", F.col("slow") / F.col("readings"))
     )
@@ -56,23 +58,19 @@ def by_score() -> dict:
     return {"score": F.col("score")}
 
 
-def tier_mix_by_day(weighted: DataFrame) -> DataFrame:
+def tier_mix_by_day(totals: DataFrame) -> DataFrame:
     """Per day and score (NULL its own group): readings, segments and share of the day's readings (``by=by_score()``)."""
-    per_score = weighted.groupBy("date", "score").agg(
+    per_score = totals.groupBy("date", "score").agg(
         F.sum("n").alias("readings"), F.count_distinct("segment_id").alias("segments")
     )
     day_total = F.sum("readings").over(Window.partitionBy("date"))
     return per_score.withColumn("share", F.col("readings") / day_total)
 
 
-def segment_delay_ranking(weighted: DataFrame, k: int = 20) -> DataFrame:
+def segment_delay_ranking(totals: DataFrame, k: int = 20) -> DataFrame:
     """Per day, the ``k`` segments with the most delay against free-flow speed."""
-    per_seg = (
-        weighted.groupBy(*KEY)
-        .agg(F.sum("reference_delay").alias("reference_delay"), F.sum("n").alias("readings"))
-        .filter(F.col("reference_delay").isNotNull())
-    )
-    ranked = top_k(per_seg, ["date"], [F.col("reference_delay").desc(), F.col("segment_id").asc()], k)
+    with_delay = totals.filter(F.col("reference_delay").isNotNull()).withColumn("readings", F.col("n"))
+    ranked = top_k(with_delay, ["date"], [F.col("reference_delay").desc(), F.col("segment_id").asc()], k)
     return ranked.select("date", F.col("rank").cast("int"), "segment_id", "reference_delay", "readings")
 
 
@@ -108,13 +106,10 @@ def recurring_bottlenecks(episodes: DataFrame, readings: DataFrame) -> DataFrame
 
 
 def daily_network_summary(
-    weighted: DataFrame, slow: DataFrame, episodes: DataFrame, min_readings: int = 5
+    totals: DataFrame, slow: DataFrame, episodes: DataFrame, min_readings: int = 5
 ) -> DataFrame:
     """One line per day: readings, segments, well-covered segments, slow readings, episodes, delay."""
-    per_seg = weighted.groupBy(*KEY).agg(
-        F.sum("n").alias("n"), F.sum("reference_delay").alias("reference_delay")
-    )
-    per_day = per_seg.groupBy("date").agg(
+    per_day = totals.groupBy("date").agg(
         F.sum("n").cast("bigint").alias("valid_readings"),
         F.count(F.lit(1)).alias("segments"),
         F.count_if(F.col("n") > min_readings).alias("covered_segments"),
@@ -137,9 +132,9 @@ def daily_network_summary(
     )
 
 
-def segment_totals_all_days(weighted: DataFrame, episodes: DataFrame) -> DataFrame:
+def segment_totals_all_days(totals: DataFrame, episodes: DataFrame) -> DataFrame:
     """Totals per segment over every day of the input."""
-    per_seg = weighted.groupBy("segment_id").agg(
+    per_seg = totals.groupBy("segment_id").agg(
         F.count_distinct("date").alias("days"),
         F.sum("n").alias("total_count"),
         F.sum("reference_delay").alias("reference_delay"),
@@ -164,15 +159,14 @@ def road_key(name: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(name, r"\s+", " ")))
 
 
-def road_delay_rollup(weighted: DataFrame, episodes: DataFrame, segments: DataFrame) -> DataFrame:
+def road_delay_rollup(totals: DataFrame, episodes: DataFrame, segments: DataFrame) -> DataFrame:
     """Per road, direction and day: segments with delay rows, summed delay and episodes on them."""
-    per_seg = weighted.groupBy(*KEY).agg(F.sum("reference_delay").alias("reference_delay"))
     eps = episodes.groupBy(*KEY).agg(F.count(F.lit(1)).alias("episodes"))
     roads = (
         segments.select("segment_id", road_key(F.col("road_name")).alias("road"), "bearing")
     )
     return (
-        per_seg.join(eps, KEY, "left")
+        totals.join(eps, KEY, "left")
         .join(roads, "segment_id")
         .groupBy("road", "bearing", "date")
         .agg(
@@ -205,23 +199,16 @@ def by_minute() -> dict:
     return {"minute": F.col("minute")}
 
 
-def episode_delay(episodes: DataFrame, weighted: DataFrame) -> DataFrame:
+def episode_delay(episodes: DataFrame, totals: DataFrame) -> DataFrame:
     """Delay accrued inside each episode's time span, from the valid readings within it.
 
     Episodes of one segment-day never overlap, so each minute belongs to at
     most one episode: episodes are unrolled into their minutes (at most 1,440
     rows per segment-day) and meet per-minute reading aggregates in an
     equi-join on (segment, day, minute) -- no range join and no pairing of
-    readings with every episode of their day.  ``weighted`` is
-    ``weighted_delays(..., by=by_minute())``.
+    readings with every episode of their day.  ``totals`` is
+    ``delay_totals(..., by=by_minute())``.
     """
-    per_minute = weighted.groupBy(*KEY, "minute").agg(
-        F.sum("n").alias("n"),
-        F.sum("reference_delay").alias("rd"),
-        F.sum("average_delay").alias("ad"),
-        F.sum("speed_sum").alias("sp"),
-        F.sum("n").alias("sn"),
-    )
     minutes = episodes.select(
         *KEY,
         "episode_no",
@@ -230,13 +217,13 @@ def episode_delay(episodes: DataFrame, weighted: DataFrame) -> DataFrame:
         F.explode(F.sequence("start_minute", "end_minute")).alias("minute"),
     )
     return (
-        minutes.join(per_minute, [*KEY, "minute"], "left")
+        minutes.join(totals, [*KEY, "minute"], "left")
         .groupBy(*KEY, "episode_no", "start_minute", "end_minute")
         .agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("readings"),
-            F.sum("rd").alias("reference_delay"),
-            F.sum("ad").alias("average_delay"),
-            (F.sum("sp") / F.sum("sn")).alias("mean_speed"),
+            F.sum("reference_delay").alias("reference_delay"),
+            F.sum("average_delay").alias("average_delay"),
+            (F.sum("speed_sum") / F.sum("n")).alias("mean_speed"),
         )
     )
 

@@ -6,9 +6,8 @@ that segment-day.  Episodes come from the raw feed -- a speed of 0 is slow but
 never counted -- and are keyed by segment *and* date, so a run over many
 days gives each day its own episodes.
 
-Plan shape: two scans of the feed.  The valid branch collapses readings by
-the values that decide their delay, joins the segment lengths and aggregates
-per segment-day; the slow branch collapses to per-minute counts, then runs
+Plan shape: two scans of the feed.  The valid branch joins the segment lengths
+and aggregates per segment-day; the slow branch collapses to per-minute counts, then runs
 windows over at most 1,440 rows per segment-day.  The two meet in one join of
 aggregates.
 """
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.delay import SLOW_RATIO
 from roadpulse.operators.episodes import MAX_GAP, MIN_RUN, sessions_from_slow, summary_from_sessions
-from roadpulse.operators.profile import segment_day_profile
+from roadpulse.operators.profile import tier_profile
 from roadpulse.operators.slow import slow_readings
 from roadpulse.schema import (
     BASIC_REPORT_COLUMNS,
@@ -72,7 +71,7 @@ def daily_report(
     """
     if detail not in DETAIL_COLUMNS:
         raise ValueError(f"detail must be one of {sorted(DETAIL_COLUMNS)}")
-    profile = well_covered(segment_day_profile(readings, segments), min_readings)
+    profile = well_covered(tier_profile(readings, segments), min_readings)
     sessions = sessions_from_slow(slow_readings(readings, ratio), min_run, max_gap, distinct_minutes)
     first = 0 if detail == "basic" else 2
     summary = summary_from_sessions(sessions, first=first, ends=detail == "spans")
