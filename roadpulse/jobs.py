@@ -1,14 +1,14 @@
 """Runnable jobs over a folder of input tables.
 
 Each job takes a session and the folder holding ``speed_feed``,
-``legacy_feed`` and ``segment_map`` (one Parquet table each) and returns a
-DataFrame.  Jobs that also write files put them in a fresh folder under the
+``legacy_feed``, ``spring_feed`` and ``segment_map`` (one Parquet table each)
+and returns a DataFrame.  Jobs that also write files put them in a fresh folder under the
 session's ``spark.checkpoint.dir``.  Where a job's result can be stated in
 plain SQL, a ``*_SQL`` constant beside it states it in DuckDB's dialect over
-the three raw tables; the tests compare the two.
+the raw tables; the tests compare the two.
 
 Feed and map pairing: the older feed goes with map release ``18_1``, the
-current feed with ``18_2``.
+current feed with ``18_2`` and the spring feed with ``20_1``.
 """
 
 from __future__ import annotations
@@ -36,7 +36,11 @@ from roadpulse.plans import network as _net
 from roadpulse.plans import quality as _quality
 from roadpulse.plans import ingest as _ingest
 from roadpulse.streaming import feed as _stream
+from roadpulse.plans import jams as _jams
+from roadpulse.plans import map_history as _history
 from roadpulse.plans import models as _models
+from roadpulse.plans import travel_times as _travel
+from roadpulse.plans.periods import period_changes
 from roadpulse.plans.report import daily_report, query_report, read_report, write_report
 from roadpulse.schema import (
     BASIC_REPORT_COLUMNS,
@@ -50,11 +54,13 @@ from roadpulse.sources.feeds import (
     READINGS_CURRENT_SQL,
     READINGS_CURRENT_WITH_TEXT_SQL,
     READINGS_LEGACY_SQL,
+    READINGS_SPRING_SQL,
     canonical_readings,
 )
 from roadpulse.sources.segments import (
     SEGMENTS_18_1_SQL,
     SEGMENTS_18_2_SQL,
+    SEGMENTS_20_1_SQL,
     SEGMENT_RELEASE_SQL_TEMPLATE,
 )
 from roadpulse.sources import segments as _segments
@@ -66,6 +72,7 @@ from roadpulse.workspace import materialize, run_dir
 
 LEGACY_RELEASE = "18_1"
 CURRENT_RELEASE = "18_2"
+SPRING_RELEASE = "20_1"
 
 
 # ---------------------------------------------------------------- inputs
@@ -79,6 +86,10 @@ def legacy_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_readings(load_table(spark, data_dir, "legacy_feed"), "legacy")
 
 
+def spring_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return canonical_readings(load_table(spark, data_dir, "spring_feed"), "current")
+
+
 def release_segments(spark: SparkSession, data_dir: str, release: str) -> DataFrame:
     segments, _ = _segment_map_release(load_table(spark, data_dir, "segment_map"), release)
     return segments
@@ -92,6 +103,8 @@ _CURRENT = ("readings", READINGS_CURRENT_SQL)
 _LEGACY = ("readings", READINGS_LEGACY_SQL)
 _SEG_CURRENT = ("segments", SEGMENTS_18_2_SQL)
 _SEG_LEGACY = ("segments", SEGMENTS_18_1_SQL)
+_SPRING = ("readings", READINGS_SPRING_SQL)
+_SEG_SPRING = ("segments", SEGMENTS_20_1_SQL)
 _EPISODES = ("", EPISODE_CTES_SQL)
 _DELAYED = ("", DELAYED_CTES_SQL)
 
@@ -993,3 +1006,156 @@ covered AS (SELECT d.dialect, d.date, l.release, count(*) AS covered FROM days d
 SELECT c.dialect, c.date, c.release, p.feed_segments, c.covered, c.covered / p.feed_segments AS share,
        row_number() OVER (PARTITION BY c.dialect, c.date ORDER BY c.covered DESC, c.release) = 1 AS best
 FROM covered c JOIN per_day p USING (dialect, date)"""
+
+
+# ---------------------------------------------------------------- roads, jams and map history
+
+_ROAD_SQL = "lower(trim(regexp_replace({name}, '\\s+', ' ', 'g')))"
+
+
+def segment_map_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every map segment, from a stored history that releases are added to one at a time."""
+    path = run_dir(spark, "segment_map_history")
+    releases = [LEGACY_RELEASE, CURRENT_RELEASE, SPRING_RELEASE]
+    for release in [*releases, releases[-1]]:
+        _history.load_release(spark, path, release_segments(spark, data_dir, release), release)
+    return _history.read_history(spark, path)
+
+
+SEGMENT_MAP_HISTORY_SQL = f"""WITH listed AS (
+  SELECT 1 AS n, '18_1' AS release, * FROM ({SEGMENTS_18_1_SQL}) a UNION ALL
+  SELECT 2 AS n, '18_2' AS release, * FROM ({SEGMENTS_18_2_SQL}) b UNION ALL
+  SELECT 3 AS n, '20_1' AS release, * FROM ({SEGMENTS_20_1_SQL}) c
+), named AS (
+  SELECT n, release, segment_id, {{'miles': miles, 'road': {_ROAD_SQL.format(name="road_name")}, 'bearing': bearing,
+         'frc': frc, 'county': county}} AS v FROM listed
+), versions AS (
+  SELECT a.*, (SELECT count(*) FROM named s LEFT JOIN named p ON p.segment_id = s.segment_id AND p.n = s.n - 1
+               WHERE s.segment_id = a.segment_id AND s.n <= a.n AND (p.n IS NULL OR p.v IS DISTINCT FROM s.v)) AS version
+  FROM named a
+)
+SELECT segment_id, CAST(version AS INTEGER) AS version, min(release) AS first_release, max(release) AS last_release,
+       max(release) = '20_1' AS is_current, any_value(v.miles) AS miles, any_value(v.road) AS road,
+       any_value(v.bearing) AS bearing, any_value(v.frc) AS frc, any_value(v.county) AS county
+FROM versions GROUP BY segment_id, version"""
+
+
+def _spring_jam_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    episodes = detect_episodes(_slow_readings(spring_readings(spark, data_dir)))
+    return _jams.jam_members(episodes, release_segments(spark, data_dir, SPRING_RELEASE))
+
+
+def road_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bottlenecks that overlap in time on one road and direction, joined into jams with their span and peak."""
+    return _jams.road_jams(_spring_jam_members(spark, data_dir))
+
+
+# Jams by way of every minute of the day that some episode covers.
+_JAM_CTES_SQL = f"""placed AS (
+  SELECT e.*, {_ROAD_SQL.format(name="s.road_name")} AS road, s.bearing, s.miles
+  FROM episodes e JOIN segments s ON s.segment_id = e.segment_id
+  WHERE {_ROAD_SQL.format(name="s.road_name")} <> '' AND s.bearing IS NOT NULL
+), covered AS (
+  SELECT road, bearing, date, minute, count(DISTINCT segment_id) AS active, bool_or(minute > start_minute) AS continues
+  FROM (SELECT *, unnest(range(start_minute, end_minute + 1)) AS minute FROM placed) u GROUP BY ALL
+), jam_minutes AS (
+  SELECT *, CAST(sum((NOT continues)::INT) OVER (PARTITION BY road, bearing, date ORDER BY minute) AS INTEGER) AS jam_no
+  FROM covered
+)"""
+ROAD_JAMS_SQL = _with(_SPRING, _SEG_SPRING, _EPISODES, ("", _JAM_CTES_SQL)) + """
+SELECT j.road, j.bearing, j.date, j.jam_no, CAST(j.start_minute AS INTEGER) AS start_minute,
+       CAST(j.end_minute AS INTEGER) AS end_minute,
+       count(*) AS episodes, count(DISTINCT p.segment_id) AS segments, j.peak_segments, CAST(j.peak_minute AS INTEGER) AS peak_minute
+FROM (SELECT road, bearing, date, jam_no, min(minute) AS start_minute, max(minute) AS end_minute,
+             max(active) AS peak_segments, arg_max(minute, active * 2000 - minute) AS peak_minute
+      FROM jam_minutes GROUP BY ALL) j
+JOIN placed p ON p.road = j.road AND p.bearing = j.bearing AND p.date = j.date
+             AND p.start_minute BETWEEN j.start_minute AND j.end_minute
+GROUP BY j.road, j.bearing, j.date, j.jam_no, j.start_minute, j.end_minute, j.peak_segments, j.peak_minute"""
+
+
+def road_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each road takes from end to end, per direction and quarter hour."""
+    return _travel.road_travel_times(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE))
+
+
+ROAD_TRAVEL_TIMES_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + f""",
+roads AS (
+  SELECT segment_id, miles, {_ROAD_SQL.format(name="road_name")} AS road, bearing FROM segments
+  WHERE miles > 0 AND {_ROAD_SQL.format(name="road_name")} <> '' AND bearing IS NOT NULL
+), times AS (
+  SELECT segment_id, date, CAST(minute // 15 AS INTEGER) AS quarter, avg(travel_minutes) AS travel_minutes
+  FROM delayed WHERE travel_minutes IS NOT NULL GROUP BY ALL
+)
+SELECT r.road, r.bearing, t.date, t.quarter, sum(r.miles) AS measured_miles, any_value(w.road_miles) AS road_miles,
+       sum(t.travel_minutes) * any_value(w.road_miles) / sum(r.miles) AS travel_minutes
+FROM times t JOIN roads r ON r.segment_id = t.segment_id
+JOIN (SELECT road, bearing, sum(miles) AS road_miles FROM roads GROUP BY ALL) w ON w.road = r.road AND w.bearing = r.bearing
+GROUP BY r.road, r.bearing, t.date, t.quarter"""
+
+
+def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each segment's slow trips stay below one and a half times its normal ones, by period of the week.
+
+    The reliable share of miles per road class is written beside the returned rows.
+    """
+    path = run_dir(spark, "travel_time_reliability")
+    rated = _travel.travel_time_reliability(
+        current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE)
+    )
+    rated.write.mode("errorifexists").parquet(f"{path}/segments")
+    rated = spark.read.parquet(f"{path}/segments")
+    _travel.reliable_share(rated).coalesce(1).write.mode("errorifexists").parquet(f"{path}/road_classes")
+    return rated
+
+
+TRAVEL_TIME_RELIABILITY_SQL = _with(_CURRENT, _SEG_CURRENT, _DELAYED) + """,
+times AS (
+  SELECT segment_id, avg(travel_minutes) AS t,
+         CASE WHEN isodow(date) >= 6 THEN CASE WHEN minute // 60 BETWEEN 6 AND 19 THEN 'weekend' END
+              WHEN minute // 60 BETWEEN 6 AND 9 THEN 'morning'
+              WHEN minute // 60 BETWEEN 10 AND 15 THEN 'midday'
+              WHEN minute // 60 BETWEEN 16 AND 19 THEN 'evening' END AS period
+  FROM delayed WHERE travel_minutes > 0 GROUP BY segment_id, date, minute // 15, period
+), ranked AS (
+  SELECT segment_id, period, t, row_number() OVER (PARTITION BY segment_id, period ORDER BY t) AS r,
+         count(*) OVER (PARTITION BY segment_id, period) AS n
+  FROM times WHERE period IS NOT NULL
+), ratios AS (
+  SELECT segment_id, period, max(t) FILTER (WHERE r = (80 * n + 99) // 100) / max(t) FILTER (WHERE r = (50 * n + 99) // 100) AS ratio
+  FROM ranked GROUP BY ALL
+)
+SELECT s.segment_id, any_value(s.miles) AS miles, any_value(s.frc) AS frc, max(ratio) FILTER (WHERE period = 'morning') AS morning_ratio,
+       max(ratio) FILTER (WHERE period = 'midday') AS midday_ratio, max(ratio) FILTER (WHERE period = 'evening') AS evening_ratio,
+       max(ratio) FILTER (WHERE period = 'weekend') AS weekend_ratio, max(ratio) < 1.5 AS reliable
+FROM ratios r JOIN segments s ON s.segment_id = r.segment_id GROUP BY s.segment_id"""
+
+
+def period_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each segment's speed, delay and bottleneck time changed between the 2018, 2019 and 2020 deliveries."""
+    return period_changes(
+        {
+            2018: (legacy_readings(spark, data_dir), release_segments(spark, data_dir, LEGACY_RELEASE)),
+            2019: (current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE)),
+            2020: (spring_readings(spark, data_dir), release_segments(spark, data_dir, SPRING_RELEASE)),
+        }
+    )
+
+
+_PERIOD_SQL = """SELECT p.segment_id, {period} AS period, count(*) AS days, sum(speed) / sum(n) AS mean_speed,
+       sum(delay) / nullif(sum(delay_n), 0) AS mean_delay, coalesce(sum(e.minutes), 0) / count(*) AS daily_episode_minutes
+FROM (SELECT segment_id, date, count(*) AS n, sum(speed) AS speed, sum(reference_delay) AS delay, count(reference_delay) AS delay_n
+      FROM delayed GROUP BY ALL HAVING count(*) > 5) p
+LEFT JOIN (SELECT segment_id, date, sum(duration_minutes) AS minutes FROM episodes GROUP BY ALL) e
+  ON e.segment_id = p.segment_id AND e.date = p.date
+GROUP BY p.segment_id"""
+PERIOD_CHANGE_REPORT_SQL = "WITH measured AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_with(feed, segments, _DELAYED, _EPISODES)} {_PERIOD_SQL.format(period=period)}) p{period}"
+    for period, feed, segments in [(2018, _LEGACY, _SEG_LEGACY), (2019, _CURRENT, _SEG_CURRENT), (2020, _SPRING, _SEG_SPRING)]
+) + """
+)
+SELECT a.segment_id, a.period, a.days, a.mean_speed, a.mean_delay, a.daily_episode_minutes, b.period AS previous_period,
+       a.mean_speed / nullif(b.mean_speed, 0) AS speed_ratio, a.mean_delay / nullif(b.mean_delay, 0) AS delay_ratio,
+       a.daily_episode_minutes / nullif(b.daily_episode_minutes, 0) AS episode_ratio
+FROM measured a LEFT JOIN measured b ON b.segment_id = a.segment_id
+  AND b.period = (SELECT max(c.period) FROM measured c WHERE c.segment_id = a.segment_id AND c.period < a.period)"""

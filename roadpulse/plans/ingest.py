@@ -154,7 +154,8 @@ _MERGE_LOG_SCHEMA = T.StructType(
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows written under ``path``, or none where nothing has been written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as err:  # nothing written there yet
@@ -165,7 +166,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def merge_log(spark: SparkSession, table_path: str) -> DataFrame:
     """The durable record of merges: one row per merged file and date it touched."""
-    return _read_or_empty(spark, f"{table_path}/_merged", _MERGE_LOG_SCHEMA)
+    return read_or_empty(spark, f"{table_path}/_merged", _MERGE_LOG_SCHEMA)
 
 
 def current_versions(spark: SparkSession, table_path: str) -> DataFrame:
@@ -183,7 +184,7 @@ def read_report_table(spark: SparkSession, table_path: str, columns: list[str])
     """
     schema = report_schema(columns)
     current = current_versions(spark, table_path)
-    rows = _read_or_empty(
+    rows = read_or_empty(
         spark, f"{table_path}/data", T.StructType([f for f in schema.fields if f.name != "date"]
                                                    + [T.StructField("version", T.IntegerType()), T.StructField("date", T.DateType())])
     )

@@ -169,3 +169,4 @@ READINGS_CURRENT_WITH_TEXT_SQL = _READINGS_SQL.format(
 READINGS_LEGACY_SQL = _READINGS_SQL.format(
     clock=CLOCK_SQL_TEMPLATE.format(t="central_time"), travel="travel", table="legacy_feed", extra_in="", extra_out=""
 )
+READINGS_SPRING_SQL = READINGS_CURRENT_SQL.replace("FROM speed_feed", "FROM spring_feed")

@@ -157,6 +157,7 @@ GROUP BY XDSegID
 HAVING count(*) = 1"""
 SEGMENTS_18_1_SQL = SEGMENT_RELEASE_SQL_TEMPLATE.format(release="18_1")
 SEGMENTS_18_2_SQL = SEGMENT_RELEASE_SQL_TEMPLATE.format(release="18_2")
+SEGMENTS_20_1_SQL = SEGMENT_RELEASE_SQL_TEMPLATE.format(release="20_1")
 
 MAP_DUPLICATE_IDS_SQL = """SELECT release, CAST(XDSegID AS BIGINT) AS segment_id, sum(copies) AS rows,
        count(*) AS distinct_rows, count(*) > 1 AS conflicting, min(Miles) AS min_miles, max(Miles) AS max_miles

@@ -13,6 +13,7 @@ from roadpulse.schema import CURRENT_RAW_SCHEMA, LEGACY_RAW_SCHEMA
 _DECLARED = {
     "speed_feed": CURRENT_RAW_SCHEMA,
     "legacy_feed": LEGACY_RAW_SCHEMA,
+    "spring_feed": CURRENT_RAW_SCHEMA,
 }
 
 

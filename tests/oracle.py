@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("speed_feed", "legacy_feed", "segment_map")
+TABLES = ("speed_feed", "legacy_feed", "spring_feed", "segment_map")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -68,12 +68,18 @@ CHECKED = [
     ("travel_time_index", jobs.TRAVEL_TIME_INDEX_SQL),
     ("overnight_bottlenecks", jobs.OVERNIGHT_BOTTLENECKS_SQL),
     ("map_release_coverage", jobs.MAP_RELEASE_COVERAGE_SQL),
+    ("segment_map_history", jobs.SEGMENT_MAP_HISTORY_SQL),
+    ("road_jams", jobs.ROAD_JAMS_SQL),
+    ("road_travel_times", jobs.ROAD_TRAVEL_TIMES_SQL),
+    ("travel_time_reliability", jobs.TRAVEL_TIME_RELIABILITY_SQL),
+    ("period_change_report", jobs.PERIOD_CHANGE_REPORT_SQL),
 ]
 
 # Jobs that must find something at every scale, so a check cannot pass on nothing.
 NON_EMPTY = {
     "bottleneck_episodes", "episode_summary", "daily_report_legacy_spans", "daily_report_current",
     "tier_profile", "reading_delay", "duplicate_minute_audit", "feed_gap_runs", "episode_delay",
+    "segment_map_history", "road_jams", "road_travel_times", "travel_time_reliability", "period_change_report",
 }
 
 
