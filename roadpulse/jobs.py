@@ -22,6 +22,7 @@ from roadpulse.operators.episodes import (
     DISTINCT_EPISODE_CTES_SQL,
     EPISODE_CTES_SQL,
     detect_episodes,
+    overnight_episodes,
     sessions_from_slow,
     summary_from_sessions,
 )
@@ -820,8 +821,8 @@ def feed_incremental_files(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = current_readings(spark, data_dir)
     root = run_dir(spark, "feed_incremental_files")
     table, record = f"{root}/table", f"{root}/committed"
-    while _ingest.ingest_pending_files(spark, readings, table, record, run_id=root, max_files=1):
-        pass
+    for file in _ingest.pending_files(spark, readings, record):
+        _ingest.ingest_files(spark, readings, [file], table, record, run_id=root)
     return _ingest.read_ingested(spark, table, record)
 
 
@@ -889,7 +890,7 @@ def stream_bottleneck_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bottleneck episodes on the live feed, each segment-day emitted once when final."""
     root = run_dir(spark, "stream_bottleneck_episodes")
     _stream.episodes_stream(_feed_stream(spark, data_dir), "current", f"{root}/out", f"{root}/checkpoint")
-    _stream.finalise_at_end(spark, current_readings(spark, data_dir), f"{root}/out")
+    _stream.finalise_at_end(spark, f"{root}/out", f"{root}/checkpoint")
     return _stream.read_stream_episodes(spark, f"{root}/out")
 
 
@@ -967,24 +968,25 @@ def planning_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overnight_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bottlenecks of the current feed that run through midnight, as one event over two days."""
-    from roadpulse.operators.episodes import overnight_episodes
-
-    return overnight_episodes(sessions_from_slow(_slow_readings(current_readings(spark, data_dir))))
-
-
-OVERNIGHT_BOTTLENECKS_SQL = _with(_CURRENT, _EPISODES) + """,
-per_day AS (
-  SELECT segment_id, date, last_s.s AS last_start, last_s.e AS last_end, first_s.f AS first_first, first_s.e AS first_end
-  FROM (SELECT segment_id, date,
-               arg_max({'s': start_minute, 'e': end_minute}, session) AS last_s,
-               arg_min({'f': first_minute, 'e': end_minute}, session) AS first_s
-        FROM sessions GROUP BY segment_id, date) g
+    """Bottlenecks of the spring feed that run through midnight, each as one event over all its days."""
+    return overnight_episodes(sessions_from_slow(_slow_readings(spring_readings(spark, data_dir))))
+
+
+# Slow minutes chained on a clock that doesn't stop at midnight, with each day's onsets found within the day.
+OVERNIGHT_BOTTLENECKS_SQL = _with(_SPRING, _EPISODES) + """,
+clocked AS (
+  SELECT segment_id, (date - DATE '1970-01-01') * 1440 + minute AS t, CASE WHEN ahead = minute + 4 THEN 1 END AS onset FROM slow_ordered
+), steps AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY segment_id ORDER BY t) <= 10 THEN 0 ELSE 1 END AS apart FROM clocked
+), chains AS (
+  SELECT *, sum(apart) OVER (PARTITION BY segment_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS chain FROM steps
+), events AS (
+  SELECT segment_id, min(t) FILTER (WHERE onset = 1) AS a, max(t) AS b FROM chains GROUP BY segment_id, chain
 )
-SELECT a.segment_id, a.date AS start_date, a.last_start AS start_minute, b.date AS end_date,
-       b.first_end AS end_minute, 1440 - a.last_start + b.first_end + 1 AS duration_minutes
-FROM per_day a JOIN per_day b ON b.segment_id = a.segment_id AND b.date = a.date + 1
-WHERE a.last_start IS NOT NULL AND 1440 - a.last_end + b.first_first <= 10"""
+SELECT segment_id, DATE '1970-01-01' + CAST(a // 1440 AS INTEGER) AS start_date, CAST(a % 1440 AS INTEGER) AS start_minute,
+       DATE '1970-01-01' + CAST(b // 1440 AS INTEGER) AS end_date, CAST(b % 1440 AS INTEGER) AS end_minute,
+       CAST(b - a + 1 AS INTEGER) AS duration_minutes
+FROM events WHERE a // 1440 < b // 1440"""
 
 
 def map_release_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,15 +23,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def join_spread(readings: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of readings with a ``table`` that holds each combination of ``keys`` at most once."""
+    if fits_broadcast(table):
+        return readings.join(table, keys)
+    shares = F.sequence(F.lit(0), F.lit(SEGMENT_SHARES - 1))
+    dealt = readings.withColumn("_share", F.pmod(F.hash("observed_at"), F.lit(SEGMENT_SHARES)))
+    return dealt.join(table.withColumn("_share", F.explode(shares)), [*keys, "_share"]).drop("_share")
+
+
 def join_segments(readings: DataFrame, segments: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Readings of listed segments with the segments' ``columns``.
 
     ``segments`` must hold each id at most once (see ``segment_map_release``),
     so the join never multiplies readings.
     """
-    table = segments.select("segment_id", *(["miles"] if columns is None else columns))
-    if fits_broadcast(table):
-        return readings.join(table, "segment_id")
-    shares = F.sequence(F.lit(0), F.lit(SEGMENT_SHARES - 1))
-    dealt = readings.withColumn("_share", F.pmod(F.hash("observed_at"), F.lit(SEGMENT_SHARES)))
-    return dealt.join(table.withColumn("_share", F.explode(shares)), ["segment_id", "_share"]).drop("_share")
+    return join_spread(readings, segments.select("segment_id", *(["miles"] if columns is None else columns)), ["segment_id"])

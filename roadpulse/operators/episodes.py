@@ -193,39 +193,27 @@ DISTINCT_EPISODE_CTES_SQL = EPISODE_CTES_SQL.replace(
 
 
 def overnight_episodes(sessions: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
-    """Bottlenecks that run through midnight, as one event spanning two days.
-
-    Episodes stop at midnight.  When a day's last session holds an episode and
-    the next day's first slow minute follows that session's last slow minute
-    by at most ``max_gap`` minutes across midnight, the rule would have kept
-    the episode open: the event runs from the episode's start to the end of
-    the next day's first session.  Per-day first and last sessions are
-    aggregated first, then consecutive days meet in an equi-join.
+    """Bottlenecks that run through one or more midnights, each as one event.
+
+    Episodes stop at midnight.  When a day's first slow minute follows the last one of the day before by at most ``max_gap``
+    minutes, the rule would have kept an open episode going.  Sessions are therefore numbered in minutes since a fixed day
+    and chained over any number of days; an event runs from the first onset of its chain to the chain's last slow minute.
     """
-    last_session = F.max_by(F.struct("start_minute", "end_minute"), F.col("session"))
-    first_session = F.min_by(F.struct("first_minute", "end_minute"), F.col("session"))
-    per_day = sessions.groupBy(*KEY).agg(last_session.alias("last"), first_session.alias("first"))
-    today = per_day.select(
-        "segment_id",
-        F.col("date").alias("start_date"),
-        F.col("last.start_minute").alias("start_minute"),
-        F.col("last.end_minute").alias("last_minute"),
-    ).filter(F.col("start_minute").isNotNull())
-    tomorrow = per_day.select(
-        "segment_id",
-        F.date_sub(F.col("date"), 1).alias("start_date"),
-        F.col("date").alias("end_date"),
-        F.col("first.first_minute").alias("resume_minute"),
-        F.col("first.end_minute").alias("end_minute"),
-    )
-    linked = today.join(tomorrow, ["segment_id", "start_date"]).filter(
-        F.lit(1440) - F.col("last_minute") + F.col("resume_minute") <= max_gap
+    clock = lambda minute: F.datediff("date", F.lit("1970-01-01").cast("date")).cast("bigint") * 1440 + F.col(minute)
+    timed = sessions.select(
+        "segment_id", clock("first_minute").alias("first"), clock("start_minute").alias("onset"), clock("end_minute").alias("last")
     )
-    return linked.select(
+    in_order = Window.partitionBy("segment_id").orderBy("first")
+    apart = F.coalesce(F.col("first") - F.lag("last").over(in_order) > max_gap, F.lit(True))
+    chains = timed.withColumn("apart", apart.cast("int")).withColumn("chain", F.sum("apart").over(in_order))
+    events = chains.groupBy("segment_id", "chain").agg(F.min("onset").alias("onset"), F.max("last").alias("last"))
+    day = lambda minutes: F.date_from_unix_date(F.floor(F.col(minutes) / 1440).cast("int"))
+    minute = lambda minutes: F.pmod(F.col(minutes), F.lit(1440)).cast("int")
+    return events.select(
         "segment_id",
-        "start_date",
-        "start_minute",
-        "end_date",
-        "end_minute",
-        (F.lit(1440) - F.col("start_minute") + F.col("end_minute") + 1).alias("duration_minutes"),
-    )
+        day("onset").alias("start_date"),
+        minute("onset").alias("start_minute"),
+        day("last").alias("end_date"),
+        minute("last").alias("end_minute"),
+        (F.col("last") - F.col("onset") + 1).cast("int").alias("duration_minutes"),
+    ).filter("start_date < end_date")

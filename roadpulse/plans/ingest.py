@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.plans.report import canonical_names, daily_report, export_names, report_csv_schema, report_schema
-from roadpulse.schema import KEY, READINGS_COLUMNS
+from roadpulse.schema import KEY, READINGS_COLUMNS, READINGS_SCHEMA
 
 # ---------------------------------------------------------------- quarantine
 
@@ -103,44 +103,37 @@ def committed_files(spark: SparkSession, record_path: str) -> DataFrame:
         raise
 
 
-def ingest_pending_files(
-    spark: SparkSession,
-    readings: DataFrame,
-    table_path: str,
-    record_path: str,
-    run_id: str,
-    max_files: int | None = None,
-) -> list[str]:
-    """Ingest every delivery file not yet committed; return the files committed by this run.
-
-    Pending files' rows are written as one folder per file with dynamic
-    partition overwrite -- so a file left half-written by a stopped run is
-    replaced whole -- and only then appended to the record.  ``max_files``
-    takes the pending files in name order, a few at a time.
+def pending_files(spark: SparkSession, readings: DataFrame, record_path: str) -> list[str]:
+    """Delivery files not yet committed, in name order."""
+    files = readings.select("source_file").distinct()
+    return sorted(r.source_file for r in files.join(committed_files(spark, record_path), "source_file", "left_anti").collect())
+
+
+def ingest_files(
+    spark: SparkSession, readings: DataFrame, files: list[str], table_path: str, record_path: str, run_id: str
+) -> None:
+    """Ingest the rows of ``files`` and commit these together.
+
+    The rows are written as one folder per file with dynamic partition
+    overwrite -- so a file left half-written by a stopped run is replaced
+    whole -- and only then are the files appended to the record.
     """
-    files = readings.select("source_file").distinct().join(committed_files(spark, record_path), "source_file", "left_anti")
-    if max_files is not None:
-        files = files.orderBy("source_file").limit(max_files)
-    pending = [r.source_file for r in files.collect()]
-    if not pending:
-        return []
-    batch = readings.filter(F.col("source_file").isin(pending))
     (
-        batch.write.mode("overwrite")
+        readings.filter(F.col("source_file").isin(files))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
         .parquet(table_path)
     )
-    record = spark.createDataFrame([(f, run_id) for f in pending], _RECORD_SCHEMA)
+    record = spark.createDataFrame([(f, run_id) for f in files], _RECORD_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(record_path)
-    return pending
 
 
 def read_ingested(spark: SparkSession, table_path: str, record_path: str) -> DataFrame:
     """The ingested table, limited to committed files."""
     table = spark.read.parquet(table_path)
     done = committed_files(spark, record_path)
-    return table.join(F.broadcast(done), "source_file", "left_semi").select(*READINGS_COLUMNS)
+    return table.join(done, "source_file", "left_semi").select(*READINGS_COLUMNS)
 
 
 # ---------------------------------------------------------------- report upsert by delivery file
@@ -191,6 +184,12 @@ def read_report_table(spark: SparkSession, table_path: str, columns: list[str])
     return rows.join(current, ["version", "date"], "left_semi").select(*columns)
 
 
+def delivered_readings(spark: SparkSession, table_path: str, dates: list | None = None) -> DataFrame:
+    """The readings stored beside the report table; with ``dates`` only their folders are read."""
+    stored = spark.read.schema(READINGS_SCHEMA).parquet(f"{table_path}/readings").select(*READINGS_COLUMNS)
+    return stored if dates is None else stored.filter(F.col("date").isin(dates))
+
+
 def merge_file(
     spark: SparkSession,
     readings: DataFrame,
@@ -201,27 +200,32 @@ def merge_file(
 ) -> bool:
     """Merge one delivery file into the report table; ``False`` when it was merged before.
 
-    The segment-days touched by the file's rows are recomputed from every row
-    delivered up to and including that file (files in name order) and replace
-    their old rows; all other rows are kept.  Only the dates the file touches
-    are rewritten, as a new version of those dates; the merge log -- the
-    durable record -- is appended last, so a stopped merge leaves the
-    previous versions current and a rerun writes the same version again.
+    The file's rows are first stored with the earlier ones, by date.  The
+    segment-days that they touch are recomputed from every row delivered up to
+    and including that file (files in name order) and replace their old rows;
+    all other rows are kept.  Only the dates the file touches are read and
+    rewritten, as a new version of those dates; the merge log -- the durable
+    record -- is appended last, so a stopped merge leaves the previous
+    versions current and a rerun writes the same rows and version again.
     """
     log = merge_log(spark, table_path)
     if log.filter(F.col("source_file") == source_file).limit(1).count() > 0:
         return False
     last = log.agg(F.max("version").alias("v")).collect()[0].v
     version = (last or 0) + 1
-    touched = (
+    (
         readings.filter((F.col("source_file") == source_file) & F.col("date").isNotNull())
-        .select(*KEY)
-        .distinct()
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date", "source_file")
+        .parquet(f"{table_path}/readings")
     )
+    stored = delivered_readings(spark, table_path)
+    touched = stored.filter(F.col("source_file") == source_file).select(*KEY).distinct()
     dates = [r.date for r in touched.select("date").distinct().collect()]
     if dates:
-        delivered = readings.filter(F.col("source_file") <= source_file).join(touched, KEY, "left_semi")
-        fresh = daily_report(delivered, segments, detail=detail)
+        delivered = delivered_readings(spark, table_path, dates).filter(F.col("source_file") <= source_file)
+        fresh = daily_report(delivered.join(touched, KEY, "left_semi"), segments, detail=detail)
         touched_dates = spark.createDataFrame([(d,) for d in dates], "date date")
         old = (
             read_report_table(spark, table_path, fresh.columns)

@@ -154,8 +154,14 @@ def test_overnight_episodes_link_across_midnight(spark):
     add(2, "2024-01-02", range(6, 12))  # 21 minutes apart: two separate episodes
     add(3, "2024-01-01", [1400, 1405, 1410, 1415, 1420, 1435])  # last session has no onset
     add(3, "2024-01-02", range(0, 6))
+    add(4, "2024-01-01", range(1430, 1440))  # through two midnights, with a slow minute at least every ten minutes
+    add(4, "2024-01-02", range(0, 1440, 10))
+    add(4, "2024-01-03", range(0, 4))
     df = spark.createDataFrame(rows, "segment_id bigint, date string, minute int").withColumn("date", F.to_date("date"))
-    got = [tuple(r) for r in overnight_episodes(sessions_from_slow(df)).collect()]
+    got = sorted(tuple(r) for r in overnight_episodes(sessions_from_slow(df)).collect())
     import datetime as dt
 
-    assert got == [(1, dt.date(2024, 1, 1), 1430, dt.date(2024, 1, 2), 3, 14)]
+    assert got == [
+        (1, dt.date(2024, 1, 1), 1430, dt.date(2024, 1, 2), 3, 14),
+        (4, dt.date(2024, 1, 1), 1430, dt.date(2024, 1, 3), 3, 10 + 1440 + 4),
+    ]

@@ -104,23 +104,28 @@ def test_expected_speed_beats_a_flat_guess_on_a_held_out_day(spark):
     assert model_mae < 0.5 * flat_mae
 
 
-def test_anomaly_scores_match_a_direct_computation(spark):
+def test_anomaly_scores_leave_the_reading_out(spark):
     rows = _daily_pattern_rows(["2019-11-01"], segments=2)
-    rows.append((0, "2019-11-01T03:01:00", 5.0, 60.0))
+    rows += [(0, "2019-11-01T03:01:00", 5.0, 60.0)]
+    rows += [(7, f"2019-11-01T03:{m:02d}:00", speed, 60.0) for m, speed in enumerate([60.0, 60.0, 60.0, 59.0, 30.0])]
+    rows += [(8, "2019-11-01T03:01:00", 5.0, 60.0), (8, "2019-11-01T03:02:00", 60.0, 60.0)]
     readings = canonical_readings(
         spark.createDataFrame(rows, "code bigint, time string, speed double, reference double"), "current"
     )
+    groups = {}
+    for r in readings.collect():
+        groups.setdefault((r.segment_id, r.minute // 60), []).append((r.minute, r.speed))
+    want = []
+    for (segment, _), members in groups.items():
+        for at, (minute, speed) in enumerate(members):
+            others = [s for place, (_, s) in enumerate(members) if place != at]
+            z = (speed - np.mean(others)) / max(1.0, np.std(others, ddof=1)) if len(others) > 1 else np.nan
+            want.append((segment, minute, speed, z))
     got = models.speed_anomaly_scores(readings).toPandas()
-    pdf = readings.toPandas()
-    pdf["hour"] = pdf.minute // 60
-    stats = pdf.groupby(["segment_id", "hour"]).speed.agg(["mean", "std"]).reset_index()
-    merged = pdf.merge(stats, on=["segment_id", "hour"])
-    merged["z"] = (merged.speed - merged["mean"]) / merged["std"]
-    want = merged.sort_values(["segment_id", "minute", "speed"]).z.to_numpy()
-    have = got.sort_values(["segment_id", "minute", "speed"]).z.to_numpy()
-    assert np.allclose(want, have)
-    worst = got.loc[got.z.abs().idxmax()]
-    assert worst.speed == 5.0 and bool(worst.anomalous)
+    have = got[["segment_id", "minute", "speed", "z"]].astype(float).to_numpy()
+    assert np.allclose(np.array(sorted(want), dtype=float), np.array(sorted(map(tuple, have))), equal_nan=True)
+    # One outlier among five readings is found; two readings say nothing about each other.
+    assert {(r.segment_id, r.speed) for r in got[got.anomalous].itertuples() if r.segment_id in (7, 8)} == {(7, 30.0)}
 
 
 def test_profile_clusters_separate_two_made_up_shapes(spark):

@@ -1,6 +1,8 @@
 """Restarts, resumes and reruns: each input row lands exactly once."""
 
+import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -75,8 +77,7 @@ def test_stream_episodes_emitted_once_when_final(spark):
     # Event time reached 2019-11-04, so 2019-11-01 is final; 2019-11-04 waits for the end of the stream.
     early = stream.read_stream_episodes(spark, f"{root}/out").collect()
     assert [(str(r.date), r.start_minute, r.end_minute) for r in early] == [("2019-11-01", 425, 434)]
-    readings = canonical_readings(spark.createDataFrame(rows, CURRENT_RAW_SCHEMA), "current")
-    stream.finalise_at_end(spark, readings, f"{root}/out")
+    stream.finalise_at_end(spark, f"{root}/out", f"{root}/ck")
     final = sorted((str(r.date), r.segment_id, r.start_minute) for r in stream.read_stream_episodes(spark, f"{root}/out").collect())
     assert final == [("2019-11-01", 11, 425), ("2019-11-04", 11, 425)]
 
@@ -86,12 +87,14 @@ def test_incremental_files_resume_after_a_half_written_file(spark):
     rows = _raw_rows("2019-11-03", "daily/2019-11-03.csv") + _raw_rows("2019-11-04", "daily/2019-11-04.csv")
     readings = canonical_readings(spark.createDataFrame(rows, CURRENT_RAW_SCHEMA), "current")
     table, record = f"{root}/table", f"{root}/record"
-    assert ingest.ingest_pending_files(spark, readings, table, record, "r1", max_files=1) == ["daily/2019-11-03.csv"]
+    assert ingest.pending_files(spark, readings, record) == ["daily/2019-11-03.csv", "daily/2019-11-04.csv"]
+    ingest.ingest_files(spark, readings, ["daily/2019-11-03.csv"], table, record, "r1")
     # A stopped run leaves part of the next file written but not recorded.
     partial = readings.filter(F.col("source_file") == "daily/2019-11-04.csv").limit(3)
     partial.write.mode("append").partitionBy("source_file").parquet(table)
-    assert ingest.ingest_pending_files(spark, readings, table, record, "r2") == ["daily/2019-11-04.csv"]
-    assert ingest.ingest_pending_files(spark, readings, table, record, "r3") == []
+    assert ingest.pending_files(spark, readings, record) == ["daily/2019-11-04.csv"]
+    ingest.ingest_files(spark, readings, ["daily/2019-11-04.csv"], table, record, "r2")
+    assert ingest.pending_files(spark, readings, record) == []
     got = ingest.read_ingested(spark, table, record)
     assert _multiset(got, READINGS_COLUMNS) == _multiset(readings, READINGS_COLUMNS)
 
@@ -108,6 +111,10 @@ def test_upsert_merges_late_rows_and_ignores_repeats(spark):
     assert not ingest.merge_file(spark, readings, segs, "daily/2019-11-04.csv", table)
     got = ingest.read_report_table(spark, table, BASIC_REPORT_COLUMNS)
     expected = daily_report(readings, segs, detail="basic")
+    one_day = ingest.delivered_readings(spark, table, [dt.date(2019, 11, 4)])
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*date", plan)  # other dates' folders are not read
+    assert {r.date for r in one_day.select("date").distinct().collect()} == {dt.date(2019, 11, 4)}
     assert_same_rows(got.select(*BASIC_REPORT_COLUMNS).collect(), expected.select(*BASIC_REPORT_COLUMNS).collect())
 
 
@@ -165,13 +172,42 @@ def test_stream_episodes_survive_a_restart(spark):
     _write_delivery(spark, inbox, d2, "b")
     stream.episodes_stream(src(), "current", f"{root}/out", f"{root}/ck")
     # Event time has not passed the end of 2019-11-01 by two days yet: nothing is final.
-    assert not os.path.exists(f"{root}/out/episodes") or stream.read_stream_episodes(spark, f"{root}/out").count() == 0
+    assert stream.read_stream_episodes(spark, f"{root}/out").count() == 0
     _write_delivery(spark, inbox, d5, "c")
     stream.episodes_stream(src(), "current", f"{root}/out", f"{root}/ck")
     final_days = sorted({str(r.date) for r in stream.read_stream_episodes(spark, f"{root}/out").collect()})
     assert final_days == ["2019-11-01", "2019-11-02"]
     readings = canonical_readings(spark.createDataFrame(d1 + d2 + d5, CURRENT_RAW_SCHEMA), "current")
-    stream.finalise_at_end(spark, readings, f"{root}/out")
+    stream.finalise_at_end(spark, f"{root}/out", f"{root}/ck")
     got = stream.read_stream_episodes(spark, f"{root}/out")
     cols = ["segment_id", "date", "episode_no", "start_minute", "end_minute", "duration_minutes"]
     assert _multiset(got, cols) == _multiset(detect_episodes(slow_readings(readings)), cols)
+
+
+def test_stream_may_end_after_every_delivery(spark):
+    """Each delivery is followed by an end; every segment-day is final exactly once, by its first end."""
+    root = tempfile.mkdtemp(prefix="stream-")
+    inbox = os.path.join(root, "inbox")
+    days = [f"2019-11-{day:02d}" for day in (1, 2, 3, 8)]
+    for number, day in enumerate(days):
+        rows = _raw_rows(day, day)
+        if number:  # late rows for the day before: one segment is final already, the other had no slow reading yet
+            before = _raw_rows(days[number - 1], day, n=20)
+            rows += before + [(13, *row[1:]) for row in before if row[0] == 11]
+        _write_delivery(spark, inbox, rows, f"delivery{number}")
+        stream.episodes_stream(stream.feed_stream(spark, os.path.join(inbox, "*"), "current"), "current", f"{root}/out", f"{root}/ck")
+        stream.finalise_at_end(spark, f"{root}/out", f"{root}/ck")
+        stream.finalise_at_end(spark, f"{root}/out", f"{root}/ck")
+    got = sorted((str(r.date), r.segment_id, r.start_minute, r.end_minute) for r in stream.read_stream_episodes(spark, f"{root}/out").collect())
+    assert got == sorted([(day, 11, 425, 434) for day in days] + [(day, 13, 425, 434) for day in days[:3]])
+
+
+def test_quarantine_holds_what_the_table_leaves_out(spark):
+    rows = _raw_rows("2019-11-03", "f", n=3) + [(11, "soon", 1.0, 1.0, 1.0, 1.0, 30, 1.0, False, "f"), (11, None, 1.0, 1.0, 1.0, 1.0, 30, 1.0, False, "f"),
+                                              (11, "2019-11-03T07:00:00-06:00", None, 1.0, 1.0, 1.0, 30, 1.0, False, "f")]
+    readings = canonical_readings(spark.createDataFrame(rows, CURRENT_RAW_SCHEMA), "current", keep_clock_text=True)
+    accepted, quarantined = ingest.split_quarantine({"current": readings})
+    assert accepted.count() == 7
+    assert sorted((r.reason, r.clock_text or "") for r in quarantined.collect()) == [
+        ("bad_time", ""), ("bad_time", "soon"), ("no_speed", "2019-11-03T07:00:00-06:00"),
+    ]

@@ -80,6 +80,7 @@ NON_EMPTY = {
     "bottleneck_episodes", "episode_summary", "daily_report_legacy_spans", "daily_report_current",
     "tier_profile", "reading_delay", "duplicate_minute_audit", "feed_gap_runs", "episode_delay",
     "segment_map_history", "road_jams", "road_travel_times", "travel_time_reliability", "period_change_report",
+    "overnight_bottlenecks",
 }
 
 
