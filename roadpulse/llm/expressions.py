@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,9 +73,14 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.coalesce(F.when(text.rlike(pattern), located), none)
 
 
-def words(text: Column) -> Column:
+def words(text: Column, lower: Callable[[Column], Column] = F.lower) -> Column:
     """Lower-cased words of a text: runs of letters, digits and all that is not ASCII."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), lambda w: w != "")
+    return F.filter(F.split(lower(F.coalesce(text, F.lit(""))), SEPARATORS), lambda w: w != "")
+
+
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z in lower case and all other letters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def shingles(words_: Column, n: int) -> Column:

@@ -18,7 +18,10 @@ BITS = 64
 
 
 def sign_code(vector: Column) -> Column:
-    """64-bit code of a vector: bit i tells whether components i, i + 64, ... sum to more than 0."""
+    """64-bit code of a vector: bit i tells whether components i, i + 64, ... sum to more than 0.
+
+    NULL for a vector that is null, empty or has a null component.
+    """
     bits = F.transform(
         F.sequence(F.lit(0), F.lit(BITS - 1)),
         lambda b: F.when(
@@ -26,7 +29,8 @@ def sign_code(vector: Column) -> Column:
             F.call_function("shiftleft", F.lit(1).cast("bigint"), b),
         ).otherwise(F.lit(0).cast("bigint")),
     )
-    return F.aggregate(bits, F.lit(0).cast("bigint"), lambda x, y: x.bitwiseOR(y))
+    usable = (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull())
+    return F.when(usable, F.aggregate(bits, F.lit(0).cast("bigint"), lambda x, y: x.bitwiseOR(y)))
 
 
 def _segments(n_codes: int) -> list[tuple[int, int]]:

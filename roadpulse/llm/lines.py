@@ -61,7 +61,7 @@ def drop_spread_lines(
     text = F.col(f"doc.{text_col}")
     kept = F.filter(_split(text), lambda x: (F.trim(x) == "") | ~F.array_contains("drops", _line_hash(x)))
     joined = (
-        docs.select(F.struct(*columns).alias("doc"), key.alias("key"))
+        docs.select(F.struct(*[f"`{c}`" for c in columns]).alias("doc"), key.alias("key"))
         .join(drops, "key", "left")
         .withColumn("kept", F.when(F.col("drops").isNotNull(), kept))
     )

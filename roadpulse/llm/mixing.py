@@ -65,7 +65,7 @@ def mix_sources(
         steps = F.coalesce(F.when(others if source is None else F.col(source_col) == source, chosen), steps)
     count = F.coalesce(F.size(F.filter(steps.cast("array<double>"), lambda p: p < drawn)), F.lit(0))
     columns = [c for c in docs.columns if c.lower() != "repetition"]
-    counted = docs.select(F.struct(*columns).alias("doc"), count.alias("n")).filter("n > 0")
+    counted = docs.select(F.struct(*[f"`{c}`" for c in columns]).alias("doc"), count.alias("n")).filter("n > 0")
     repeated = counted.select("doc", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("repetition"))
     place = F.xxhash64(F.lit(seed + 1), F.col(f"doc.{id_col}"), "repetition", F.col(f"doc.{text_col}"))
     shuffled = repeated.withColumn("place", place)
