@@ -10,7 +10,7 @@ and pass on further columns as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.contamination import find_items
@@ -26,6 +26,18 @@ from roadpulse.workspace import materialize
 QUALITY_CUTOFF = 0.3
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't have yet."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject; empty ones hold no evidence against them and stay."""
     labels = load_table(spark, data_dir, "labels").filter(~held_out(F.col("doc_id")))
@@ -36,9 +48,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that many sources carry; ``n_chars`` follows the text."""
-    cleaned = drop_spread_lines(spark, docs)
+    aside = {c: _unused(docs, c) for c in docs.columns if c.lower() == "lines_removed"}
+    cleaned = drop_spread_lines(spark, docs.withColumnsRenamed(aside))
     changed = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", changed.cast("bigint")).select(docs.columns)
+    cleaned = cleaned.withColumn("n_chars", changed.cast("bigint")).drop("lines_removed")
+    return cleaned.withColumnsRenamed({new: old for old, new in aside.items()}).select(_columns(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,14 +62,15 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
     """
     copies = group_near_duplicates(spark, docs).filter("not kept").select("doc_id")
     apart = F.when(F.col("doc_id").isNull() | (F.coalesce("text", F.lit("")) == ""), F.monotonically_increasing_id())
-    once = docs.withColumn("_apart", apart).dropDuplicates(["doc_id", "text", "_apart"])
-    return once.join(copies, "doc_id", "left_anti").select(docs.columns)
+    mark = _unused(docs, "apart")
+    once = docs.withColumn(mark, apart).dropDuplicates(["doc_id", "text", mark])
+    return once.join(copies, "doc_id", "left_anti").select(_columns(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = find_items(docs, load_table(spark, data_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(leaks, "doc_id", "left_anti").select(_columns(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
