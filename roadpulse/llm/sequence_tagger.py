@@ -95,7 +95,7 @@ class Tagger:
         back, _ = _read(self.p, "b", x[:, ::-1])
         return np.concatenate([ahead, back[:, ::-1]], axis=2) @ self.p["out"] + self.p["bias"]
 
-    def fit(self, x: np.ndarray, y: np.ndarray, *, steps: int = 160, batch: int = 64, rate: float = 0.03) -> Tagger:
+    def fit(self, x: np.ndarray, y: np.ndarray, *, steps: int = 320, batch: int = 64, rate: float = 0.03) -> Tagger:
         """Learn from encoded windows and their tags by maximum likelihood (Adam, falling rate)."""
         rng = np.random.default_rng(5)
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
