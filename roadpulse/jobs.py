@@ -42,7 +42,7 @@ from roadpulse.plans import map_history as _history
 from roadpulse.plans import models as _models
 from roadpulse.plans import travel_times as _travel
 from roadpulse.plans.periods import period_changes
-from roadpulse.plans.report import daily_report, query_report, read_report, write_report
+from roadpulse.plans.report import daily_report, query_report, read_report, restatements, write_report
 from roadpulse.schema import (
     BASIC_REPORT_COLUMNS,
     CURRENT_RAW_SCHEMA,
@@ -406,6 +406,28 @@ DAILY_REPORT_CURRENT_SQL = _report_sql(
 )
 
 
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the published daily reports that late deliveries have changed since, before and after.
+
+    A day's report is published from that day's own file; the final one takes in all later files.
+    """
+    readings = current_readings(spark, data_dir)
+    segments = release_segments(spark, data_dir, CURRENT_RELEASE)
+    on_time = readings.filter(F.col("date") == _quality.file_date(F.col("source_file")))
+    return restatements(daily_report(on_time, segments, detail="basic"), daily_report(readings, segments, detail="basic"))
+
+
+_ON_TIME = ("readings", f"SELECT * FROM ({READINGS_CURRENT_SQL}) r WHERE date = "
+            "try_cast(nullif(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS DATE)")
+REPORT_RESTATEMENTS_SQL = f"""SELECT f.segment_id, f.date, p.total_count AS published_total_count, f.total_count AS final_total_count,
+       p.reference_delay_30 AS published_reference_delay_30, f.reference_delay_30 AS final_reference_delay_30,
+       p.episode_count AS published_episode_count, f.episode_count AS final_episode_count,
+       p.mean_duration AS published_mean_duration, f.mean_duration AS final_mean_duration
+FROM ({DAILY_REPORT_CURRENT_SQL}) f
+LEFT JOIN ({_with(_ON_TIME, _SEG_CURRENT, _DELAYED, _EPISODES) + _REPORT_BODY}) p ON p.segment_id = f.segment_id AND p.date = f.date
+WHERE p.segment_id IS NULL OR (p.total_count, p.episode_count, p.mean_duration) IS DISTINCT FROM (f.total_count, f.episode_count, f.mean_duration)"""
+
+
 def report_average_duration_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship report as a temporary SQL view, selecting its mean episode duration."""
     report = daily_report(
@@ -1076,6 +1098,27 @@ JOIN placed p ON p.road = j.road AND p.bearing = j.bearing AND p.date = j.date
 GROUP BY j.road, j.bearing, j.date, j.jam_no, j.start_minute, j.end_minute, j.peak_segments, j.peak_minute"""
 
 
+def bottleneck_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments where traffic jams begin, ranked by the queues that these jams cause."""
+    return _jams.bottleneck_ranking(_spring_jam_members(spark, data_dir))
+
+
+BOTTLENECK_RANKING_SQL = _with(_SPRING, _SEG_SPRING, _EPISODES, ("", _JAM_CTES_SQL)) + """,
+members AS (
+  SELECT p.*, m.jam_no FROM placed p JOIN jam_minutes m
+    ON m.road = p.road AND m.bearing = p.bearing AND m.date = p.date AND m.minute = p.start_minute
+), jams AS (
+  SELECT road, bearing, date, jam_no, arg_min(segment_id, (start_minute, segment_id)) AS head, count(DISTINCT segment_id) AS segments,
+         max(end_minute) - min(start_minute) + 1 AS minutes, sum(duration_minutes * coalesce(miles, 0)) AS impact
+  FROM members GROUP BY ALL
+), heads AS (
+  SELECT head AS segment_id, any_value(road) AS road, any_value(bearing) AS bearing, count(*) AS jams, count(DISTINCT date) AS days,
+         avg(minutes) AS mean_minutes, max(segments) AS max_segments, round(sum(impact), 4) AS impact
+  FROM jams GROUP BY head
+)
+SELECT CAST(row_number() OVER (ORDER BY impact DESC, segment_id) AS INTEGER) AS rank, * FROM heads"""
+
+
 def road_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each road takes from end to end, per direction and quarter hour."""
     return _travel.road_travel_times(current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE))

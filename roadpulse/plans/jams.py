@@ -68,3 +68,28 @@ def road_jams(members: DataFrame) -> DataFrame:
             F.col("peak.active").alias("peak_segments"), (-F.col("peak.earliest")).alias("peak_minute"),
         )
     )
+
+
+def bottleneck_ranking(members: DataFrame) -> DataFrame:
+    """The segments where jams begin, ranked by the queues that these jams cause.
+
+    A jam begins at its earliest episode, ties at the smaller id.  Its impact adds up the episodes' minutes times their
+    segments' miles.  Ranks are given over one row per segment, a table no longer than the map.
+    """
+    jams = members.groupBy(*ROAD_DAY, "jam_no").agg(
+        F.min(F.struct("start_minute", "segment_id")).alias("head"),
+        (F.max("end_minute") - F.min("start_minute") + 1).alias("minutes"),
+        F.count_distinct("segment_id").alias("segments"),
+        F.sum(F.col("duration_minutes") * F.coalesce("miles", F.lit(0.0))).alias("impact"),
+    )
+    heads = jams.groupBy(F.col("head.segment_id").alias("segment_id")).agg(
+        F.first("road").alias("road"),
+        F.first("bearing").alias("bearing"),
+        F.count(F.lit(1)).alias("jams"),
+        F.count_distinct("date").alias("days"),
+        F.avg("minutes").alias("mean_minutes"),
+        F.max("segments").alias("max_segments"),
+        F.round(F.sum("impact"), 4).alias("impact"),
+    )
+    rank = F.row_number().over(Window.orderBy(F.col("impact").desc(), "segment_id"))
+    return heads.select(rank.alias("rank"), *heads.columns)

@@ -78,6 +78,26 @@ def daily_report(
     return attach_episodes(profile, summary).select(*DETAIL_COLUMNS[detail])
 
 
+RESTATED = ["total_count", "reference_delay_30", "episode_count", "mean_duration"]
+
+
+def restatements(published: DataFrame, final: DataFrame) -> DataFrame:
+    """Rows of the ``final`` report that the ``published`` one lacks or states otherwise, both versions side by side.
+
+    Rows count as changed by their readings and episodes (NULL equal to NULL), not by sums that rounding alone can move.
+    """
+    before = published.select(*KEY, F.struct(*RESTATED).alias("before"))
+    both = final.select(*KEY, F.struct(*RESTATED).alias("after")).join(before, KEY, "left")
+    same = F.lit(True)
+    for name in RESTATED:
+        if name != "reference_delay_30":
+            same = same & F.col("before")[name].eqNullSafe(F.col("after")[name])
+    versions = {"published": F.col("before"), "final": F.col("after")}
+    return both.filter(F.col("before").isNull() | ~same).select(
+        *KEY, *[row[name].alias(f"{version}_{name}") for name in RESTATED for version, row in versions.items()]
+    )
+
+
 def export_names(report: DataFrame, dialect: str = "legacy") -> DataFrame:
     """The report under the published CSV names of a feed dialect."""
     return report.withColumnsRenamed(published_names(report.columns, dialect))

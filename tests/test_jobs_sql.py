@@ -70,6 +70,8 @@ CHECKED = [
     ("map_release_coverage", jobs.MAP_RELEASE_COVERAGE_SQL),
     ("segment_map_history", jobs.SEGMENT_MAP_HISTORY_SQL),
     ("road_jams", jobs.ROAD_JAMS_SQL),
+    ("bottleneck_ranking", jobs.BOTTLENECK_RANKING_SQL),
+    ("report_restatements", jobs.REPORT_RESTATEMENTS_SQL),
     ("road_travel_times", jobs.ROAD_TRAVEL_TIMES_SQL),
     ("travel_time_reliability", jobs.TRAVEL_TIME_RELIABILITY_SQL),
     ("period_change_report", jobs.PERIOD_CHANGE_REPORT_SQL),
@@ -80,7 +82,7 @@ NON_EMPTY = {
     "bottleneck_episodes", "episode_summary", "daily_report_legacy_spans", "daily_report_current",
     "tier_profile", "reading_delay", "duplicate_minute_audit", "feed_gap_runs", "episode_delay",
     "segment_map_history", "road_jams", "road_travel_times", "travel_time_reliability", "period_change_report",
-    "overnight_bottlenecks",
+    "overnight_bottlenecks", "bottleneck_ranking", "report_restatements",
 }
 
 
