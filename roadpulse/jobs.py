@@ -13,6 +13,9 @@ current feed with ``18_2`` and the spring feed with ``20_1``.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,8 @@ from roadpulse.operators.profile import tier_profile as _tier_profile
 from roadpulse.operators.slow import slow_minute_lists as _slow_minute_lists
 from roadpulse.operators.slow import slow_readings as _slow_readings
 from roadpulse.plans import approx as _approx
+from roadpulse.plans import archive as _archive
+from roadpulse.plans import areas as _areas
 from roadpulse.plans import network as _net
 from roadpulse.plans import quality as _quality
 from roadpulse.plans import ingest as _ingest
@@ -41,6 +46,7 @@ from roadpulse.plans import jams as _jams
 from roadpulse.plans import map_history as _history
 from roadpulse.plans import models as _models
 from roadpulse.plans import travel_times as _travel
+from roadpulse.plans.forecast import travel_time_forecast as _travel_time_forecast
 from roadpulse.plans.periods import period_changes
 from roadpulse.plans.report import daily_report, query_report, read_report, restatements, write_report
 from roadpulse.schema import (
@@ -1176,15 +1182,17 @@ SELECT s.segment_id, any_value(s.miles) AS miles, any_value(s.frc) AS frc, max(r
 FROM ratios r JOIN segments s ON s.segment_id = r.segment_id GROUP BY s.segment_id"""
 
 
+def _periods(spark: SparkSession, data_dir: str) -> dict[int, tuple[DataFrame, DataFrame]]:
+    return {
+        2018: (legacy_readings(spark, data_dir), release_segments(spark, data_dir, LEGACY_RELEASE)),
+        2019: (current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE)),
+        2020: (spring_readings(spark, data_dir), release_segments(spark, data_dir, SPRING_RELEASE)),
+    }
+
+
 def period_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each segment's speed, delay and bottleneck time changed between the 2018, 2019 and 2020 deliveries."""
-    return period_changes(
-        {
-            2018: (legacy_readings(spark, data_dir), release_segments(spark, data_dir, LEGACY_RELEASE)),
-            2019: (current_readings(spark, data_dir), release_segments(spark, data_dir, CURRENT_RELEASE)),
-            2020: (spring_readings(spark, data_dir), release_segments(spark, data_dir, SPRING_RELEASE)),
-        }
-    )
+    return period_changes(_periods(spark, data_dir))
 
 
 _PERIOD_SQL = """SELECT p.segment_id, {period} AS period, count(*) AS days, sum(speed) / sum(n) AS mean_speed,
@@ -1204,3 +1212,86 @@ SELECT a.segment_id, a.period, a.days, a.mean_speed, a.mean_delay, a.daily_episo
        a.daily_episode_minutes / nullif(b.daily_episode_minutes, 0) AS episode_ratio
 FROM measured a LEFT JOIN measured b ON b.segment_id = a.segment_id
   AND b.period = (SELECT max(c.period) FROM measured c WHERE c.segment_id = a.segment_id AND c.period < a.period)"""
+
+
+def quarter_hour_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All feeds condensed to quarter hours and stored by date, so that daily reports no longer need the readings.
+
+    Each period's report is made from the stored archive and written beside it.
+    """
+    path = run_dir(spark, "quarter_hour_archive")
+    quarters = [
+        _archive.quarter_hours(readings, segments).withColumn("period", F.lit(period))
+        for period, (readings, segments) in _periods(spark, data_dir).items()
+    ]
+    _archive.write_archive(reduce(DataFrame.unionByName, quarters), f"{path}/quarter_hours")
+    archive = spark.read.parquet(f"{path}/quarter_hours")
+    for period in _periods(spark, data_dir):
+        report = _archive.report_from_archive(archive.filter(F.col("period") == period))
+        report.write.mode("errorifexists").parquet(f"{path}/reports/period={period}")
+    sums = [f"{name}_{part}" for name in _archive.AVERAGED for part in ("sum", "count")]
+    return archive.select(
+        "segment_id", "period", "date", "quarter", "score", "readings", "speed_sum", *sums,
+        "reference_delay", "average_delay", "slow_minutes",
+    )
+
+
+_QUARTER_SQL = """SELECT segment_id, {period} AS period, date, CAST(minute // 15 AS INTEGER) AS quarter, score,
+       count(*) FILTER (WHERE speed > 0) AS readings, sum(speed) FILTER (WHERE speed > 0) AS speed_sum,
+       sum(average_speed) FILTER (WHERE speed > 0) AS average_speed_sum, count(average_speed) FILTER (WHERE speed > 0) AS average_speed_count,
+       sum(reference_speed) FILTER (WHERE speed > 0) AS reference_speed_sum, count(reference_speed) FILTER (WHERE speed > 0) AS reference_speed_count,
+       sum(travel_minutes) FILTER (WHERE speed > 0) AS travel_minutes_sum, count(travel_minutes) FILTER (WHERE speed > 0) AS travel_minutes_count,
+       sum(confidence) FILTER (WHERE speed > 0) AS confidence_sum, count(confidence) FILTER (WHERE speed > 0) AS confidence_count,
+       sum(greatest(travel_minutes / 60 - miles / nullif(reference_speed, 0), 0))
+         FILTER (WHERE speed > 0 AND travel_minutes + miles + nullif(reference_speed, 0) IS NOT NULL) AS reference_delay,
+       sum(greatest(travel_minutes / 60 - miles / nullif(average_speed, 0), 0))
+         FILTER (WHERE speed > 0 AND travel_minutes + miles + nullif(average_speed, 0) IS NOT NULL) AS average_delay,
+       coalesce(list(minute ORDER BY minute) FILTER (WHERE speed < 0.6 * reference_speed), []) AS slow_minutes
+FROM readings JOIN segments USING (segment_id) WHERE observed_at IS NOT NULL GROUP BY ALL"""
+QUARTER_HOUR_ARCHIVE_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_with(feed, segments)} {_QUARTER_SQL.format(period=period)}) p{period}"
+    for period, feed, segments in [(2018, _LEGACY, _SEG_LEGACY), (2019, _CURRENT, _SEG_CURRENT), (2020, _SPRING, _SEG_SPRING)]
+)
+
+
+def congestion_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas where bottlenecks on neighbouring roads hang together at one time, as after a crash or a big event."""
+    return _areas.congestion_areas(
+        spark,
+        detect_episodes(_slow_readings(current_readings(spark, data_dir))),
+        release_segments(spark, data_dir, CURRENT_RELEASE),
+        _segments.segment_ends(load_table(spark, data_dir, "segment_map"), CURRENT_RELEASE),
+    )
+
+
+# Areas by comparing every two episodes of a day, then following their links from each episode.
+CONGESTION_AREAS_SQL = _with(_CURRENT, _SEG_CURRENT, _EPISODES).replace("WITH ", "WITH RECURSIVE ", 1) + f""",
+placed AS (
+  SELECT row_number() OVER () AS id, e.date, e.segment_id, e.start_minute, e.end_minute, m.*,
+         nullif({_ROAD_SQL.format(name="s.road_name")}, '') AS road
+  FROM episodes e JOIN segments s ON s.segment_id = e.segment_id
+  JOIN (SELECT DISTINCT XDSegID, StartLat, StartLong, EndLat, EndLong FROM segment_map WHERE release = '18_2') m ON m.XDSegID = s.segment_id
+  WHERE StartLat + StartLong + EndLat + EndLong IS NOT NULL
+), ends AS (
+  SELECT DISTINCT segment_id, unnest([StartLat, EndLat]) AS lat, unnest([StartLong, EndLong]) AS long FROM placed
+), near AS (
+  SELECT DISTINCT a.segment_id AS a, b.segment_id AS b FROM ends a JOIN ends b ON a.segment_id <> b.segment_id
+    AND 2 * 3959 * asin(sqrt(pow(sin(radians(a.lat - b.lat) / 2), 2)
+        + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.long - b.long) / 2), 2))) <= 3
+), links AS MATERIALIZED (
+  SELECT p.id AS a, q.id AS b FROM near JOIN placed p ON p.segment_id = near.a JOIN placed q ON q.segment_id = near.b
+  WHERE p.date = q.date AND p.start_minute <= q.end_minute AND q.start_minute <= p.end_minute
+), reached AS (
+  SELECT id, id AS area FROM placed UNION SELECT links.b, area FROM reached JOIN links ON links.a = reached.id
+), areas AS (
+  SELECT id, min(area) AS area FROM reached GROUP BY id
+)
+SELECT date, arg_min(segment_id, (start_minute, segment_id)) AS first_segment_id, min(start_minute) AS start_minute,
+       max(end_minute) AS end_minute, count(*) AS episodes, count(DISTINCT segment_id) AS segments, count(DISTINCT road) AS roads
+FROM placed JOIN areas USING (id) GROUP BY date, area"""
+
+
+def travel_time_forecast(spark: SparkSession, data_dir: str, date: dt.date = dt.date(2019, 11, 4)) -> DataFrame:
+    """Each segment's travel time half an hour ahead, forecast through a whole day."""
+    segments = release_segments(spark, data_dir, CURRENT_RELEASE)
+    return _travel_time_forecast(current_readings(spark, data_dir), segments, date)

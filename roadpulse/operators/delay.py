@@ -16,16 +16,22 @@ def valid_readings(readings: DataFrame) -> DataFrame:
 
 
 def readings_with_delay(readings: DataFrame, segments: DataFrame) -> DataFrame:
-    """Valid readings on mapped segments, with ``miles`` and both delays in hours.
+    """Valid readings on mapped segments, with ``miles`` and both delays in hours (see :func:`add_delays`).
+
+    Unmapped segments drop out; repeated rows are kept.
+    """
+    return add_delays(join_segments(valid_readings(readings), segments, ["miles"]))
+
+
+def add_delays(readings: DataFrame) -> DataFrame:
+    """Readings that know their segment's ``miles``, with both delays in hours.
 
     ``reference_delay`` is measured against free-flow speed and
     ``average_delay`` against typical speed; each is floored at 0 per reading,
-    and is NULL when an input is NULL or the baseline speed is 0.  Unmapped
-    segments drop out; repeated rows are kept.
+    and is NULL when an input is NULL or the baseline speed is 0.
     """
-    joined = join_segments(valid_readings(readings), segments, ["miles"])
     travel, miles = F.col("travel_minutes"), F.col("miles")
-    return joined.withColumns(
+    return readings.withColumns(
         {
             "reference_delay": floor_at_zero(delay_hours(travel, miles, F.col("reference_speed"))),
             "average_delay": floor_at_zero(delay_hours(travel, miles, F.col("average_speed"))),

@@ -91,6 +91,17 @@ def segment_map_release(segment_map: DataFrame, release: str | None = "18_1") ->
     return segments, rejects
 
 
+def segment_ends(segment_map: DataFrame, release: str | None = "18_1") -> DataFrame:
+    """Start and end coordinates in degrees of a release's accepted segments that have all four."""
+    names = {"StartLat": "start_lat", "StartLong": "start_long", "EndLat": "end_lat", "EndLong": "end_long"}
+    segments, _ = segment_map_release(segment_map, release)
+    rows = _release_rows(segment_map, release)
+    located = rows.select(
+        F.col(f"`{_id_column(rows)}`").cast("bigint").alias("segment_id"), *[F.col(c).alias(name) for c, name in names.items()]
+    )
+    return located.dropna().distinct().join(segments, "segment_id", "left_semi")
+
+
 def map_duplicate_ids(segment_map: DataFrame) -> DataFrame:
     """Ids listed more than once within one release, exact repeats told from conflicts.
 

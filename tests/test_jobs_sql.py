@@ -75,6 +75,8 @@ CHECKED = [
     ("road_travel_times", jobs.ROAD_TRAVEL_TIMES_SQL),
     ("travel_time_reliability", jobs.TRAVEL_TIME_RELIABILITY_SQL),
     ("period_change_report", jobs.PERIOD_CHANGE_REPORT_SQL),
+    ("quarter_hour_archive", jobs.QUARTER_HOUR_ARCHIVE_SQL),
+    ("congestion_areas", jobs.CONGESTION_AREAS_SQL),
 ]
 
 # Jobs that must find something at every scale, so a check cannot pass on nothing.
@@ -82,7 +84,7 @@ NON_EMPTY = {
     "bottleneck_episodes", "episode_summary", "daily_report_legacy_spans", "daily_report_current",
     "tier_profile", "reading_delay", "duplicate_minute_audit", "feed_gap_runs", "episode_delay",
     "segment_map_history", "road_jams", "road_travel_times", "travel_time_reliability", "period_change_report",
-    "overnight_bottlenecks", "bottleneck_ranking", "report_restatements",
+    "overnight_bottlenecks", "bottleneck_ranking", "report_restatements", "quarter_hour_archive", "congestion_areas",
 }
 
 
