@@ -3,8 +3,9 @@
 Items are short and documents long, so the search asks for containment, not resemblance: which share of an item's
 shingles a document holds.  Each item keeps a MinHash sketch, its smallest shingle hashes.  Items are partitioned by
 size, and a partition's sketches are long enough that a document holding the wanted share of an item must hold at
-least one hash of its sketch.  Documents that do are compared with the whole item.  Items shorter than a shingle are
-looked up among the documents' runs of as many words.
+least one hash of its sketch.  Only the sketches travel to all documents.  Those that hold one of their hashes are read
+once more and compared with the whole item.  Items shorter than a shingle are looked up among the documents' runs of as
+many words.
 """
 
 from __future__ import annotations
@@ -14,20 +15,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.expressions import computed_once, shingles, words
+from roadpulse.llm.expressions import computed_once, maybe_among, shingles, words
+from roadpulse.workspace import materialize
 
-#: Items searched for at a time; their sketches are broadcast, so this bounds the broadcast.
-ITEMS_AT_A_TIME = 20_000
+#: Hashes searched for at a time; they are broadcast, at some 50 bytes each.
+HASHES_AT_A_TIME = 500_000
 
 
-def item_sketches(items: DataFrame, *, item_col: str, text_col: str, shingle_words: int, containment: float) -> DataFrame:
-    """(item, shingles, sketch): the sketch holds the smallest hashes, as many as the item's size partition needs."""
-    worded = computed_once(items.select(F.col(item_col).alias("item"), F.col(text_col).alias("body")), w=words(F.col("body")))
-    sized = computed_once(worded.select("item", "w"), held=F.array_sort(shingles(F.col("w"), shingle_words)))
+def item_sketches(worded: DataFrame, *, shingle_words: int, containment: float) -> DataFrame:
+    """``worded`` items (w: their words) with all their shingles as ``held`` and the smallest of these as ``sketch``.
+
+    A sketch is as long as the item's size partition needs.  Items shorter than a shingle are left out.
+    """
+    sized = computed_once(worded.filter(F.size("w") >= shingle_words), held=F.array_sort(shingles(F.col("w"), shingle_words)))
     # partitions double in size; the largest item of one may lack this many shingles, so one more cannot all be missing
     largest = F.pow(F.lit(2), F.ceil(F.log2(F.size("held"))))
     needed = (F.floor(F.round(largest * (1 - containment), 9)) + 1).cast("int")
-    return sized.filter(F.size("w") >= shingle_words).select("item", "held", F.slice("held", F.lit(1), needed).alias("sketch"))
+    return sized.drop("w").withColumn("sketch", F.slice("held", F.lit(1), needed))
 
 
 def _find_short_items(worded: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
@@ -58,38 +62,47 @@ def find_items(
 ) -> DataFrame:
     """Pairs of document and item where the document holds at least ``containment`` of the item's word shingles.
 
-    Returns the ids, ``n_shingles`` of the item and the ``containment`` found.  ``items`` is the query set: it is
-    worked through in blocks of :data:`ITEMS_AT_A_TIME`, each compared with all documents.
+    Returns the ids, ``n_shingles`` of the item and the ``containment`` found.  ``items`` is the query set: its hashes are
+    worked through in blocks of :data:`HASHES_AT_A_TIME`, however long an item is, and each block meets all documents.
 
     An item of fewer than ``shingle_words`` words counts as one shingle and is found where all its words stand one after
     the other; null, empty and wordless texts match nothing; repeated rows with one id give one pair; other columns are
     ignored.
     """
-    sketches = item_sketches(
-        items, item_col=item_col, text_col=item_text_col, shingle_words=shingle_words, containment=containment
+    spark = docs.sparkSession
+    # texts are told apart by their hash, so that copies are looked at once and rows without an id count too
+    read = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body"), F.xxhash64(text_col).alias("id"))
+    wanted = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("body"), F.xxhash64(item_text_col).alias("item_text"))
+    wanted = computed_once(wanted, w=words(F.col("body"))).drop("body")
+    sketches = materialize(spark, item_sketches(wanted, shingle_words=shingle_words, containment=containment), "items")
+    posts = sketches.select("item_text", F.explode("sketch").alias("hash"))
+    worded = computed_once(read, w=words(F.col("body"))).drop("body")
+    posted = worded.select("id", F.explode(shingles(F.col("w"), shingle_words)).alias("hash"))
+    blocks = max(1, -(-posts.count() // HASHES_AT_A_TIME))
+    hits = [
+        posted.join(F.broadcast(posts.filter(F.pmod("hash", F.lit(blocks)) == block)), "hash").select("id", "item_text")
+        for block in range(blocks)
+    ]
+    candidates = materialize(spark, reduce(DataFrame.unionByName, hits).distinct(), "item_candidates")
+
+    again = maybe_among(read, candidates.select("id").distinct())
+    held = computed_once(computed_once(again, w=words(F.col("body"))).drop("body"), in_doc=shingles(F.col("w"), shingle_words))
+    share = F.size(F.array_intersect("held", "in_doc")) / F.size("held")
+    found = (
+        held.select("doc", "id", "in_doc")
+        .join(candidates, "id")
+        .join(sketches.select("item", "item_text", "held"), "item_text")
+        .select(F.col("doc").alias("id"), "item", F.size("held").cast("bigint").alias("n_shingles"), share.alias("share"))
+        .filter(F.col("share") >= containment)
+        .distinct()
     )
-    item_words = computed_once(items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("body")), w=words(F.col("body")))
-    sizes = item_words.select(F.least(F.size("w"), F.lit(shingle_words)).alias("size")).groupBy("size").count().collect()
-    lengths = sorted(r["size"] for r in sizes if 0 < r["size"] < shingle_words)
-    blocks = max(1, -(-sum(r["count"] for r in sizes) // ITEMS_AT_A_TIME))
-    worded = computed_once(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")), w=words(F.col("body")))
-    held = computed_once(worded.select("id", "w"), in_doc=shingles(F.col("w"), shingle_words)).select("id", "in_doc")
-    posted = held.select("id", "in_doc", F.explode("in_doc").alias("hash"))
-    found = []
+    short = wanted.filter((F.size("w") > 0) & (F.size("w") < shingle_words)).select("item", "w")
+    sizes = short.groupBy(F.size("w").alias("size")).count().collect()
+    lengths = sorted(r["size"] for r in sizes)
+    blocks = -(-sum(r["count"] for r in sizes) // HASHES_AT_A_TIME)
     for block in range(blocks):
-        in_block = F.pmod(F.xxhash64("item"), F.lit(blocks)) == block
-        part = sketches.filter(in_block)
-        posts = part.select("item", "held", F.explode("sketch").alias("hash"))
-        share = F.size(F.array_intersect("held", "in_doc")) / F.size("held")
-        found.append(
-            posted.join(F.broadcast(posts), "hash")
-            .select("id", "item", F.size("held").cast("bigint").alias("n_shingles"), share.alias("share"))
-            .filter(F.col("share") >= containment)
-            .distinct()
-        )
-        if lengths:
-            short = item_words.filter(in_block & F.size("w").isin(lengths)).select("item", "w")
-            found.append(_find_short_items(worded.select("id", "w"), short, lengths))
-    return reduce(DataFrame.unionByName, found).select(
+        part = short.filter(F.pmod(F.xxhash64("w"), F.lit(blocks)) == block)
+        found = found.unionByName(_find_short_items(worded.select(F.col("doc").alias("id"), "w"), part, lengths))
+    return found.select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), "n_shingles", F.col("share").alias("containment")
     )

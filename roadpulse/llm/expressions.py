@@ -1,4 +1,4 @@
-"""Column helpers shared by the text operations."""
+"""Helpers shared by the text operations."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 #: Everything in ASCII that is neither letter nor digit separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Size of the field of bits that tells which texts are worth a second look; 8 MB.
+FILTER_BITS = 2**26
 _BLOCK = 512
 
 
@@ -95,3 +97,18 @@ def shingles(words_: Column, n: int) -> Column:
     none = F.array().cast("array<bigint>")
     whole = F.when(F.size(words_) > 0, F.array(F.xxhash64(F.array_join(words_, " ")))).otherwise(none)
     return F.when(F.size(words_) >= n, F.array_distinct(runs)).otherwise(whole)
+
+
+def maybe_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose id is not in ``wanted``, so that few texts are shuffled to find the exact ones.
+
+    The ids are marked in a field of :data:`FILTER_BITS` bits, which is broadcast and has that size for any input.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    marks = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), (at % 8).cast("int"))) != 0
+    return rows.join(F.broadcast(marks), (F.bitmap_bucket_number(place) == F.col("bucket")) & marked, "left_semi")

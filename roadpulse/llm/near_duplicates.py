@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.components import connected_components
+from roadpulse.llm.expressions import maybe_among
+from roadpulse.operators.components import connected_components
 from roadpulse.workspace import materialize
 
 COORDINATES = 24
@@ -32,8 +33,6 @@ COORDINATES = 24
 WIDTH = 3
 #: Each bit tells whether an odd number of a set's shingles falls on it.
 PARITY_BITS = 2048
-#: Size of the field of bits that tells which texts are worth a second look; 8 MB.
-FILTER_BITS = 2**26
 #: Chance to overlook a pair that is exactly as similar as asked.
 MISSED = 1e-5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -119,21 +118,6 @@ def _both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _maybe_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose id is not in ``wanted``, so that few texts are shuffled to find the exact ones.
-
-    The ids are marked in a field of :data:`FILTER_BITS` bits, which is broadcast and has that size for any input.
-    """
-    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    marks = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    at = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), (at % 8).cast("int"))) != 0
-    return rows.join(F.broadcast(marks), (F.bitmap_bucket_number(place) == F.col("bucket")) & marked, "left_semi")
-
-
 def group_near_duplicates(
     spark: SparkSession,
     docs: DataFrame,
@@ -184,7 +168,7 @@ def group_near_duplicates(
         likely = materialize(spark, likely.select("a", "b"), "near_duplicates")
         # full sets are read only of the documents that are still in a pair
         wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = _maybe_among(read, wanted).join(wanted, "id", "left_semi")
+        texts = maybe_among(read, wanted).join(wanted, "id", "left_semi")
         sets = materialize(spark, texts.mapInArrow(_listed(shingle_words), "id bigint, shingles array<bigint>"), "near_duplicates")
         common = F.size(F.array_intersect("a_shingles", "b_shingles"))
         union = F.size("a_shingles") + F.size("b_shingles") - common
