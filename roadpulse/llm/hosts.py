@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.workspace import materialize
+
 #: Suffixes of two labels under which names are registered; all others are the last label.
 DOUBLE_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "co.za", "co.in", "com.mx")
 _LOWER = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -74,7 +76,9 @@ def host_reputation(pages: DataFrame, *, z: float = 1.64) -> DataFrame:
     counted = lambda df, *keys: df.groupBy(*keys).agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
     hosts = counted(
         pages.select("host", labelled.alias("pages"), F.coalesce("bad", F.lit(0)).cast("bigint").alias("bad")), "host"
-    ).withColumn("domain", registered_domain(F.col("host")))
+    )
+    # every level is summed up from these counts, so the pages are read once
+    hosts = materialize(pages.sparkSession, hosts.withColumn("domain", registered_domain(F.col("host"))), "hosts")
     domains = counted(hosts, "domain").withColumn("suffix", _suffix(F.col("domain")))
     suffixes = counted(domains, "suffix")
 

@@ -1,7 +1,8 @@
 """Credentials in texts, judged by how widely each value is owned across the corpus.
 
-A value that many owners carry is a copied example; one that only its owner has looks live.  The corpus-wide
-count separates the two, and also tells which opaque tokens without a telling name deserve a finding.
+A value that many owners carry, or that one owner carries through many repositories, is a copied example; one that
+stands in few places looks live.  The corpus-wide counts separate the two, and also tell which opaque tokens without a
+telling name deserve a finding.
 """
 
 from __future__ import annotations
@@ -45,12 +46,13 @@ def find_secrets(
     owner: Column | None = None,
     repository: Column | None = None,
     widely_owned: int = 3,
+    widely_copied: int = 4,
 ) -> DataFrame:
     """Secrets of each document, one row per input row.
 
     ``owner`` and ``repository`` say whose a document is (by default its ``source``, and its source and language).
-    Values held by ``widely_owned`` or more owners are examples.  Returns the id, ``n_<kind>`` for each of
-    :data:`KINDS`, ``base_sha256`` (digest of their spans), ``spans`` (these and the opaque tokens that only few own,
+    Values held by ``widely_owned`` or more owners, or found in ``widely_copied`` or more repositories, are examples.  Returns the id, ``n_<kind>`` for each of
+    :data:`KINDS`, ``base_sha256`` (digest of their spans), ``spans`` (these and the opaque tokens that look live,
     as ``live:start:end``), ``n_owned`` (values that look live) and ``n_copied`` (widely copied ones).
 
     Null and empty texts give no spans; a null owner counts as one owner; repeated rows are each reported; other
@@ -100,7 +102,7 @@ def find_secrets(
         .groupBy("value")
         .agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    own = F.col("owners") < widely_owned
+    own = (F.col("owners") < widely_owned) & (F.col("repositories") < widely_copied)
     judged = (
         candidates.join(owners, "value")
         .groupBy("row")
