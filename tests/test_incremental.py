@@ -9,6 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from roadpulse import jobs
 from roadpulse.plans import ingest
 from roadpulse.plans.report import daily_report
 from roadpulse.schema import BASIC_REPORT_COLUMNS, CURRENT_RAW_SCHEMA, READINGS_COLUMNS
@@ -53,6 +54,21 @@ def test_stream_ingest_restart_resumes_without_loss_or_repeats(spark):
     assert _multiset(got, READINGS_COLUMNS) == _multiset(expected, READINGS_COLUMNS)
 
 
+@pytest.mark.parametrize("job", ["stream_bottleneck_episodes"])
+def test_streams_read_a_feed_of_one_or_more_files(spark, tmp_path, job):
+    """A feed stored as a folder of files gives the same rows as one stored as a single file."""
+    segments = spark.createDataFrame([(11, "18_2", 1.0), (12, "18_2", 1.0)], "XDSegID bigint, release string, Miles double")
+    feed = spark.createDataFrame(_raw_rows("2019-11-03", "f1") + _raw_rows("2019-11-04", "f2"), CURRENT_RAW_SCHEMA)
+    for kind in ("folder", "file"):
+        segments.write.parquet(f"{tmp_path}/{kind}/segment_map.parquet")
+    feed.repartition(3).write.parquet(f"{tmp_path}/folder/speed_feed.parquet")
+    feed.coalesce(1).write.parquet(f"{tmp_path}/one")
+    next((tmp_path / "one").glob("part-*")).rename(tmp_path / "file" / "speed_feed.parquet")
+    folder, file = (getattr(jobs, job)(spark, f"{tmp_path}/{kind}") for kind in ("folder", "file"))
+    assert folder.count() > 0
+    assert _multiset(folder, folder.columns) == _multiset(file, folder.columns)
+
+
 def test_stream_daily_counts_restart_does_not_double_count(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     inbox = os.path.join(root, "inbox")
