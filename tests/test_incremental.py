@@ -54,7 +54,7 @@ def test_stream_ingest_restart_resumes_without_loss_or_repeats(spark):
     assert _multiset(got, READINGS_COLUMNS) == _multiset(expected, READINGS_COLUMNS)
 
 
-@pytest.mark.parametrize("job", ["stream_bottleneck_episodes", "stream_daily_counts", "stream_dedup_readings", "stream_feed_ingest", "stream_five_minute_speed"])
+@pytest.mark.parametrize("job", ["stream_bottleneck_episodes", "stream_daily_counts", "stream_dedup_readings", "stream_feed_ingest", "stream_five_minute_speed", "stream_onset_alerts"])
 def test_streams_read_a_feed_of_one_or_more_files(spark, tmp_path, job):
     """A feed stored as a folder of files gives the same rows as one stored as a single file."""
     segments = spark.createDataFrame([(11, "18_2", 1.0), (12, "18_2", 1.0)], "XDSegID bigint, release string, Miles double")
