@@ -33,14 +33,15 @@ def travel_time_forecast(readings: DataFrame, segments: DataFrame, date: dt.date
     )
     asked = known.filter("at < 0").select("segment_id").distinct()
     asked = asked.select("segment_id", F.explode(F.expr(f"sequence(0L, {QUARTERS - 1}L)")).alias("at"))
+    # An asked quarter hour may stand beside its known one: the frames go by quarter hour and skip rows without a time.
     grid = known.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-    grid = grid.groupBy("segment_id", "at").agg(F.max("actual").alias("actual"), F.max("asked").alias("asked"))
 
     by_time = Window.partitionBy("segment_id").orderBy("at")
     earlier = by_time.rangeBetween(Window.unboundedPreceding, -LEAD)
     day_before = by_time.rangeBetween(-QUARTERS - 2, -QUARTERS + 2)
     figures = grid.withColumns(
         {
+            "actual_minutes": F.max("actual").over(by_time.rangeBetween(0, 0)),
             "last_minutes": F.last("actual", ignorenulls=True).over(earlier),
             "usual": F.avg("actual").over(earlier),
             "day_before": F.avg("actual").over(day_before),
@@ -52,7 +53,7 @@ def travel_time_forecast(readings: DataFrame, segments: DataFrame, date: dt.date
         "segment_id",
         day.alias("date"),
         F.col("at").cast("int").alias("quarter"),
-        F.col("actual").alias("actual_minutes"),
+        "actual_minutes",
         "last_minutes",
         F.coalesce(mean, unknown).alias("forecast_minutes"),
     )

@@ -43,3 +43,10 @@ def test_segment_known_only_after_the_cut_off(spark):
     rows = {(r.segment_id, r.quarter): r for r in travel_time_forecast(readings, segments, DAY).collect()}
     assert [(rows[s, 0].last_minutes, rows[s, 0].forecast_minutes) for s in (1, 2)] == [(None, 2.0), (None, 1.0)]
     assert rows[1, 2].last_minutes == rows[1, 2].forecast_minutes == 2.0
+
+
+def test_quarter_hours_are_grouped_once(spark):
+    """A second grouping of all quarter hours would hold them in memory twice."""
+    names = "segment_id bigint, observed_at timestamp_ntz, date date, minute int, speed double, average_speed double, reference_speed double, travel_minutes double"
+    plan = travel_time_forecast(spark.createDataFrame([], names), spark.createDataFrame([(1, 1.5)], "segment_id bigint, miles double"), DAY)
+    assert "max(asked" not in plan._jdf.queryExecution().analyzed().toString()
