@@ -1,7 +1,7 @@
 """Feed and map audits: what a delivery holds that the reports must not trust blindly.
 
-Every audit is a grouped aggregate that combines map-side; rows are never
-gathered per key.
+Every audit is a grouped aggregate that combines map-side, but for the count
+of whole rows; rows are never gathered per key.
 """
 
 from __future__ import annotations
@@ -88,17 +88,26 @@ def feed_gap_runs(readings: DataFrame, min_gap: int = MIN_GAP_MINUTES) -> DataFr
     )
 
 
+def _copies_together(raw: DataFrame) -> DataFrame:
+    """The rows of ``raw``, dealt so that equal rows lie in one partition.
+
+    Nearly all rows of a feed differ.  Combining them before the shuffle would hold every row of a scan task in memory and
+    save next to nothing, so they are dealt first.  Floating-point columns take no part: equal ones can differ in their bits.
+    """
+    return raw.repartition(*[F.col(f"`{name}`") for name, kind in raw.dtypes if kind not in ("float", "double")])
+
+
 def feed_quality_by_file(raw: DataFrame, dialect: str, known_ids: DataFrame) -> DataFrame:
     """A data-quality summary per delivery file.
 
     ``raw`` is the feed as delivered and ``known_ids`` the segment ids of the
     matching map release (any row at all, rejected ids included).  Whole rows
-    are counted first, which combines map-side, so copies are told apart
-    exactly and each distinct row is parsed once.
+    are counted first, so copies are told apart exactly and each distinct row
+    is parsed once.
     """
     from roadpulse.sources.feeds import canonical_readings
 
-    counted = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    counted = _copies_together(raw).groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("__n"))
     canon = canonical_readings(counted, dialect, keep=["__n"])
     ids = known_ids.select("segment_id").distinct().withColumn("__mapped", F.lit(True))
     flagged = canon.join(ids, "segment_id", "left")
@@ -132,7 +141,7 @@ def unmapped_segment_readings(readings: DataFrame, known_ids: DataFrame) -> Data
 
 def readings_dedup(raw: DataFrame) -> DataFrame:
     """One copy of each raw feed row; rows differing in any column (offset text included) stay apart."""
-    return raw.dropDuplicates()
+    return _copies_together(raw).dropDuplicates()
 
 
 def dialect_consistency(readings_by_dialect: dict[str, DataFrame]) -> DataFrame:

@@ -181,3 +181,16 @@ def test_repeated_rows_are_counted_exactly(spark):
     known = spark.createDataFrame([(1,)], "segment_id long")
     got = {r.source_file: (r.rows, r.repeated_rows) for r in feed_quality_by_file(spark.createDataFrame(rows, names), "current", known).collect()}
     assert got == {"f1": (5, 2), "f2": (3, 1)}
+
+
+@pytest.mark.parametrize("audit", ["readings_dedup"])
+def test_whole_rows_are_dealt_before_they_are_combined(spark, audit):
+    """Combining whole rows while the files are read would hold nearly all of them in memory."""
+    from roadpulse.plans import quality
+    from roadpulse.schema import CURRENT_RAW_SCHEMA
+
+    raw = spark.createDataFrame(spark.sparkContext.emptyRDD(), CURRENT_RAW_SCHEMA)
+    more = ("current", spark.range(3).withColumnRenamed("id", "segment_id")) if audit == "feed_quality_by_file" else ()
+    plan = getattr(quality, audit)(raw, *more)._jdf.queryExecution().executedPlan().toString().splitlines()
+    read = next(i for i, line in enumerate(plan) if "ExistingRDD" in line)
+    assert "Exchange hashpartitioning" in plan[read - 1]
