@@ -183,7 +183,7 @@ def test_repeated_rows_are_counted_exactly(spark):
     assert got == {"f1": (5, 2), "f2": (3, 1)}
 
 
-@pytest.mark.parametrize("audit", ["readings_dedup"])
+@pytest.mark.parametrize("audit", ["readings_dedup", "feed_quality_by_file"])
 def test_whole_rows_are_dealt_before_they_are_combined(spark, audit):
     """Combining whole rows while the files are read would hold nearly all of them in memory."""
     from roadpulse.plans import quality
