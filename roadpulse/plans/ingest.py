@@ -43,18 +43,30 @@ def split_quarantine(readings_by_dialect: dict[str, DataFrame]) -> tuple[DataFra
     return accepted, quarantined
 
 
+#: Date folders that one task writes side by side; the rows of any further dates are sorted by date first.
+OPEN_DATES = 8
+
+
 def write_readings_by_date(accepted: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write canonical readings as Parquet, one folder per date; a rerun replaces only its dates.
 
     Each task writes its own rows into the date folders -- no shuffle, so a
-    day holding most of the readings is still written by every task.
+    day holding most of the readings is still written by every task.  A task
+    keeps the files of several dates open at once, since sorting its rows by
+    date would hold them all in memory.
     """
-    (
-        accepted.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
+    conf, name = accepted.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, OPEN_DATES)
+    try:
+        (
+            accepted.write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date")
+            .parquet(path)
+        )
+    finally:
+        conf.set(name, before)
 
 
 def read_readings_by_date(spark: SparkSession, path: str, extra: list[str] | None = None) -> DataFrame:

@@ -227,3 +227,16 @@ def test_quarantine_holds_what_the_table_leaves_out(spark):
     assert sorted((r.reason, r.clock_text or "") for r in quarantined.collect()) == [
         ("bad_time", ""), ("bad_time", "soon"), ("no_speed", "2019-11-03T07:00:00-06:00"),
     ]
+
+
+def test_readings_by_date_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    """A task keeps the files of several dates open, and the session's setting is put back afterwards."""
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, writer = spark.conf.get(name), type(spark.range(1).write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, path: seen.append(int(spark.conf.get(name))) or write(self, path))
+    rows = [row for pair in zip(*(_raw_rows(f"2019-11-{day:02d}", "f", n=3) for day in range(1, 13))) for row in pair]
+    readings = canonical_readings(spark.createDataFrame(rows, CURRENT_RAW_SCHEMA).coalesce(1), "current")
+    ingest.write_readings_by_date(readings, f"{tmp_path}/readings")
+    assert seen == [ingest.OPEN_DATES] and spark.conf.get(name) == before
+    assert _multiset(ingest.read_readings_by_date(spark, f"{tmp_path}/readings"), READINGS_COLUMNS) == _multiset(readings, READINGS_COLUMNS)
