@@ -15,6 +15,9 @@ from roadpulse.schema import KEY
 # Gaps of at least this many minutes without a reading count as coverage gaps.
 MIN_GAP_MINUTES = 10
 
+#: Bytes of stored feed whose rows are dealt to one task when whole rows are combined.
+DEALT_BYTES = 2 * 1024 * 1024
+
 
 def file_date(source_file: Column) -> Column:
     """The yyyy-MM-dd date written in a delivery file name, NULL when there is none."""
@@ -93,8 +96,15 @@ def _copies_together(raw: DataFrame) -> DataFrame:
 
     Nearly all rows of a feed differ.  Combining them before the shuffle would hold every row of a scan task in memory and
     save next to nothing, so they are dealt first.  Floating-point columns take no part: equal ones can differ in their bits.
+
+    The number of partitions grows with the feed and is set here, since Spark would join partitions by their compressed size,
+    which says little about the memory that the rows of a well-compressed feed take.
     """
-    return raw.repartition(*[F.col(f"`{name}`") for name, kind in raw.dtypes if kind not in ("float", "double")])
+    stored = raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    # Without files to go by, Spark's estimate can be as large as it gets.
+    needed = stored // DEALT_BYTES + 1 if raw.inputFiles() else 1
+    parts = max(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), needed)
+    return raw.repartition(parts, *[F.col(f"`{name}`") for name, kind in raw.dtypes if kind not in ("float", "double")])
 
 
 def feed_quality_by_file(raw: DataFrame, dialect: str, known_ids: DataFrame) -> DataFrame:
@@ -103,24 +113,27 @@ def feed_quality_by_file(raw: DataFrame, dialect: str, known_ids: DataFrame) ->
     ``raw`` is the feed as delivered and ``known_ids`` the segment ids of the
     matching map release (any row at all, rejected ids included).  Whole rows
     are counted first, so copies are told apart exactly and each distinct row
-    is parsed once.
+    is parsed once.  Only sums per file and segment meet the map.
     """
     from roadpulse.sources.feeds import canonical_readings
 
     counted = _copies_together(raw).groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("__n"))
     canon = canonical_readings(counted, dialect, keep=["__n"])
-    ids = known_ids.select("segment_id").distinct().withColumn("__mapped", F.lit(True))
-    flagged = canon.join(ids, "segment_id", "left")
     n = F.col("__n")
     rows_if = lambda condition: F.sum(F.when(condition, n).otherwise(0)).cast("bigint")
-    return flagged.groupBy("source_file").agg(
-        F.sum(n).cast("bigint").alias("rows"),
+    per_segment = canon.groupBy("source_file", "segment_id").agg(
+        F.sum(n).alias("rows"),
         rows_if(F.col("observed_at").isNull()).alias("bad_time_rows"),
         rows_if(F.col("speed").isNull()).alias("null_speed_rows"),
         rows_if(F.col("speed") == 0).alias("zero_speed_rows"),
-        F.sum(n - 1).cast("bigint").alias("repeated_rows"),
+        F.sum(n - 1).alias("repeated_rows"),
         rows_if(F.col("date") < file_date(F.col("source_file"))).alias("late_rows"),
-        rows_if(F.col("__mapped").isNull()).alias("unmapped_rows"),
+    )
+    ids = known_ids.select("segment_id").distinct().withColumn("__mapped", F.lit(True))
+    sums = [c for c in per_segment.columns if c.endswith("rows")]
+    return per_segment.join(ids, "segment_id", "left").groupBy("source_file").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in sums],
+        F.sum(F.when(F.col("__mapped").isNull(), F.col("rows")).otherwise(0)).cast("bigint").alias("unmapped_rows"),
     )
 
 

@@ -194,3 +194,14 @@ def test_whole_rows_are_dealt_before_they_are_combined(spark, audit):
     plan = getattr(quality, audit)(raw, *more)._jdf.queryExecution().executedPlan().toString().splitlines()
     read = next(i for i, line in enumerate(plan) if "ExistingRDD" in line)
     assert "Exchange hashpartitioning" in plan[read - 1]
+
+
+def test_partitions_of_dealt_rows_grow_with_the_feed(spark, tmp_path, monkeypatch):
+    """A task's share of whole rows stays the same however large the feed is."""
+    from roadpulse.plans import quality
+
+    monkeypatch.setattr(quality, "DEALT_BYTES", 100, raising=False)
+    spark.range(500).selectExpr("id AS code", "'f' AS source_file").coalesce(1).write.parquet(f"{tmp_path}/feed")
+    rows = quality.readings_dedup(spark.read.parquet(f"{tmp_path}/feed"))
+    assert rows.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows.count() == 500
