@@ -13,6 +13,7 @@ from roadpulse.functions.delay import SLOW_RATIO, is_slow
 from roadpulse.operators.delay import add_delays
 from roadpulse.operators.dimension import join_segments
 from roadpulse.operators.episodes import episode_sessions, summary_from_sessions
+from roadpulse.plans.ingest import write_by_date
 from roadpulse.plans.report import DETAIL_COLUMNS, MIN_READINGS, attach_episodes, well_covered
 from roadpulse.schema import KEY, TIER_STAT_FIELDS
 
@@ -42,18 +43,14 @@ def quarter_hours(readings: DataFrame, segments: DataFrame, ratio: float = SLOW_
         F.array(*[F.count_if(slow & (minute == m)) for m in range(QUARTER_MINUTES)]).alias("slow"),
     )
     repeated = F.transform("slow", lambda n, m: F.array_repeat(F.col("quarter") * QUARTER_MINUTES + m, n.cast("int")))
-    return counted.withColumn("slow_minutes", F.flatten(repeated)).drop("slow")
+    # Most quarters have no slow reading; building their lists from 15 empty ones would take much of the time.
+    minutes = F.when(F.array_max("slow") > 0, F.flatten(repeated)).otherwise(F.array().cast("array<int>"))
+    return counted.withColumn("slow_minutes", minutes).drop("slow")
 
 
 def write_archive(archive: DataFrame, path: str) -> None:
     """Store quarter hours in one folder per date; dates that ``archive`` holds replace the stored ones."""
-    (
-        archive.hint("rebalance", F.col("date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
+    write_by_date(archive.hint("rebalance", F.col("date")), path)
 
 
 def report_from_archive(archive: DataFrame, detail: str = "spans", min_readings: int = MIN_READINGS) -> DataFrame:

@@ -47,20 +47,18 @@ def split_quarantine(readings_by_dialect: dict[str, DataFrame]) -> tuple[DataFra
 OPEN_DATES = 8
 
 
-def write_readings_by_date(accepted: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write canonical readings as Parquet, one folder per date; a rerun replaces only its dates.
+def write_by_date(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write rows as Parquet, one folder per date; a rerun replaces only its dates.
 
-    Each task writes its own rows into the date folders -- no shuffle, so a
-    day holding most of the readings is still written by every task.  A task
-    keeps the files of several dates open at once, since sorting its rows by
-    date would hold them all in memory.
+    A task keeps the files of several dates open at once, since sorting its
+    rows by date would hold them all in memory.
     """
-    conf, name = accepted.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    conf, name = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
     before = conf.get(name)
     conf.set(name, OPEN_DATES)
     try:
         (
-            accepted.write.mode(mode)
+            rows.write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(path)
@@ -69,6 +67,15 @@ def write_readings_by_date(accepted: DataFrame, path: str, mode: str = "overwrit
         conf.set(name, before)
 
 
+def write_readings_by_date(accepted: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write canonical readings as Parquet, one folder per date; a rerun replaces only its dates.
+
+    Each task writes its own rows into the date folders -- no shuffle, so a
+    day holding most of the readings is still written by every task.
+    """
+    write_by_date(accepted, path, mode)
+
+
 def read_readings_by_date(spark: SparkSession, path: str, extra: list[str] | None = None) -> DataFrame:
     cols = READINGS_COLUMNS + (extra or [])
     return spark.read.parquet(path).select(*cols)

@@ -6,6 +6,7 @@ import pytest
 
 from roadpulse import jobs
 from roadpulse.plans.archive import quarter_hours, report_from_archive, write_archive
+from roadpulse.plans.ingest import OPEN_DATES
 from roadpulse.plans.report import daily_report
 from tests.oracle import assert_same_rows
 
@@ -30,3 +31,13 @@ def test_storing_a_date_again_replaces_it(spark, sf_small, tmp_path):
     before = spark.read.parquet(path).count()
     write_archive(quarters.filter("date = date'2019-11-04'"), path)
     assert spark.read.parquet(path).count() == before > 0
+
+
+def test_archive_is_written_without_sorting(spark, tmp_path, monkeypatch):
+    """A task keeps the files of several dates open instead of sorting its quarter hours."""
+    name, seen, writer = "spark.sql.maxConcurrentOutputFileWriters", [], type(spark.range(1).write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, path: seen.append(int(spark.conf.get(name))) or write(self, path))
+    write_archive(spark.range(9).selectExpr("id", "date_add(date'2019-11-03', int(id % 3)) AS date"), f"{tmp_path}/archive")
+    assert seen == [OPEN_DATES]
+    assert spark.read.parquet(f"{tmp_path}/archive").count() == 9
