Pick merged report rows after readings are summed in report_upsert_late_rows

Symptom: Merging a delivery file shuffled and sorted every stored reading of the dates it touches, which fills task memory and spills as days grow.
Evidence: On 12.2 million readings the job wrote 572 MB of shuffle data, nearly all of it readings joined to the list of touched segment-days; the largest task held 414 MB and the job took 1,206 CPU seconds a GB.
Fix: When the touched segment-days are too many to broadcast, they now pick rows of the finished report instead of readings, so that readings are summed before anything is shuffled. Short lists still pick readings first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1414 -> 1197 s, shuffle 5.08 -> 0.65 GB, spill 0.17 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1219 -> 373 MB; at 6 GB of input CPU 8489 -> 6176 s, shuffle 64.90 -> 40.84 GB, spill 3.81 -> 1.64 GB, read 24.45 -> 24.44 GB, longest task 53 -> 33 s, peak JVM execution memory of a task 1148 -> 707 MB; with hot keys, at 1 GB of input CPU 1289 -> 865 s, shuffle 5.03 -> 0.63 GB, spill 0.52 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 1270 -> 360 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadpulse.operators.dimension import fits_broadcast
 from roadpulse.plans.report import canonical_names, daily_report, export_names, report_csv_schema, report_schema
 from roadpulse.schema import KEY, READINGS_COLUMNS, READINGS_SCHEMA
 
@@ -209,6 +210,17 @@ def delivered_readings(spark: SparkSession, table_path: str, dates: list | None
     return stored if dates is None else stored.filter(F.col("date").isin(dates))
 
 
+def report_of_days(readings: DataFrame, segments: DataFrame, days: DataFrame, detail: str) -> DataFrame:
+    """The daily report's rows of the segment-days listed in ``days``, each at most once.
+
+    A few days are broadcast and pick their readings.  A longer list picks report rows instead: joined to the readings, it
+    would have all of these shuffled and sorted by segment-day.
+    """
+    if fits_broadcast(days):
+        return daily_report(readings.join(days, KEY, "left_semi"), segments, detail=detail)
+    return daily_report(readings, segments, detail=detail).join(days, KEY, "left_semi")
+
+
 def merge_file(
     spark: SparkSession,
     readings: DataFrame,
@@ -244,7 +256,7 @@ def merge_file(
     dates = [r.date for r in touched.select("date").distinct().collect()]
     if dates:
         delivered = delivered_readings(spark, table_path, dates).filter(F.col("source_file") <= source_file)
-        fresh = daily_report(delivered.join(touched, KEY, "left_semi"), segments, detail=detail)
+        fresh = report_of_days(delivered, segments, touched, detail)
         touched_dates = spark.createDataFrame([(d,) for d in dates], "date date")
         old = (
             read_report_table(spark, table_path, fresh.columns)

@@ -134,6 +134,32 @@ def test_upsert_merges_late_rows_and_ignores_repeats(spark):
     assert_same_rows(got.select(*BASIC_REPORT_COLUMNS).collect(), expected.select(*BASIC_REPORT_COLUMNS).collect())
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_report_of_days_never_shuffles_readings(spark, tmp_path, monkeypatch, limit):
+    """Readings are reduced to sums or counts before any shuffle, whether the listed days can be broadcast or not."""
+    rows = _raw_rows("2019-11-03", "f1") + _raw_rows("2019-11-04", "f2")
+    rows += [(None, *rows[0][1:]), (11, "not a time", *rows[0][2:])]  # made up: without a segment, without a time
+    canonical_readings(spark.createDataFrame(rows, CURRENT_RAW_SCHEMA), "current").write.parquet(f"{tmp_path}/readings")
+    readings = spark.read.parquet(f"{tmp_path}/readings")
+    segments = spark.createDataFrame([(11, 1.0), (12, 1.0)], "segment_id bigint, miles double").coalesce(1)
+    listed = [(11, dt.date(2019, 11, 3)), (12, dt.date(2019, 11, 4)), (13, dt.date(2019, 11, 4)), (None, dt.date(2019, 11, 4)), (11, None)]
+    spark.createDataFrame(listed, "segment_id bigint, date date").write.parquet(f"{tmp_path}/days")
+    days = spark.read.parquet(f"{tmp_path}/days")
+    monkeypatch.setattr("roadpulse.operators.dimension.fits_broadcast", lambda table: True)  # of the map: not what is tested
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        got = ingest.report_of_days(readings, F.broadcast(segments), days, "basic")
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        fresh = got.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n.*?- (.*)", plan)
+    assert shuffled and not [x for x in shuffled if "speed#" in x and "partial_" not in x]
+    expected = daily_report(readings, segments, "basic").collect()
+    assert_same_rows(fresh, [r for r in expected if (r.segment_id, r.date) in listed])
+    assert len(fresh) == 2
+
+
 def test_report_by_date_rerun_replaces_only_its_dates(spark):
     root = tempfile.mkdtemp(prefix="bydate-")
     segs = spark.createDataFrame([(11, 1.0), (12, 1.0)], "segment_id bigint, miles double")
