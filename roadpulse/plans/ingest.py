Store delivered readings without sorting them in report_upsert_late_rows

Symptom: Each delivery file's readings were sorted by date before they were stored, so a write task held all of its rows in memory and would spill on large files.
Evidence: Both large writes held 134 MB in a task, on 12.2 million readings; the job took 937 CPU seconds a GB.
Fix: Readings are written with the same writer as the other tables kept by date, which keeps the files of several dates open instead of sorting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1414 -> 1197 s, shuffle 5.08 -> 0.65 GB, spill 0.17 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1219 -> 373 MB; at 6 GB of input CPU 8489 -> 6176 s, shuffle 64.90 -> 40.84 GB, spill 3.81 -> 1.64 GB, read 24.45 -> 24.44 GB, longest task 53 -> 33 s, peak JVM execution memory of a task 1148 -> 707 MB; with hot keys, at 1 GB of input CPU 1289 -> 865 s, shuffle 5.03 -> 0.63 GB, spill 0.52 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 1270 -> 360 MB.

@@ -48,9 +48,11 @@ def split_quarantine(readings_by_dialect: dict[str, DataFrame]) -> tuple[DataFra
 OPEN_DATES = 8
 
 
-def write_by_date(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_by_date(rows: DataFrame, path: str, mode: str = "overwrite", within: list[str] | None = None) -> None:
     """Write rows as Parquet, one folder per date; a rerun replaces only its dates.
 
+    ``within`` names further columns that divide a date's folder; a rerun then replaces only the divisions it holds.
+
     A task keeps the files of several dates open at once, since sorting its
     rows by date would hold them all in memory.
     """
@@ -61,7 +63,7 @@ def write_by_date(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
         (
             rows.write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
+            .partitionBy("date", *(within or []))
             .parquet(path)
         )
     finally:
@@ -244,13 +246,8 @@ def merge_file(
         return False
     last = log.agg(F.max("version").alias("v")).collect()[0].v
     version = (last or 0) + 1
-    (
-        readings.filter((F.col("source_file") == source_file) & F.col("date").isNotNull())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "source_file")
-        .parquet(f"{table_path}/readings")
-    )
+    rows = readings.filter((F.col("source_file") == source_file) & F.col("date").isNotNull())
+    write_by_date(rows, f"{table_path}/readings", within=["source_file"])
     stored = delivered_readings(spark, table_path)
     touched = stored.filter(F.col("source_file") == source_file).select(*KEY).distinct()
     dates = [r.date for r in touched.select("date").distinct().collect()]

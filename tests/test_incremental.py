@@ -134,6 +134,21 @@ def test_upsert_merges_late_rows_and_ignores_repeats(spark):
     assert_same_rows(got.select(*BASIC_REPORT_COLUMNS).collect(), expected.select(*BASIC_REPORT_COLUMNS).collect())
 
 
+def test_merge_stores_readings_without_sorting(spark, tmp_path, monkeypatch):
+    """A task keeps the files of several dates open instead of sorting its readings; merged files stay side by side."""
+    name, seen, writer = "spark.sql.maxConcurrentOutputFileWriters", {}, type(spark.range(1).write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, path: seen.update({path: int(spark.conf.get(name))}) or write(self, path))
+    rows = _raw_rows("2019-11-03", "f1") + _raw_rows("2019-11-03", "f2") + _raw_rows("2019-11-04", "f2")
+    readings = canonical_readings(spark.createDataFrame(rows, CURRENT_RAW_SCHEMA), "current")
+    segments = spark.createDataFrame([(11, 1.0), (12, 1.0)], "segment_id bigint, miles double")
+    for file in ("f1", "f2"):
+        ingest.merge_file(spark, readings, segments, file, f"{tmp_path}/report")
+    assert seen[f"{tmp_path}/report/readings"] == ingest.OPEN_DATES
+    stored = ingest.delivered_readings(spark, f"{tmp_path}/report")
+    assert _multiset(stored, READINGS_COLUMNS[:5]) == _multiset(readings, READINGS_COLUMNS[:5])
+
+
 @pytest.mark.parametrize("limit", ["10m", "-1"])
 def test_report_of_days_never_shuffles_readings(spark, tmp_path, monkeypatch, limit):
     """Readings are reduced to sums or counts before any shuffle, whether the listed days can be broadcast or not."""
